@@ -107,3 +107,28 @@ def strict_timestamp(text: Column | str, what: str) -> Column:
 def strict_date(text: Column | str, what: str) -> Column:
     """Calendar date of year-month-day text; malformed non-null text fails the query."""
     return strict(date_or_null(text), text, what)
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# The same parsing rules as DuckDB expressions, used by reference SQL in tests.
+
+
+def decimal_or_null_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST({expr} AS DECIMAL(18,2)) END"
+
+
+def timestamp_or_null_sql(expr: str) -> str:
+    p = DATETIME_TEXT_PATTERN.strip("^$")
+
+    def g(i: int) -> str:
+        return f"NULLIF(regexp_extract({expr}, '^{p}$', {i}), '')"
+
+    text = (
+        f"printf('%04d-%02d-%02d %02d:%02d:%02d', CAST({g(1)} AS INT), CAST({g(2)} AS INT), CAST({g(3)} AS INT), "
+        f"CAST(COALESCE({g(4)}, {g(7)}, '0') AS INT), CAST(COALESCE({g(5)}, {g(8)}, '0') AS INT), "
+        f"CAST(COALESCE({g(6)}, {g(9)}, '0') AS INT))"
+    )
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '{p}') AND CAST(COALESCE({g(4)}, {g(7)}, '0') AS INT) < 24 "
+        f"THEN TRY_CAST({text} AS TIMESTAMP) END"
+    )

@@ -28,3 +28,15 @@ def split_host(path: Column | str) -> Column:
     """The part of a relative file path before its first ``/`` (the whole path when it has none)."""
     c = F.col(path) if isinstance(path, str) else path
     return F.substring_index(c, "/", 1)
+
+
+# The same whitespace set written for RE2-based SQL engines, used by reference SQL in tests.
+WHITESPACE_CLASS_RE2 = (
+    "[\\t\\n\\x0b\\f\\r\\x1c-\\x20\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}"
+    "\\x{3000}]"
+)
+
+
+def strip_outer_sql(expr: str) -> str:
+    """DuckDB expression that strips the same outer whitespace as :func:`strip_outer`."""
+    return f"regexp_replace({expr}, '^{WHITESPACE_CLASS_RE2}+|{WHITESPACE_CLASS_RE2}+$', '', 'g')"
