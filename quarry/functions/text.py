@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 # Characters treated as whitespace when stripping text: ASCII tab, line feed, vertical tab, form feed, carriage
 # return, the information separators 0x1C-0x1F, space, next line, no-break space, and the Unicode space and line
 # separators (the set Python's str.strip removes).
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
 
 def strip_outer(col: Column | str) -> Column:
     """Remove all leading and trailing whitespace, Unicode spaces, tabs, CR and LF included; null stays null.
 
-    ``trim`` only removes ASCII spaces, so a regular expression is used instead.
+    ``trim`` only removes ASCII spaces; ``btrim`` with the whole character set does the job without a regular
+    expression.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _OUTER_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def split_host(path: Column | str) -> Column:

@@ -1,0 +1,18 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrowly partitioned input over at least ``min_partitions`` tasks before CPU-heavy per-row work.
+
+    A single large file with one row group is read by one task, and parsing fused into that scan would then use one
+    core. Wide inputs (many files or row groups, as on a cluster) are returned unchanged, so no extra shuffle is
+    added there. The default target is the session's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

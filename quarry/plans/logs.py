@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_host, strip_outer
+from quarry.operators.partitioning import spread
 from quarry.sources.tables import read_table
 
-# Stripped line: timestamp, one space, level of letters, digits or underscores, one space, the rest.
-LINE_PATTERN = (
-    "^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([\\p{L}\\p{N}_]+) ((?s:.+))$"
-)
+# Stripped line: "YYYY-MM-DD HH:MM:SS", one space, a level of letters, digits or underscores, one space, the rest.
+TIME_TEXT_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LEVEL_PATTERN = "^[\\p{L}\\p{N}_]+"
 USER_TOKEN = "user_id=([0-9]+)"
 PRODUCT_TOKEN = "product_id=([0-9]+)"
 REJECTION_REASON = "unparseable_log_line"
@@ -33,31 +33,44 @@ DEFAULT_MARK = dt.datetime(2025, 7, 1)
 
 PARSED_COLUMNS = ("log_file", "line_number", "log_time", "log_level", "message", "user_id", "product_id")
 
+_REST = 1 << 30  # "to the end of the text" for substr
+
 
-def _part(line: Column, idx: int) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, idx)
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return text.substr(pos, length).try_cast("int")
 
 
 def parse_columns(value: Column) -> dict[str, Column]:
-    """Column expressions for a raw line: ``matched`` and the parsed fields (meaningful when matched)."""
+    """Column expressions for a raw line: ``matched`` and the parsed fields (meaningful when matched).
+
+    The time is fixed-width, so it is sliced rather than matched; the only regular expressions are a check of the
+    19 time characters and the level word.
+    """
     line = strip_outer(value)
-    matched = line.rlike(LINE_PATTERN)
-    text_time = F.concat(_part(line, 1), F.lit("-"), _part(line, 2), F.lit("-"), _part(line, 3), F.lit(" "),
-                         _part(line, 4), F.lit(":"), _part(line, 5), F.lit(":"), _part(line, 6))
-    ts = F.try_make_timestamp_ntz(
-        _part(line, 1).cast("int"), _part(line, 2).cast("int"), _part(line, 3).cast("int"),
-        _part(line, 4).cast("int"), _part(line, 5).cast("int"), _part(line, 6).cast("decimal(8,6)"),
+    head = line.substr(1, 19)
+    rest = line.substr(21, _REST)
+    level = F.regexp_extract(rest, LEVEL_PATTERN, 0)
+    after = rest.substr(F.length(level) + 1, F.lit(_REST))
+    matched = (
+        head.rlike(TIME_TEXT_PATTERN)
+        & (line.substr(20, 1) == " ")
+        & (F.length(level) > 0)
+        & (after.substr(1, 1) == " ")
+        & (F.length(after) >= 2)
     )
-    log_time = F.when(ts.isNull(), F.raise_error(F.concat(F.lit("impossible log time: "), text_time))).otherwise(ts)
-    message = _part(line, 8)
-    cleaned = strip_outer(
-        F.regexp_replace(F.regexp_replace(message, "user_id=[0-9]+", ""), "product_id=[0-9]+", "")
+    ts = F.try_make_timestamp_ntz(
+        _digits(head, 1, 4), _digits(head, 6, 2), _digits(head, 9, 2),
+        _digits(head, 12, 2), _digits(head, 15, 2), head.substr(18, 2).cast("decimal(8,6)"),
     )
+    log_time = F.when(ts.isNull(), F.raise_error(F.concat(F.lit("impossible log time: "), head))).otherwise(ts)
+    message = after.substr(2, _REST)
+    without_ids = F.regexp_replace(F.regexp_replace(message, "user_id=[0-9]+", ""), "product_id=[0-9]+", "")
+    cleaned = strip_outer(F.when(message.contains("_id="), without_ids).otherwise(message))
     return {
         "line": line,
-        "matched": matched,
+        "matched": F.coalesce(matched, F.lit(False)),
         "log_time": log_time,
-        "log_level": F.upper(_part(line, 7)),
+        "log_level": F.upper(level),
         "message": cleaned,
         "user_id": F.regexp_extract(message, USER_TOKEN, 1).try_cast("bigint"),
         "product_id": F.regexp_extract(message, PRODUCT_TOKEN, 1).try_cast("bigint"),
@@ -116,13 +129,18 @@ def daily_level_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day (standard error ``relative_error``)."""
-    return (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy(F.to_date("log_time").alias("log_date"))
-        .agg(F.approx_count_distinct("user_id", relative_error).alias("active_users"))
-    )
+def daily_active_users(events: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Distinct users per day.
+
+    By default the count is exact: a two-phase distinct aggregation shuffles one row per (day, user) and map-side
+    pre-aggregation collapses a very active user before the shuffle. A HyperLogLog++ sketch (``relative_error``)
+    keeps memory per day constant instead, but guaranteeing a 5% bound on every day needs a standard error near
+    1%, whose sketches (about 13 KB per day per task) cost more than the exact pairs at these cardinalities.
+    """
+    users = events.where(F.col("user_id").isNotNull()).groupBy(F.to_date("log_time").alias("log_date"))
+    if relative_error is None:
+        return users.agg(F.count_distinct("user_id").alias("active_users"))
+    return users.agg(F.approx_count_distinct("user_id", relative_error).alias("active_users"))
 
 
 def after_mark(events: DataFrame, mark: dt.datetime | None) -> DataFrame:
@@ -172,7 +190,7 @@ def incremental_appends(events: DataFrame, start_marks: DataFrame | None = None)
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "app_log_lines")
+    return spread(read_table(spark, source_dir, "app_log_lines"))
 
 
 def log_parse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,6 +283,10 @@ FROM events WHERE product_id IS NOT NULL GROUP BY product_id ORDER BY event_coun
 LOG_DAILY_LEVEL_COUNTS_SQL = LOG_PARSED_SQL + """
 SELECT CAST(log_time AS DATE) AS log_date, log_level, count(*) AS event_count FROM events GROUP BY 1, 2
 """
+LOG_DAILY_ACTIVE_USERS_SQL = LOG_PARSED_SQL + """
+SELECT CAST(log_time AS DATE) AS log_date, count(DISTINCT user_id) AS active_users
+FROM events WHERE user_id IS NOT NULL GROUP BY 1
+"""
 LOG_INCREMENTAL_FILTER_SQL = LOG_PARSED_SQL + """
 SELECT * EXCLUDE (arrived_at) FROM events WHERE log_time > TIMESTAMP '2025-07-01 00:00:00'
 """

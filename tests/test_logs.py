@@ -15,6 +15,7 @@ CASES = [
     (logs.log_user_activity, logs.LOG_USER_ACTIVITY_SQL, (0, 1)),
     (logs.log_product_events, logs.LOG_PRODUCT_EVENTS_SQL, (0, 1)),
     (logs.log_daily_level_counts, logs.LOG_DAILY_LEVEL_COUNTS_SQL, False),
+    (logs.log_daily_active_users_approx, logs.LOG_DAILY_ACTIVE_USERS_SQL, False),
     (logs.log_incremental_filter, logs.LOG_INCREMENTAL_FILTER_SQL, False),
     (logs.log_watermark_advance, logs.LOG_WATERMARK_ADVANCE_SQL, False),
     (logs.log_incremental_load, logs.LOG_INCREMENTAL_LOAD_SQL, False),
@@ -97,3 +98,13 @@ def test_watermark_advance_keeps_mark_when_nothing_is_new(spark):
     later = dt.datetime(2025, 2, 1)
     assert logs.next_mark(events, later).collect()[0]["last_log_time"] == later
     assert logs.next_mark(events, None).collect()[0]["last_log_time"] == dt.datetime(2025, 1, 10, 10, 0, 1)
+
+
+def test_sketch_estimates_stay_within_five_percent(spark, medium_dir):
+    from conftest import duckdb_rows
+
+    events = logs.parse_lines(spark.read.parquet(f"{medium_dir}/app_log_lines.parquet"))
+    approx = {r["log_date"]: r["active_users"] for r in logs.daily_active_users(events, 0.01).collect()}
+    exact = dict(duckdb_rows(medium_dir, logs.LOG_DAILY_ACTIVE_USERS_SQL))
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
