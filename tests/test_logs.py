@@ -100,13 +100,20 @@ def test_watermark_advance_keeps_mark_when_nothing_is_new(spark):
     assert logs.next_mark(events, None).collect()[0]["last_log_time"] == dt.datetime(2025, 1, 10, 10, 0, 1)
 
 
-def test_sketch_estimates_stay_within_five_percent_on_busy_days(spark, medium_dir):
+def test_sketch_estimates_stay_within_five_percent_on_busy_days(spark):
     # Below about a hundred users a one-user miss already exceeds 5%, which is why exact counting is the default.
-    from conftest import duckdb_rows
-
-    events = logs.parse_lines(spark.read.parquet(f"{medium_dir}/app_log_lines.parquet"))
+    from pyspark.sql import functions as F
+
+    sizes = {dt.date(2025, 1, 1): 150, dt.date(2025, 1, 2): 800, dt.date(2025, 1, 3): 5000}
+    frames = [
+        spark.range(n * 3).select(
+            F.lit(dt.datetime.combine(day, dt.time(12))).cast("timestamp_ntz").alias("log_time"),
+            (F.col("id") % n + 10_000).alias("user_id"),
+        )
+        for day, n in sizes.items()
+    ]
+    events = frames[0].unionByName(frames[1]).unionByName(frames[2])
     approx = {r["log_date"]: r["active_users"] for r in logs.daily_active_users(events, 0.01).collect()}
-    exact = dict(duckdb_rows(medium_dir, logs.LOG_DAILY_ACTIVE_USERS_SQL))
-    assert approx.keys() == exact.keys()
-    busy = [d for d in exact if exact[d] >= 100]
-    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in busy)
+    exact = {r["log_date"]: r["active_users"] for r in logs.daily_active_users(events).collect()}
+    assert exact == sizes
+    assert all(abs(approx[d] - n) <= 0.05 * n for d, n in sizes.items())
