@@ -16,7 +16,7 @@ from quarry.functions.text import strip_outer
 from quarry.operators.keys import assign_dense_keys
 from quarry.operators.quality import DataQualityError, require_columns, union_all
 from quarry.plans.sales import RAW_COLUMNS, dedup_rows, file_failures, rows_of_sound_files
-from quarry.session import default_output_root
+from quarry.session import default_output_root, ensure_checkpoint_dir
 from quarry.sinks.tables import read_back, replace_table
 from quarry.sources.tables import read_table
 
@@ -138,7 +138,10 @@ def constraint_violations(
 
 
 def build_star(raw: DataFrame) -> dict[str, DataFrame]:
-    source = source_rows(raw)
+    """The four star-schema tables. The cleaned source is checkpointed once and feeds all of them, instead of
+    being recomputed (scan, file refusal, deduplication) for each dimension and again for the fact."""
+    ensure_checkpoint_dir(raw.sparkSession)
+    source = source_rows(raw).checkpoint(eager=True)
     dim_customer = customer_dimension(source)
     dim_product = product_dimension(source)
     return {
