@@ -20,6 +20,7 @@ from quarry.functions.parsing import (
     strict_decimal,
     strict_timestamp,
 )
+from quarry.operators.partitioning import spread
 from quarry.operators.quality import DataQualityError, require_columns, union_all
 from quarry.session import default_output_root
 from quarry.sinks.tables import replace_tables
@@ -187,7 +188,7 @@ def load_marts(
 
 def _tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        read_table(spark, source_dir, "shop_orders"),
+        spread(read_table(spark, source_dir, "shop_orders")),
         read_table(spark, source_dir, "shop_customers"),
         read_table(spark, source_dir, "shop_products"),
     )

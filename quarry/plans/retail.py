@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.money import MONEY, mean_to_cents, money
 from quarry.functions.parsing import strict_date, strict_decimal
+from quarry.operators.partitioning import spread
 from quarry.sources.tables import read_table
 
 HIGH_VALUE_THRESHOLD = 600
@@ -254,11 +255,11 @@ def build_models(
 
 
 def read_seeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three raw retail seeds: customers, products and order lines."""
+    """The three raw retail seeds: customers, products and order lines (spread over the cores when narrow)."""
     return (
         read_table(spark, source_dir, "shop_customers"),
         read_table(spark, source_dir, "shop_products"),
-        read_table(spark, source_dir, "shop_orders"),
+        spread(read_table(spark, source_dir, "shop_orders")),
     )
 
 
@@ -344,7 +345,7 @@ def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_orders(read_table(spark, source_dir, "shop_orders"))
+    return stage_orders(spread(read_table(spark, source_dir, "shop_orders")))
 
 
 def order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
