@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import timestamp_or_null
+from quarry.operators.partitioning import spread
 from quarry.operators.quality import raise_if_rows
 from quarry.session import default_output_root, ensure_checkpoint_dir
 from quarry.sinks.tables import append_table, read_back, table_exists
@@ -55,9 +56,14 @@ def classify(calls: DataFrame) -> DataFrame:
     )
 
 
+def classified_requests(calls: DataFrame) -> DataFrame:
+    """Classify every stored response where it is read, then keep one row per request id (copies agree)."""
+    return distinct_requests(classify(calls))
+
+
 def payload_violations(calls: DataFrame) -> DataFrame:
     return (
-        classify(distinct_requests(calls))
+        classified_requests(calls)
         .where(F.col("violation").isNotNull())
         .select("request_id", "violation", "missing_fields")
     )
@@ -65,7 +71,7 @@ def payload_violations(calls: DataFrame) -> DataFrame:
 
 def observations(calls: DataFrame) -> DataFrame:
     """One flattened row per usable request: the three measurements as doubles and the observation time."""
-    usable = classify(distinct_requests(calls)).where(F.col("violation").isNull())
+    usable = classified_requests(calls).where(F.col("violation").isNull())
     return usable.select(
         "request_id",
         F.col("requested_at").cast("timestamp_ntz").alias("requested_at"),
@@ -121,9 +127,9 @@ def fetch_current_weather(requests: DataFrame, transport: Transport | None = Non
 
 
 def weather_payload_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payload_violations(read_table(spark, source_dir, "weather_calls"))
+    return payload_violations(spread(read_table(spark, source_dir, "weather_calls")))
 
 
 def weather_api_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None,
                        dry_run: bool = False) -> DataFrame:
-    return ingest(spark, read_table(spark, source_dir, "weather_calls"), output_root, dry_run)
+    return ingest(spark, spread(read_table(spark, source_dir, "weather_calls")), output_root, dry_run)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.order_docs import HEADER_COLUMNS, ITEM_COLUMNS, headers, items, latest_deliveries, parse_files
-from quarry.plans.order_docs import violations
+from quarry.plans.order_docs import HEADER_COLUMNS, ITEM_COLUMNS, headers, items, validate_batches, violations
 from quarry.sinks.runs import write_run
 from quarry.streaming.sources import ORDER_BATCHES_SCHEMA, landing_stream
 
@@ -21,7 +20,7 @@ from quarry.streaming.sources import ORDER_BATCHES_SCHEMA, landing_stream
 def start_order_batch_load(spark: SparkSession, landing: str, root: str, checkpoint: str,
                            max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_files(latest_deliveries(batch))
+        parsed = validate_batches(batch)
         keep = ("received_at",)
         write_run(batch.select("batch_file", "received_at").distinct(), f"{root}/deliveries", batch_id)
         write_run(violations(parsed, keep), f"{root}/rejected_files", batch_id)
