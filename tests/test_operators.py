@@ -93,13 +93,13 @@ def test_mean_to_cents_rounds_once_half_up(spark):
         assert row["m"] == _half_up(total, n), (total, n)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 17])
-def test_dense_keys_match_row_number_under_any_partitioning(spark, partitions):
+@pytest.mark.parametrize("partitions,limit", [(1, 0), (3, 0), (17, 0), (17, 100), (5, 10_000)])
+def test_dense_keys_match_row_number_under_any_partitioning(spark, partitions, limit):
     names = ["ANA", "Ana", "", "Émile", "zed", "a b", "Zoë", "bob", "Bob", "é", "ab", "a"] + [
         f"name-{i:04d}" for i in range(300)
     ]
     df = spark.createDataFrame([(n,) for n in names], "name string").repartition(partitions)
-    keyed = assign_dense_keys(df, ["name"], "key")
+    keyed = assign_dense_keys(df, ["name"], "key", single_task_limit=limit)
     expected = df.select(F.row_number().over(Window.orderBy("name")).alias("key"), "name")
     assert sorted(tuple(r) for r in keyed.collect()) == sorted(tuple(r) for r in expected.collect())
     assert keyed.schema["key"].dataType.simpleString() == "int"
