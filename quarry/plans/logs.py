@@ -143,6 +143,21 @@ def daily_active_users(events: DataFrame, relative_error: float | None = None) -
     return users.agg(F.approx_count_distinct("user_id", relative_error).alias("active_users"))
 
 
+def hourly_error_share(events: DataFrame, error_levels: tuple[str, ...] = ("ERROR",)) -> DataFrame:
+    """Per host and hour: events, error events and their share, to spot failing nodes.
+
+    Partial aggregation collapses a busy host's hour on each task before the shuffle.
+    """
+    return (
+        events.groupBy(split_host("log_file").alias("host"), F.date_trunc("hour", "log_time").alias("log_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.count_if(F.col("log_level").isin(list(error_levels))).alias("error_count"),
+        )
+        .withColumn("error_share", F.col("error_count") / F.col("event_count"))
+    )
+
+
 def after_mark(events: DataFrame, mark: dt.datetime | None) -> DataFrame:
     """Events strictly after ``mark``; all events when there is no mark."""
     if mark is None:
@@ -221,6 +236,10 @@ def log_daily_active_users_approx(spark: SparkSession, source_dir: str) -> DataF
     return daily_active_users(parse_lines(_lines(spark, source_dir)))
 
 
+def log_hourly_error_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hourly_error_share(parse_lines(_lines(spark, source_dir)))
+
+
 def log_incremental_filter(spark: SparkSession, source_dir: str, mark: dt.datetime | None = DEFAULT_MARK) -> DataFrame:
     return after_mark(parse_lines(_lines(spark, source_dir)), mark)
 
@@ -287,6 +306,12 @@ LOG_DAILY_ACTIVE_USERS_SQL = LOG_PARSED_SQL + """
 SELECT CAST(log_time AS DATE) AS log_date, count(DISTINCT user_id) AS active_users
 FROM events WHERE user_id IS NOT NULL GROUP BY 1
 """
+LOG_HOURLY_ERROR_RATE_SQL = LOG_PARSED_SQL + """
+SELECT split_part(log_file, '/', 1) AS host, date_trunc('hour', log_time) AS log_hour, count(*) AS event_count,
+       count(*) FILTER (WHERE log_level = 'ERROR') AS error_count,
+       count(*) FILTER (WHERE log_level = 'ERROR') / count(*) AS error_share
+FROM events GROUP BY 1, 2
+"""
 LOG_INCREMENTAL_FILTER_SQL = LOG_PARSED_SQL + """
 SELECT * EXCLUDE (arrived_at) FROM events WHERE log_time > TIMESTAMP '2025-07-01 00:00:00'
 """

@@ -82,6 +82,23 @@ def observations(calls: DataFrame) -> DataFrame:
     )
 
 
+def latest_by_station(calls: DataFrame) -> DataFrame:
+    """Per station URL, its most recent usable observation (ties on request time go to the larger request id)."""
+    usable = classified_requests(calls).where(F.col("violation").isNull())
+    reading = F.struct(
+        F.col("requested_at").cast("timestamp_ntz").alias("requested_at"),
+        F.col("request_id").alias("request_id"),
+        F.try_variant_get("current", "$.temperature", "double").alias("temperature"),
+        F.try_variant_get("current", "$.windspeed", "double").alias("windspeed"),
+        F.try_variant_get("current", "$.winddirection", "double").alias("winddirection"),
+        timestamp_or_null(F.try_variant_get("current", "$.time", "string")).alias("observation_time"),
+    )
+    latest = usable.groupBy("url").agg(
+        F.max_by(reading, F.struct(F.col("requested_at"), F.col("request_id"))).alias("r")
+    )
+    return latest.select("url", "r.*")
+
+
 def ingest(spark: SparkSession, calls: DataFrame, output_root: str | None = None, dry_run: bool = False) -> DataFrame:
     """Validate every payload, store failing requests, and append new observations to the weather table.
 
@@ -130,6 +147,10 @@ def weather_payload_violations(spark: SparkSession, source_dir: str) -> DataFram
     return payload_violations(spread(read_table(spark, source_dir, "weather_calls")))
 
 
+def weather_station_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return latest_by_station(spread(read_table(spark, source_dir, "weather_calls")))
+
+
 def weather_api_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None,
                        dry_run: bool = False) -> DataFrame:
     return ingest(spark, spread(read_table(spark, source_dir, "weather_calls")), output_root, dry_run)

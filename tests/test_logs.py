@@ -117,3 +117,9 @@ def test_sketch_estimates_stay_within_five_percent_on_busy_days(spark):
     exact = {r["log_date"]: r["active_users"] for r in logs.daily_active_users(events).collect()}
     assert exact == sizes
     assert all(abs(approx[d] - n) <= 0.05 * n for d, n in sizes.items())
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_hourly_error_rate_matches_reference_sql(spark, request, matches_sql, which):
+    source_dir = request.getfixturevalue(which)
+    matches_sql(logs.log_hourly_error_rate(spark, source_dir), source_dir, logs.LOG_HOURLY_ERROR_RATE_SQL)
