@@ -40,38 +40,14 @@ def is_malformed_decimal(text: Column | str) -> Column:
     return F.coalesce(t.isNotNull() & ~t.rlike(DECIMAL_TEXT_PATTERN), F.lit(False))
 
 
-def _parts(t: Column) -> Column:
-    """Numeric fields of text already known to match a date-time shape: year, month, day[, hour, minute[, second]].
-
-    ``-``, ``T`` and ``:`` become spaces, so one split on a single space yields the fields in order.
-    """
-    return F.split(F.translate(t, "-T:", "   "), " ")
-
-
-def _field(parts: Column, position: int, default: int | None = None) -> Column:
-    value = F.try_element_at(parts, F.lit(position)).cast("int")
-    return F.coalesce(value, F.lit(default)) if default is not None else value
-
-
 def timestamp_or_null(text: Column | str) -> Column:
     """Timestamp (without zone) of date-time text; null when null, malformed or an impossible date or time.
 
-    One regular expression checks the shape; the fields are then split out and ``try_make_timestamp_ntz`` rejects
-    impossible dates and times.
+    A regular expression admits only the accepted shapes; the cast then rejects impossible dates and times
+    (February 30, hour 24, second 60) by returning null.
     """
     t = _col(text)
-    parts = _parts(t)
-    return F.when(
-        t.rlike(DATETIME_TEXT_PATTERN),
-        F.try_make_timestamp_ntz(
-            _field(parts, 1),
-            _field(parts, 2),
-            _field(parts, 3),
-            _field(parts, 4, 0),
-            _field(parts, 5, 0),
-            _field(parts, 6, 0).cast("decimal(8,6)"),
-        ),
-    )
+    return F.when(t.rlike(DATETIME_TEXT_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def is_malformed_timestamp(text: Column | str) -> Column:
@@ -83,11 +59,7 @@ def is_malformed_timestamp(text: Column | str) -> Column:
 def date_or_null(text: Column | str) -> Column:
     """Calendar date of year-month-day text (unpadded allowed); null when null, malformed or impossible."""
     t = _col(text)
-    parts = F.split(t, "-")
-    ts = F.try_make_timestamp_ntz(
-        _field(parts, 1), _field(parts, 2), _field(parts, 3), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)")
-    )
-    return F.when(t.rlike(DATE_TEXT_PATTERN), F.to_date(ts))
+    return F.when(t.rlike(DATE_TEXT_PATTERN), t.try_cast("date"))
 
 
 def strict(value: Column, text: Column | str, what: str) -> Column:

@@ -24,7 +24,7 @@ from quarry.sources.tables import read_table
 
 # Stripped line: "YYYY-MM-DD HH:MM:SS", one space, a level of letters, digits or underscores, one space, the rest.
 TIME_TEXT_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-LEVEL_PATTERN = "^[\\p{L}\\p{N}_]+"
+LEVEL_PATTERN = "^[\\p{L}\\p{N}_]+$"
 USER_TOKEN = "user_id=([0-9]+)"
 PRODUCT_TOKEN = "product_id=([0-9]+)"
 REJECTION_REASON = "unparseable_log_line"
@@ -33,37 +33,20 @@ DEFAULT_MARK = dt.datetime(2025, 7, 1)
 
 PARSED_COLUMNS = ("log_file", "line_number", "log_time", "log_level", "message", "user_id", "product_id")
 
-_REST = 1 << 30  # "to the end of the text" for substr
-
-
-def _digits(text: Column, pos: int, length: int) -> Column:
-    return text.substr(pos, length).try_cast("int")
-
-
 def parse_columns(value: Column) -> dict[str, Column]:
     """Column expressions for a raw line: ``matched`` and the parsed fields (meaningful when matched).
 
-    The time is fixed-width, so it is sliced rather than matched; the only regular expressions are a check of the
-    19 time characters and the level word.
+    The stripped line is split at its first three single spaces into date, clock, level and the rest, so the only
+    regular expressions are a check of the 19 time characters and of the level word; the cast to a timestamp
+    rejects impossible times.
     """
     line = strip_outer(value)
-    head = line.substr(1, 19)
-    rest = line.substr(21, _REST)
-    level = F.regexp_extract(rest, LEVEL_PATTERN, 0)
-    after = rest.substr(F.length(level) + 1, F.lit(_REST))
-    matched = (
-        head.rlike(TIME_TEXT_PATTERN)
-        & (line.substr(20, 1) == " ")
-        & (F.length(level) > 0)
-        & (after.substr(1, 1) == " ")
-        & (F.length(after) >= 2)
-    )
-    ts = F.try_make_timestamp_ntz(
-        _digits(head, 1, 4), _digits(head, 6, 2), _digits(head, 9, 2),
-        _digits(head, 12, 2), _digits(head, 15, 2), head.substr(18, 2).cast("decimal(8,6)"),
-    )
+    parts = F.split(line, " ", 4)
+    date, clock, level, message = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3, 4))
+    head = F.concat(date, F.lit(" "), clock)
+    matched = (F.size(parts) == 4) & head.rlike(TIME_TEXT_PATTERN) & level.rlike(LEVEL_PATTERN)
+    ts = head.try_cast("timestamp_ntz")
     log_time = F.when(ts.isNull(), F.raise_error(F.concat(F.lit("impossible log time: "), head))).otherwise(ts)
-    message = after.substr(2, _REST)
     without_ids = F.regexp_replace(F.regexp_replace(message, "user_id=[0-9]+", ""), "product_id=[0-9]+", "")
     cleaned = strip_outer(F.when(message.contains("_id="), without_ids).otherwise(message))
     return {
