@@ -10,7 +10,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A single large file with one row group is read by one task, and parsing fused into that scan would then use one
     core. Wide inputs (many files or row groups, as on a cluster) are returned unchanged, so no extra shuffle is
-    added there. The default target is the session's default parallelism.
+    added there. The default target is the session's default parallelism. Rows are dealt round-robin rather
+    than hashed, so a large group of identical rows is spread too.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
