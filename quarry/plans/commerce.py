@@ -195,36 +195,44 @@ def _tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def ecommerce_orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with customer and product names, price and revenue."""
     return enrich_orders(*_tables(spark, source_dir))
 
 
 def ecommerce_orders_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched orders in order-id order."""
     return sort_orders(enrich_orders(*_tables(spark, source_dir)))
 
 
 def unknown_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order customer and product ids missing from their tables."""
     return unknown_ids(*_tables(spark, source_dir))
 
 
 def value_guard_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with quantity <= 0 and products priced below zero."""
     orders, _, products = _tables(spark, source_dir)
     return value_guard_rows(orders, products)
 
 
 def ecommerce_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar date: distinct orders and revenue."""
     return daily_order_revenue(enrich_orders(*_tables(spark, source_dir)))
 
 
 def ecommerce_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per product, highest revenue first, no limit."""
     return product_sales(enrich_orders(*_tables(spark, source_dir)))
 
 
 def ecommerce_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buying customer: distinct orders, revenue and repeat flag."""
     return buyer_metrics(enrich_orders(*_tables(spark, source_dir)))
 
 
 def ecommerce_marts_load(spark: SparkSession, source_dir: str, output_root: str | None = None,
                          dry_run: bool = False) -> DataFrame:
+    """Check references and values, then replace the orders table and three marts."""
     return load_marts(spark, *_tables(spark, source_dir), output_root=output_root, dry_run=dry_run)
 
 

@@ -192,46 +192,57 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed application log events: time, level, message and ids."""
     return parse_lines(_lines(spark, source_dir))
 
 
 def log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log lines that do not parse, with their position."""
     return reject_lines(_lines(spark, source_dir))
 
 
 def log_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per level, most frequent first."""
     return level_counts(parse_lines(_lines(spark, source_dir)))
 
 
 def log_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: event count and first and last event times."""
     return activity_by(parse_lines(_lines(spark, source_dir)), "user_id")
 
 
 def log_product_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: event count and first and last event times."""
     return activity_by(parse_lines(_lines(spark, source_dir)), "product_id")
 
 
 def log_daily_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per calendar day and level."""
     return daily_level_counts(parse_lines(_lines(spark, source_dir)))
 
 
 def log_daily_active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users per day (exact by default)."""
     return daily_active_users(parse_lines(_lines(spark, source_dir)))
 
 
 def log_hourly_error_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per host and hour: events, error events and their share."""
     return hourly_error_share(parse_lines(_lines(spark, source_dir)))
 
 
 def log_incremental_filter(spark: SparkSession, source_dir: str, mark: dt.datetime | None = DEFAULT_MARK) -> DataFrame:
+    """Events strictly after a saved high-water mark."""
     return after_mark(parse_lines(_lines(spark, source_dir)), mark)
 
 
 def log_watermark_advance(spark: SparkSession, source_dir: str, mark: dt.datetime | None = None) -> DataFrame:
+    """The next high-water mark after loading events past the current one."""
     return next_mark(parse_lines(_lines(spark, source_dir)), mark)
 
 
 def log_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows each per-host incremental run appends, over all arrivals at once."""
     return incremental_appends(parse_lines(_lines(spark, source_dir), keep=("arrived_at",)))
 
 

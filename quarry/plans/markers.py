@@ -52,6 +52,7 @@ def scan_logs_and_batches(log_lines: DataFrame, batches: DataFrame,
 
 
 def secret_marker_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credential markers found in log lines and order batch files."""
     return scan_logs_and_batches(read_table(spark, source_dir, "app_log_lines"),
                                  read_table(spark, source_dir, "order_batches"))
 

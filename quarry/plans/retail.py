@@ -337,68 +337,85 @@ def order_revenue_quantiles(fct_orders: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retail customers with an id, id typed, other columns as read."""
     return stage_customers(read_table(spark, source_dir, "shop_customers"))
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retail products with an id, unit price as an exact decimal (malformed price text fails)."""
     return stage_products(read_table(spark, source_dir, "shop_products"))
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retail order lines with an order id, date typed (malformed text fails), missing discount 0."""
     return stage_orders(spread(read_table(spark, source_dir, "shop_orders")))
 
 
 def order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines joined to customers and products with gross revenue per line."""
     return models_from_tables(spark, source_dir).int_order_items_enriched
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order: line count, units and revenue rounded to cents."""
     return models_from_tables(spark, source_dir).fct_orders
 
 
 def customer_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer with first and latest order dates, order count, lifetime revenue and repeat flag."""
     return models_from_tables(spark, source_dir).dim_customers
 
 
 def product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product with units sold and revenue; unsold products get zeros."""
     return models_from_tables(spark, source_dir).dim_products
 
 
 def daily_revenue_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order date: orders, units, revenue and average order value."""
     return models_from_tables(spark, source_dir).mart_daily_revenue
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: order count, lifetime revenue, average order value and value band."""
     return models_from_tables(spark, source_dir).mart_customer_lifetime_value
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily revenue mart in date order, null date last."""
     return order_by_revenue_trend(models_from_tables(spark, source_dir).mart_daily_revenue)
 
 
 def highest_value_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by lifetime revenue, highest first, without ids."""
     return order_by_lifetime_revenue(models_from_tables(spark, source_dir).mart_customer_lifetime_value)
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products by revenue, highest first."""
     return order_by_product_revenue(models_from_tables(spark, source_dir).dim_products)
 
 
 def best_revenue_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order date with the highest revenue."""
     return top_revenue_day(models_from_tables(spark, source_dir).mart_daily_revenue)
 
 
 def best_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer with the highest lifetime revenue."""
     return top_customer(models_from_tables(spark, source_dir).mart_customer_lifetime_value)
 
 
 def value_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and lifetime revenue per value band."""
     return summarize_value_bands(models_from_tables(spark, source_dir).mart_customer_lifetime_value)
 
 
 def segment_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units and revenue per customer segment and country."""
     return revenue_by_segment_country(models_from_tables(spark, source_dir).int_order_items_enriched)
 
 
 def order_revenue_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order revenue."""
     return order_revenue_quantiles(models_from_tables(spark, source_dir).fct_orders)

@@ -184,42 +184,52 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store sales rows with exact duplicates removed, values unchanged."""
     return dedup_rows(_raw(spark, source_dir).select(*RAW_COLUMNS))
 
 
 def sales_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated sales with defaulted amounts and typed dates; a malformed date fails the query."""
     return clean_sales(_raw(spark, source_dir).select(*RAW_COLUMNS))
 
 
 def sales_file_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store export files with malformed dates or amounts, with counts of each."""
     return file_failures(_raw(spark, source_dir))
 
 
 def sales_etl_load(spark: SparkSession, source_dir: str, output_root: str | None = None,
                    dry_run: bool = False) -> DataFrame:
+    """Strict per-file sales load: refuse files with malformed dates, replace the sales table."""
     return load_sales_table(spark, _raw(spark, source_dir), output_root, dry_run)
 
 
 def sales_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated sales with default names, stripped text and bad values as null."""
     return standardize(_raw(spark, source_dir))
 
 
 def sales_rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standardized sales tagged with every failed quality rule, in rule order."""
     return tag_rejections(standardize(_raw(spark, source_dir)))
 
 
 def sales_valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standardized sales that pass every quality rule."""
     return valid_rows(tag_rejections(standardize(_raw(spark, source_dir))))
 
 
 def sales_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standardized sales that fail a rule, with the reasons."""
     return rejected_rows(tag_rejections(standardize(_raw(spark, source_dir))))
 
 
 def sales_rejection_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected sales rows per individual reason."""
     return reason_counts(rejected_rows(tag_rejections(standardize(_raw(spark, source_dir)))))
 
 
 def sales_cleaning_quarantine_load(spark: SparkSession, source_dir: str, clean_location: str | None = None,
                                    rejected_location: str | None = None, dry_run: bool = False) -> DataFrame:
+    """Write a clean CSV and a reason-coded rejected CSV; return the clean rows."""
     return quarantine_load(spark, _raw(spark, source_dir), clean_location, rejected_location, dry_run)

@@ -186,30 +186,37 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_source_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales rows of strictly valid files, deduplicated, stripped and typed for the star schema."""
     return source_rows(_raw(spark, source_dir))
 
 
 def warehouse_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: distinct names with dense keys in name order."""
     return customer_dimension(source_rows(_raw(spark, source_dir)))
 
 
 def warehouse_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: distinct (product, category) pairs keyed by category, then product."""
     return product_dimension(source_rows(_raw(spark, source_dir)))
 
 
 def warehouse_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension: observed calendar dates with their parts."""
     return date_dimension(source_rows(_raw(spark, source_dir)))
 
 
 def warehouse_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: each cleaned sale with its customer, product and date keys."""
     return build_star(_raw(spark, source_dir))["fact_sales"]
 
 
 def warehouse_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The thirteen star-schema rules with their violating row counts."""
     star = build_star(_raw(spark, source_dir))
     return constraint_violations(star["dim_customer"], star["dim_product"], star["dim_date"], star["fact_sales"])
 
 
 def sales_warehouse_load(spark: SparkSession, source_dir: str, output_root: str | None = None,
                          dry_run: bool = False) -> DataFrame:
+    """Build the star schema, check every rule, then replace dimensions and fact."""
     return reload_warehouse(spark, _raw(spark, source_dir), output_root, dry_run)

@@ -144,13 +144,16 @@ def fetch_current_weather(requests: DataFrame, transport: Transport | None = Non
 
 
 def weather_payload_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each unusable stored weather response is unusable."""
     return payload_violations(spread(read_table(spark, source_dir, "weather_calls")))
 
 
 def weather_station_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station URL, its most recent usable observation."""
     return latest_by_station(spread(read_table(spark, source_dir, "weather_calls")))
 
 
 def weather_api_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None,
                        dry_run: bool = False) -> DataFrame:
+    """Append new flattened observations of usable weather responses."""
     return ingest(spark, spread(read_table(spark, source_dir, "weather_calls")), output_root, dry_run)

@@ -256,3 +256,21 @@ def test_order_docs_load_writes_headers_items_and_rejects(spark, scratch_dir):
     rejected = spark.read.parquet(f"{scratch_dir}/order_docs/rejected_files").collect()
     assert [(r["batch_file"], r["violation"]) for r in rejected] == [("o/2.json", "not_a_list")]
     assert glob.glob(f"{scratch_dir}/order_docs/orders/*.parquet")
+
+
+def test_dedup_compares_raw_text_and_only_null_names_become_unknown(spark):
+    # Made-up rows: padding and case keep rows apart before stripping; a blank name stays a valid empty name.
+    rows = [
+        ("pos/d.csv", 1, "Ana", "Lamp", "Home", "5", "2025-01-10"),
+        ("pos/d.csv", 1, "Ana ", "Lamp", "Home", "5", "2025-01-10"),
+        ("pos/d.csv", 1, "ANA", "Lamp", "Home", "5", "2025-01-10"),
+        ("pos/d.csv", 2, " \t ", "Lamp", "Home", "5", "2025-01-10"),
+        ("pos/d.csv", 3, None, "\t", "Home", "5", "2025-01-10"),
+        ("pos/d.csv", 3, None, "\t", "Home", "5", "2025-01-10"),
+    ]
+    raw = spark.createDataFrame(rows, SALES_SCHEMA)
+    assert sales.dedup_rows(raw).count() == 5
+    tagged = {(r["order_id"], r["customer_name"]): r["rejection_reason"]
+              for r in sales.tag_rejections(sales.standardize(raw)).collect()}
+    assert tagged == {(1, "Ana"): "", (1, "ANA"): "", (2, ""): "", (3, "Unknown"): "missing_product"}
+    assert sales.standardize(raw).where("order_id = 1 AND customer_name = 'Ana'").count() == 2
