@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     and fn.__module__ == module.__name__
     and not fn.__name__.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+    and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
 }
 
 
