@@ -33,6 +33,7 @@ DEFAULT_MARK = dt.datetime(2025, 7, 1)
 
 PARSED_COLUMNS = ("log_file", "line_number", "log_time", "log_level", "message", "user_id", "product_id")
 
+
 def parse_columns(value: Column) -> dict[str, Column]:
     """Column expressions for a raw line: ``matched`` and the parsed fields (meaningful when matched).
 
