@@ -120,11 +120,9 @@ def roll_up_customers(customers: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.sum("gross_revenue").alias("revenue"),
     )
-    # Hash-partitioning by id first lets the grouping and the join below share one shuffle of the dimension.
-    members = (
-        customers.repartition("customer_id")
-        .groupBy("customer_id", "customer_name", "segment", "country", "signup_date")
-        .agg(F.count(F.lit(1)).alias("copies"))
+    # Grouped with map-side pre-aggregation, so even an id repeated across much of the table stays spread.
+    members = customers.groupBy("customer_id", "customer_name", "segment", "country", "signup_date").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     joined = members.join(per_id, "customer_id", "left")
     order_count = F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint")
@@ -148,10 +146,8 @@ def roll_up_products(products: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
         F.sum("gross_revenue").alias("revenue"),
     )
-    members = (
-        products.repartition("product_id")
-        .groupBy("product_id", "product_name", "category", "unit_price")
-        .agg(F.count(F.lit(1)).alias("copies"))
+    members = products.groupBy("product_id", "product_name", "category", "unit_price").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     joined = members.join(per_id, "product_id", "left")
     return joined.select(
