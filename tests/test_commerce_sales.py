@@ -16,6 +16,8 @@ CASES = [
     (commerce.ecommerce_customer_metrics, commerce.ECOMMERCE_CUSTOMER_METRICS_SQL, (0, 3)),
     (sales.sales_dedup, sales_sql.SALES_DEDUP_SQL, False),
     (sales.sales_file_failures, sales_sql.SALES_FILE_FAILURES_SQL, False),
+    (lambda spark, d: sales.load_ready_sales(spark.read.parquet(f"{d}/sales_extract.parquet")),
+     sales_sql.SALES_ETL_LOAD_SQL, False),
     (sales.sales_standardize, sales_sql.SALES_STANDARDIZE_SQL, False),
     (sales.sales_rejection_reasons, sales_sql.SALES_REJECTION_REASONS_SQL, False),
     (sales.sales_valid_rows, sales_sql.SALES_VALID_ROWS_SQL, False),
@@ -30,11 +32,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query,sql,ordered", CASES, ids=[getattr(c[0], "__name__", "load_ready_sales").replace("<lambda>", "load_ready_sales") for c in CASES])
 def test_matches_reference_sql(spark, medium_dir, matches_sql, query, sql, ordered):
     matches_sql(query(spark, medium_dir), medium_dir, sql, ordered)
 
 
-@pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query,sql,ordered", CASES, ids=[getattr(c[0], "__name__", "load_ready_sales").replace("<lambda>", "load_ready_sales") for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, matches_sql, query, sql, ordered):
     matches_sql(query(spark, odd_dir), odd_dir, sql, ordered)

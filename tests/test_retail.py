@@ -41,3 +41,21 @@ def test_matches_reference_sql(spark, medium_dir, matches_sql, query, sql, order
 @pytest.mark.parametrize("query,sql,ordered", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, matches_sql, query, sql, ordered):
     matches_sql(query(spark, odd_dir), odd_dir, sql, ordered)
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_quantiles_fall_within_one_percent_of_rank(spark, request, which):
+    import math
+
+    from support import duckdb_rows
+
+    source_dir = request.getfixturevalue(which)
+    values = sorted(v for (v,) in duckdb_rows(source_dir, retail_sql.FCT_ORDERS_SQL.replace(
+        "SELECT * FROM fct_orders", "SELECT order_revenue FROM fct_orders WHERE order_revenue IS NOT NULL")))
+    n = len(values)
+    got = {r["q"]: r["order_revenue"] for r in retail.order_revenue_quantiles_approx(spark, source_dir).collect()}
+    assert sorted(got) == [0.5, 0.9, 0.99]
+    for q, value in got.items():
+        ranks = [i + 1 for i, v in enumerate(values) if v == value]
+        target = math.ceil(q * n)
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (q, value)
