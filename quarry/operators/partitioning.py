@@ -13,7 +13,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     added there. The default target is the session's default parallelism. Rows are dealt round-robin rather
     than hashed, so a large group of identical rows is spread too.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the input as it is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)

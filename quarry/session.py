@@ -18,7 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when none is configured, because a job that silently fell back to a local temporary folder would lose
     its state when an executor or the driver host goes away.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
