@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import MONEY
-from quarry.functions.parsing import (
-    is_malformed_decimal,
-    is_malformed_timestamp,
-    strict_decimal,
-    strict_timestamp,
-)
+from quarry.functions.parsing import date_or_null, is_malformed_decimal, strict, strict_decimal
 from quarry.operators.partitioning import spread
 from quarry.operators.quality import DataQualityError, require_columns, union_all
 from quarry.session import default_output_root
@@ -31,6 +26,12 @@ CUSTOMER_COLUMNS = ("customer_id", "customer_name")
 PRODUCT_COLUMNS = ("product_id", "product_name", "unit_price")
 
 
+def order_timestamp(text: F.Column) -> F.Column:
+    """Midnight of year-month-day text (unpadded allowed); other non-null text fails the query."""
+    day = date_or_null(text.cast("string"))
+    return strict(day.cast("timestamp_ntz"), text, "order_date")
+
+
 def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join every order line to customers and products; ``revenue = quantity * price``."""
     cust = customers.select("customer_id", "customer_name")
@@ -39,7 +40,7 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     )
     lines = orders.select(
         "order_id",
-        strict_timestamp(F.col("order_date").cast("string"), "order_date").alias("order_date"),
+        order_timestamp(F.col("order_date")).alias("order_date"),
         "customer_id",
         "product_id",
         F.col("quantity").cast("bigint").alias("quantity"),
@@ -141,7 +142,8 @@ def check_inputs(orders: DataFrame, customers: DataFrame, products: DataFrame, s
             more = f" (first {len(listed)} of {total})" if total > len(listed) else ""
             raise DataQualityError(f"Unknown {kind} ids{more}: {', '.join(str(i) for i in listed)}")
     malformed = orders.agg(
-        F.count_if(is_malformed_timestamp(F.col("order_date").cast("string"))).alias("dates"),
+        F.count_if(F.col("order_date").isNotNull() & date_or_null(F.col("order_date").cast("string")).isNull())
+        .alias("dates"),
         F.count_if(is_malformed_decimal(F.col("quantity").cast("string"))).alias("quantities"),
     ).first()
     bad_prices = products.where(is_malformed_decimal(F.col("unit_price").cast("string"))).count()
