@@ -37,7 +37,12 @@ def start_log_load(
     """Start the incremental log load as a stream over ``landing``; tables go under ``root``."""
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        load_increment(batch.sparkSession, batch, root, batch_id, after_append=after_append)
+        # The micro-batch feeds several writes; keep it for their duration instead of re-reading its files.
+        batch.persist()
+        try:
+            load_increment(batch.sparkSession, batch, root, batch_id, after_append=after_append)
+        finally:
+            batch.unpersist()
 
     writer = (
         landing_stream(spark, landing, LOG_LINES_SCHEMA, max_files_per_trigger)

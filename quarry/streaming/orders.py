@@ -20,12 +20,16 @@ from quarry.streaming.sources import ORDER_BATCHES_SCHEMA, landing_stream
 def start_order_batch_load(spark: SparkSession, landing: str, root: str, checkpoint: str,
                            max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = validate_batches(batch)
+        # Parse once and keep the result for the four writes of this micro-batch.
+        parsed = validate_batches(batch).persist()
         keep = ("received_at",)
-        write_run(batch.select("batch_file", "received_at").distinct(), f"{root}/deliveries", batch_id)
-        write_run(violations(parsed, keep), f"{root}/rejected_files", batch_id)
-        write_run(headers(parsed, keep), f"{root}/orders", batch_id)
-        write_run(items(parsed, keep), f"{root}/order_items", batch_id)
+        try:
+            write_run(batch.select("batch_file", "received_at").distinct(), f"{root}/deliveries", batch_id)
+            write_run(violations(parsed, keep), f"{root}/rejected_files", batch_id)
+            write_run(headers(parsed, keep), f"{root}/orders", batch_id)
+            write_run(items(parsed, keep), f"{root}/order_items", batch_id)
+        finally:
+            parsed.unpersist()
 
     writer = (
         landing_stream(spark, landing, ORDER_BATCHES_SCHEMA, max_files_per_trigger)

@@ -26,10 +26,14 @@ def start_weather_ingest(spark: SparkSession, landing: str, root: str, checkpoin
                          max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_run(_new_ids(session, payload_violations(batch), f"{root}/rejected_requests", batch_id),
-                  f"{root}/rejected_requests", batch_id)
-        write_run(_new_ids(session, observations(batch), f"{root}/weather_data", batch_id),
-                  f"{root}/weather_data", batch_id)
+        batch.persist()
+        try:
+            write_run(_new_ids(session, payload_violations(batch), f"{root}/rejected_requests", batch_id),
+                      f"{root}/rejected_requests", batch_id)
+            write_run(_new_ids(session, observations(batch), f"{root}/weather_data", batch_id),
+                      f"{root}/weather_data", batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         landing_stream(spark, landing, WEATHER_CALLS_SCHEMA, max_files_per_trigger)
