@@ -73,17 +73,3 @@ def load_increment(
 def appended_events(spark: SparkSession, root: str) -> DataFrame:
     """Every row appended so far, across runs."""
     return spark.read.parquet(f"{root}/{EVENTS}").select(*PARSED_COLUMNS, "arrived_at")
-
-
-def run_arrivals_in_order(spark: SparkSession, lines: DataFrame, root: str, first_run: int = 0,
-                          use_state: bool = True) -> DataFrame:
-    """Run the load once per distinct ``arrived_at`` in ascending order (runs numbered from ``first_run``).
-
-    The loop is over arrivals, each a distributed job; only the list of arrival times reaches the driver.
-    """
-    arrivals = [r["arrived_at"] for r in lines.select("arrived_at").distinct().orderBy("arrived_at").collect()]
-    for offset, arrival in enumerate(arrivals):
-        run_lines = lines.where(F.col("arrived_at") == F.lit(arrival).cast("timestamp_ntz"))
-        load_increment(spark, run_lines, root, first_run + offset, use_state=use_state)
-    return appended_events(spark, root)
-
