@@ -77,3 +77,22 @@ def test_seed_without_rows_is_refused(spark, scratch_dir):
         handle.write("order_id,customer_id\n")
     with pytest.raises(ValueError, match="has no rows"):
         read_seed(spark, path)
+
+
+def test_store_exports_feed_the_strict_load(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.plans import sales
+
+    for day, text in (("2025-01-10", "order_id,customer_name,product,category,amount,order_date\n"
+                                     "1,Ana,Lamp,Home,12.5,2025-01-10\n1,Ana,Lamp,Home,12.5,2025-01-10\n"),
+                      ("2025-01-11", "order_id,customer_name,product,category,amount,order_date\n"
+                                     "2,Bo,Desk,Office,,2025-02-30\n")):
+        folder = os.path.join(scratch_dir, "pos", day)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "store_00001_00001.csv"), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    raw = read_csv_text(spark, os.path.join(scratch_dir, "pos"), file_column="source_file")
+    raw = raw.withColumn("order_id", F.col("order_id").cast("bigint"))
+    loaded = sales.load_sales_table(spark, raw, output_root=os.path.join(scratch_dir, "out")).collect()
+    assert len(loaded) == 1 and loaded[0]["source_file"].endswith("2025-01-10/store_00001_00001.csv")
