@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.money import MONEY, mean_to_cents, money
 from quarry.functions.parsing import strict_date, strict_decimal
 from quarry.operators.partitioning import spread
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
 HIGH_VALUE_THRESHOLD = 600
@@ -229,11 +230,17 @@ def build_models(
     raw_orders: DataFrame,
     high: float = HIGH_VALUE_THRESHOLD,
     mid: float = MID_VALUE_THRESHOLD,
+    materialize_lines: bool = False,
 ) -> RetailModels:
+    """Define the nine models. With ``materialize_lines`` the enriched lines are checkpointed once (to the shared
+    checkpoint folder) so that a query touching many models joins the seeds one time instead of once per model."""
     customers = stage_customers(raw_customers)
     products = stage_products(raw_products)
     orders = stage_orders(raw_orders)
     lines = enrich_order_lines(customers, products, orders)
+    if materialize_lines:
+        ensure_checkpoint_dir(lines.sparkSession)
+        lines = lines.checkpoint(eager=True)
     fct = roll_up_orders(lines)
     dim_customers = roll_up_customers(customers, lines)
     dim_products = roll_up_products(products, lines)
