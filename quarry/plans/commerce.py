@@ -18,7 +18,7 @@ from quarry.functions.parsing import date_or_null, is_malformed_decimal, strict,
 from quarry.operators.partitioning import spread
 from quarry.operators.quality import DataQualityError, require_columns, union_all
 from quarry.session import default_output_root
-from quarry.sinks.tables import replace_tables
+from quarry.sinks.tables import read_back, replace_table, replace_tables
 from quarry.sources.tables import read_table
 
 ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "order_date")
@@ -168,20 +168,25 @@ def load_marts(
 ) -> DataFrame:
     """Check inputs, enrich, and replace the orders, daily revenue, top products and customer metrics tables.
 
-    Returns the enriched orders in order-id order. Nothing is written when a check fails or on a dry run.
+    The enriched orders are written first and the three marts are computed from that table, so the joins run
+    once. Returns the enriched orders in order-id order. Nothing is written when a check fails or on a dry run.
     """
     check_inputs(orders, customers, products)
     enriched = enrich_orders(orders, customers, products)
-    marts = {
-        "orders": sort_orders(enriched),
-        "daily_revenue": daily_order_revenue(enriched),
-        "top_products": product_sales(enriched),
-        "customer_metrics": buyer_metrics(enriched),
-    }
-    if not dry_run:
-        root = f"{(output_root or default_output_root(spark)).rstrip('/')}/ecommerce"
-        replace_tables(marts, root)
-    return marts["orders"]
+    if dry_run:
+        return sort_orders(enriched)
+    root = f"{(output_root or default_output_root(spark)).rstrip('/')}/ecommerce"
+    replace_table(sort_orders(enriched), f"{root}/orders")
+    stored = read_back(spark, f"{root}/orders")
+    replace_tables(
+        {
+            "daily_revenue": daily_order_revenue(stored),
+            "top_products": product_sales(stored),
+            "customer_metrics": buyer_metrics(stored),
+        },
+        root,
+    )
+    return sort_orders(stored)
 
 
 # ---------------------------------------------------------------------------------------------------------------
