@@ -274,3 +274,12 @@ def test_dedup_compares_raw_text_and_only_null_names_become_unknown(spark):
               for r in sales.tag_rejections(sales.standardize(raw)).collect()}
     assert tagged == {(1, "Ana"): "", (1, "ANA"): "", (2, ""): "", (3, "Unknown"): "missing_product"}
     assert sales.standardize(raw).where("order_id = 1 AND customer_name = 'Ana'").count() == 2
+
+
+def test_loads_give_the_same_tables_when_rerun(spark, raw_sales, scratch_dir):
+    for _ in range(2):
+        sales.load_sales_table(spark, raw_sales, output_root=scratch_dir)
+        sales.quarantine_load(spark, raw_sales, f"{scratch_dir}/clean", f"{scratch_dir}/rejected")
+    assert spark.read.parquet(f"{scratch_dir}/sales/sales").count() == 4
+    assert read_csv(spark, f"{scratch_dir}/clean").count() == 2
+    assert read_csv(spark, f"{scratch_dir}/rejected").count() == 4
