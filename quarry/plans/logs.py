@@ -142,18 +142,25 @@ def hourly_error_share(events: DataFrame, error_levels: tuple[str, ...] = ("ERRO
     )
 
 
+def mark_literal(mark: dt.datetime | None) -> Column:
+    """A zone-free timestamp literal. Built from ISO text, so neither the Python process's zone nor the session
+    zone can shift it."""
+    if mark is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(mark.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def after_mark(events: DataFrame, mark: dt.datetime | None) -> DataFrame:
     """Events strictly after ``mark``; all events when there is no mark."""
     if mark is None:
         return events
-    return events.where(F.col("log_time") > F.lit(mark).cast("timestamp_ntz"))
+    return events.where(F.col("log_time") > mark_literal(mark))
 
 
 def next_mark(events: DataFrame, mark: dt.datetime | None) -> DataFrame:
     """One row ``last_log_time``: the largest time after ``mark``, or ``mark`` itself when there is none."""
     newest = after_mark(events, mark).agg(F.max("log_time").alias("newest"))
-    previous = F.lit(mark).cast("timestamp_ntz") if mark is not None else F.lit(None).cast("timestamp_ntz")
-    return newest.select(F.coalesce(F.col("newest"), previous).alias("last_log_time"))
+    return newest.select(F.coalesce(F.col("newest"), mark_literal(mark)).alias("last_log_time"))
 
 
 def marks_before_each_arrival(events: DataFrame, host: Column) -> DataFrame:

@@ -123,3 +123,13 @@ def test_sketch_estimates_stay_within_five_percent_on_busy_days(spark):
 def test_hourly_error_rate_matches_reference_sql(spark, request, matches_sql, which):
     source_dir = request.getfixturevalue(which)
     matches_sql(logs.log_hourly_error_rate(spark, source_dir), source_dir, logs.LOG_HOURLY_ERROR_RATE_SQL)
+
+
+def test_mark_does_not_move_with_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        (row,) = spark.range(1).select(logs.mark_literal(dt.datetime(2025, 7, 1)).alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["m"] == dt.datetime(2025, 7, 1)
