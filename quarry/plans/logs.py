@@ -127,13 +127,18 @@ def daily_active_users(events: DataFrame, relative_error: float | None = None) -
     return users.agg(F.approx_count_distinct("user_id", relative_error).alias("active_users"))
 
 
+def start_of_hour(ts: Column) -> Column:
+    """The hour a zone-free timestamp falls in, still zone-free (``date_trunc`` would go through the session zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_error_share(events: DataFrame, error_levels: tuple[str, ...] = ("ERROR",)) -> DataFrame:
     """Per host and hour: events, error events and their share, to spot failing nodes.
 
     Partial aggregation collapses a busy host's hour on each task before the shuffle.
     """
     return (
-        events.groupBy(split_host("log_file").alias("host"), F.date_trunc("hour", "log_time").alias("log_hour"))
+        events.groupBy(split_host("log_file").alias("host"), start_of_hour(F.col("log_time")).alias("log_hour"))
         .agg(
             F.count(F.lit(1)).alias("event_count"),
             F.count_if(F.col("log_level").isin(list(error_levels))).alias("error_count"),
