@@ -129,6 +129,38 @@ def reason_counts(rejected: DataFrame) -> DataFrame:
     )
 
 
+# Store export paths look like "pos/YYYY-MM-DD/store_<store>_<sequence>.csv".
+STORE_PATTERN = "store_([0-9]+)_"
+EXPORT_DAY_PATTERN = "/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def store_daily_totals(raw: DataFrame) -> DataFrame:
+    """Per store and export day: rows and revenue the strict load keeps, and rows it refuses with their files.
+
+    Both sides are pre-aggregated per (store, day) and combined with one more aggregation, without a join.
+    """
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumns({
+            "store": F.regexp_extract("source_file", STORE_PATTERN, 1),
+            "export_day": F.regexp_extract("source_file", EXPORT_DAY_PATTERN, 1).try_cast("date"),
+        })
+
+    rows = raw.select(*RAW_COLUMNS)
+    loaded = keyed(load_ready_sales(rows)).select(
+        "store", "export_day", F.lit(1).alias("loaded"), F.col("amount").alias("revenue"), F.lit(0).alias("refused")
+    )
+    refused_files = rows.where(is_malformed_timestamp("order_date")).select("source_file").distinct()
+    refused = keyed(rows.join(refused_files, "source_file", "left_semi")).select(
+        "store", "export_day", F.lit(0).alias("loaded"), F.lit(None).cast("decimal(18,2)").alias("revenue"),
+        F.lit(1).alias("refused"),
+    )
+    return loaded.unionByName(refused).groupBy("store", "export_day").agg(
+        F.sum("loaded").cast("bigint").alias("loaded_rows"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("loaded_revenue"),
+        F.sum("refused").cast("bigint").alias("refused_rows"),
+    )
+
+
 def load_sales_table(
     spark: SparkSession,
     raw: DataFrame,
@@ -229,6 +261,11 @@ def sales_rejection_reason_counts(spark: SparkSession, source_dir: str) -> DataF
     return reason_counts(rejected_rows(tag_rejections(standardize(_raw(spark, source_dir)))))
 
 
+def sales_store_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and export day: loaded rows and revenue of the strict load, and refused rows."""
+    return store_daily_totals(_raw(spark, source_dir))
+
+
 def sales_cleaning_quarantine_load(spark: SparkSession, source_dir: str, clean_location: str | None = None,
                                    rejected_location: str | None = None, dry_run: bool = False) -> DataFrame:
     """Write a clean CSV and a reason-coded rejected CSV; return the clean rows."""

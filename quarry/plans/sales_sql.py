@@ -26,6 +26,25 @@ FROM (SELECT DISTINCT * FROM sales_extract
       WHERE source_file NOT IN (SELECT source_file FROM sales_extract WHERE {_BAD_DATE}))
 """
 
+SALES_STORE_DAILY_TOTALS_SQL = f"""
+WITH loaded AS (
+    {SALES_ETL_LOAD_SQL}
+), refused AS (
+    SELECT * FROM sales_extract
+    WHERE source_file IN (SELECT source_file FROM sales_extract WHERE {_BAD_DATE})
+), tagged AS (
+    SELECT source_file, 1 AS loaded, amount AS revenue, 0 AS refused FROM loaded
+    UNION ALL
+    SELECT source_file, 0, NULL, 1 FROM refused
+)
+SELECT regexp_extract(source_file, 'store_([0-9]+)_', 1) AS store,
+       TRY_CAST(regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS export_day,
+       CAST(sum(loaded) AS BIGINT) AS loaded_rows,
+       CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS loaded_revenue,
+       CAST(sum(refused) AS BIGINT) AS refused_rows
+FROM tagged GROUP BY 1, 2
+"""
+
 _STANDARDIZED = f"""
 WITH standardized AS (
     SELECT source_file, order_id,

@@ -18,6 +18,7 @@ CASES = [
     (sales.sales_file_failures, sales_sql.SALES_FILE_FAILURES_SQL, False),
     (lambda spark, d: sales.load_ready_sales(spark.read.parquet(f"{d}/sales_extract.parquet")),
      sales_sql.SALES_ETL_LOAD_SQL, False),
+    (sales.sales_store_daily_totals, sales_sql.SALES_STORE_DAILY_TOTALS_SQL, False),
     (sales.sales_standardize, sales_sql.SALES_STANDARDIZE_SQL, False),
     (sales.sales_rejection_reasons, sales_sql.SALES_REJECTION_REASONS_SQL, False),
     (sales.sales_valid_rows, sales_sql.SALES_VALID_ROWS_SQL, False),
