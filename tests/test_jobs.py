@@ -75,7 +75,7 @@ def test_quarantine_files_round_trip(spark, raw_sales, scratch_dir):
     assert reasons == {
         "2": ('Bo "B", Jr', "Desk", "missing_or_invalid_amount"),
         "3": ("Unknown", "Pen", "negative_amount"),
-        None: ("Cy", None, "missing_order_id;missing_product;invalid_order_date"),
+        None: ("Cy", "", "missing_order_id;missing_product;invalid_order_date"),
         "4": ("Di", "Lamp", "missing_or_invalid_amount;invalid_order_date"),
     }
 
