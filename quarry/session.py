@@ -44,3 +44,29 @@ def default_output_root(spark: SparkSession) -> str:
 def fresh_location(root: str, label: str) -> str:
     """A new, never-used folder name under ``root`` for one run's scratch output."""
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+# Settings for very large inputs: broadcast a join side only after adaptive execution has measured it, split
+# skewed join partitions, and aim for shuffle partitions of a size executors handle comfortably.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> dict[str, str | None]:
+    """Apply :data:`SCALE_SETTINGS` to this session (opt-in) and return the previous values.
+
+    ``shuffle_partitions`` sets the initial shuffle width; adaptive execution coalesces it downward at run time.
+    """
+    settings = dict(SCALE_SETTINGS)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return previous
