@@ -99,6 +99,29 @@ def latest_by_station(calls: DataFrame) -> DataFrame:
     return latest.select("url", "r.*")
 
 
+def station_daily_summary(calls: DataFrame) -> DataFrame:
+    """Per station URL and observation day: usable readings and the range and mean of temperature and windspeed."""
+    usable = classified_requests(calls).where(F.col("violation").isNull()).select(
+        "url",
+        timestamp_or_null(F.try_variant_get("current", "$.time", "string")).alias("observation_time"),
+        F.try_variant_get("current", "$.temperature", "double").alias("temperature"),
+        F.try_variant_get("current", "$.windspeed", "double").alias("windspeed"),
+    )
+    return (
+        usable.where(F.col("observation_time").isNotNull())
+        .groupBy("url", F.to_date("observation_time").alias("observation_day"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("temperature").alias("min_temperature"),
+            F.max("temperature").alias("max_temperature"),
+            F.avg("temperature").alias("mean_temperature"),
+            F.min("windspeed").alias("min_windspeed"),
+            F.max("windspeed").alias("max_windspeed"),
+            F.avg("windspeed").alias("mean_windspeed"),
+        )
+    )
+
+
 def ingest(spark: SparkSession, calls: DataFrame, output_root: str | None = None, dry_run: bool = False) -> DataFrame:
     """Validate every payload, store failing requests, and append new observations to the weather table.
 
@@ -153,6 +176,11 @@ def weather_station_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_by_station(spread(read_table(spark, source_dir, "weather_calls")))
 
 
+def weather_station_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and observation day: readings and temperature and windspeed range and mean."""
+    return station_daily_summary(spread(read_table(spark, source_dir, "weather_calls")))
+
+
 def weather_api_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None,
                        dry_run: bool = False) -> DataFrame:
     """Append new flattened observations of usable weather responses."""
