@@ -60,7 +60,9 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def sort_orders(enriched: DataFrame) -> DataFrame:
-    return enriched.orderBy(F.col("order_id").asc_nulls_last())
+    """Order-id order (nulls last); the remaining columns only break ties, so equal rows are the only ties left."""
+    ties = ("product_id", "customer_id", "order_date", "quantity", "price", "customer_name", "product_name")
+    return enriched.orderBy(F.col("order_id").asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ties])
 
 
 def unknown_ids(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ def product_sales(enriched: DataFrame) -> DataFrame:
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units_sold"),
             F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
         )
-        .orderBy(F.col("revenue").desc(), F.col("units_sold").desc(), F.col("product_id").asc())
+        .orderBy(F.col("revenue").desc(), F.col("units_sold").desc(), F.col("product_id").asc(),
+                 F.col("product_name").asc())
     )
 
 
@@ -119,7 +122,7 @@ def buyer_metrics(enriched: DataFrame) -> DataFrame:
             F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("total_revenue"),
         )
         .withColumn("repeat_customer", F.col("order_count") > 1)
-        .orderBy(F.col("total_revenue").desc(), F.col("customer_id").asc())
+        .orderBy(F.col("total_revenue").desc(), F.col("customer_id").asc(), F.col("customer_name").asc())
     )
 
 
@@ -257,7 +260,11 @@ WITH enriched AS (
 )
 """
 ECOMMERCE_ORDERS_ENRICHED_SQL = ECOMMERCE_ENRICHED_SQL + "SELECT * FROM enriched"
-ECOMMERCE_ORDERS_SORTED_SQL = ECOMMERCE_ENRICHED_SQL + "SELECT * FROM enriched ORDER BY order_id NULLS LAST"
+ECOMMERCE_ORDERS_SORTED_SQL = ECOMMERCE_ENRICHED_SQL + """
+SELECT * FROM enriched
+ORDER BY order_id NULLS LAST, product_id NULLS FIRST, customer_id NULLS FIRST, order_date NULLS FIRST,
+         quantity NULLS FIRST, price NULLS FIRST, customer_name NULLS FIRST, product_name NULLS FIRST
+"""
 ECOMMERCE_DAILY_REVENUE_SQL = ECOMMERCE_ENRICHED_SQL + """
 SELECT CAST(order_date AS DATE) AS order_date, count(DISTINCT order_id) AS order_count,
        CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue
@@ -267,14 +274,14 @@ ECOMMERCE_TOP_PRODUCTS_SQL = ECOMMERCE_ENRICHED_SQL + """
 SELECT product_id, product_name, CAST(COALESCE(sum(quantity), 0) AS BIGINT) AS units_sold,
        CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue
 FROM enriched WHERE product_id IS NOT NULL AND product_name IS NOT NULL
-GROUP BY product_id, product_name ORDER BY revenue DESC, units_sold DESC, product_id
+GROUP BY product_id, product_name ORDER BY revenue DESC, units_sold DESC, product_id, product_name
 """
 ECOMMERCE_CUSTOMER_METRICS_SQL = ECOMMERCE_ENRICHED_SQL + """
 SELECT customer_id, customer_name, count(DISTINCT order_id) AS order_count,
        CAST(COALESCE(sum(revenue), 0) AS DECIMAL(18,2)) AS total_revenue,
        count(DISTINCT order_id) > 1 AS repeat_customer
 FROM enriched WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL
-GROUP BY customer_id, customer_name ORDER BY total_revenue DESC, customer_id
+GROUP BY customer_id, customer_name ORDER BY total_revenue DESC, customer_id, customer_name
 """
 UNKNOWN_REFERENCES_SQL = """
 SELECT DISTINCT 'customer' AS kind, customer_id AS id FROM shop_orders

@@ -280,13 +280,20 @@ def order_by_revenue_trend(mart: DataFrame) -> DataFrame:
 
 def order_by_lifetime_revenue(clv: DataFrame) -> DataFrame:
     """Customers by lifetime revenue, highest first, ties by id; the id itself is not shown."""
-    return clv.orderBy(F.col("lifetime_revenue").desc(), F.col("customer_id").asc_nulls_last()).select(
+    return clv.orderBy(
+        F.col("lifetime_revenue").desc(), F.col("customer_id").asc_nulls_last(),
+        F.col("customer_name").asc_nulls_first(), F.col("segment").asc_nulls_first(),
+    ).select(
         "customer_name", "segment", "order_count", "lifetime_revenue", "average_order_value", "value_band"
     )
 
 
 def order_by_product_revenue(dim_products: DataFrame) -> DataFrame:
-    return dim_products.orderBy(F.col("product_revenue").desc(), F.col("product_id").asc_nulls_last()).select(
+    return dim_products.orderBy(
+        F.col("product_revenue").desc(), F.col("product_id").asc_nulls_last(),
+        F.col("product_name").asc_nulls_first(), F.col("category").asc_nulls_first(),
+        F.col("unit_price").asc_nulls_first(),
+    ).select(
         "product_name", "category", "units_sold", "product_revenue"
     )
 
@@ -302,7 +309,10 @@ def top_revenue_day(mart: DataFrame) -> DataFrame:
 
 def top_customer(clv: DataFrame) -> DataFrame:
     """The customer with the largest lifetime revenue; ties go to the smallest id."""
-    return clv.orderBy(F.col("lifetime_revenue").desc(), F.col("customer_id").asc()).limit(1)
+    return clv.orderBy(
+        F.col("lifetime_revenue").desc(), F.col("customer_id").asc(),
+        F.col("customer_name").asc_nulls_first(), F.col("segment").asc_nulls_first(),
+    ).limit(1)
 
 
 def summarize_value_bands(clv: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from quarry.plans import commerce, sales, sales_sql, warehouse
 
 CASES = [
     (commerce.ecommerce_orders_enriched, commerce.ECOMMERCE_ORDERS_ENRICHED_SQL, False),
-    (commerce.ecommerce_orders_sorted, commerce.ECOMMERCE_ORDERS_SORTED_SQL, (0,)),
+    (commerce.ecommerce_orders_sorted, commerce.ECOMMERCE_ORDERS_SORTED_SQL, tuple(range(9))),
     (commerce.unknown_references, commerce.UNKNOWN_REFERENCES_SQL, False),
     (commerce.value_guard_violations, commerce.VALUE_GUARD_VIOLATIONS_SQL, False),
     (commerce.ecommerce_daily_revenue, commerce.ECOMMERCE_DAILY_REVENUE_SQL, False),
-    (commerce.ecommerce_top_products, commerce.ECOMMERCE_TOP_PRODUCTS_SQL, (0, 1, 2, 3)),
-    (commerce.ecommerce_customer_metrics, commerce.ECOMMERCE_CUSTOMER_METRICS_SQL, (0, 3)),
+    (commerce.ecommerce_top_products, commerce.ECOMMERCE_TOP_PRODUCTS_SQL, tuple(range(4))),
+    (commerce.ecommerce_customer_metrics, commerce.ECOMMERCE_CUSTOMER_METRICS_SQL, tuple(range(5))),
     (sales.sales_dedup, sales_sql.SALES_DEDUP_SQL, False),
     (sales.sales_file_failures, sales_sql.SALES_FILE_FAILURES_SQL, False),
     (lambda spark, d: sales.load_ready_sales(spark.read.parquet(f"{d}/sales_extract.parquet")),

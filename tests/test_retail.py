@@ -16,11 +16,11 @@ CASES = [
     (retail.product_rollup, retail_sql.PRODUCT_ROLLUP_SQL, False),
     (retail.daily_revenue_mart, retail_sql.DAILY_REVENUE_MART_SQL, False),
     (retail.customer_lifetime_value, retail_sql.CUSTOMER_LIFETIME_VALUE_SQL, False),
-    (retail.revenue_trend, retail_sql.REVENUE_TREND_SQL, (0,)),
-    (retail.highest_value_customers, retail_sql.HIGHEST_VALUE_CUSTOMERS_SQL, (3,)),
-    (retail.product_performance, retail_sql.PRODUCT_PERFORMANCE_SQL, (3,)),
+    (retail.revenue_trend, retail_sql.REVENUE_TREND_SQL, tuple(range(5))),
+    (retail.highest_value_customers, retail_sql.HIGHEST_VALUE_CUSTOMERS_SQL, tuple(range(6))),
+    (retail.product_performance, retail_sql.PRODUCT_PERFORMANCE_SQL, tuple(range(4))),
     (retail.best_revenue_day, retail_sql.BEST_REVENUE_DAY_SQL, (0,)),
-    (retail.best_customer, retail_sql.BEST_CUSTOMER_SQL, (0,)),
+    (retail.best_customer, retail_sql.BEST_CUSTOMER_SQL, tuple(range(7))),
     (retail.value_band_summary, retail_sql.VALUE_BAND_SUMMARY_SQL, False),
     (retail.segment_country_revenue, retail_sql.SEGMENT_COUNTRY_REVENUE_SQL, False),
     (retail_checks.negative_revenue_orders, retail_sql.NEGATIVE_REVENUE_ORDERS_SQL, False),
