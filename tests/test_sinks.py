@@ -61,3 +61,14 @@ def test_scale_settings_apply_and_restore(spark):
             else:
                 spark.conf.set(key, value)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_command_line_runner_writes_results_and_honours_dry_run(spark, small_dir, scratch_dir):
+    from quarry import cli
+
+    out = os.path.join(scratch_dir, "levels")
+    result = cli.run(spark, "log_level_counts", small_dir, output=out)
+    assert spark.read.parquet(out).count() == result.count() > 0
+    cli.run(spark, "sales_etl_load", small_dir, output=os.path.join(scratch_dir, "tables"), dry_run=True)
+    assert not os.path.exists(os.path.join(scratch_dir, "tables"))
+    assert "daily_revenue_mart" in cli.JOBS and "models_from_tables" not in cli.JOBS
