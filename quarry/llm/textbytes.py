@@ -58,18 +58,26 @@ def mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and the ``len(offsets)`` bounds of each text's words among them."""
     codes = values[data]
-    inside = codes != 0
+    starts = run_starts(codes != 0, offsets)
+    return run_hashes(codes, starts), np.searchsorted(starts, offsets)
+
+
+def run_starts(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each run of true bytes begins. Runs end with their text."""
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(data)]
+    heads = offsets[:-1][offsets[:-1] < len(inside)]
     first[heads] = inside[heads]
-    starts = np.flatnonzero(first)
+    return np.flatnonzero(first)
+
+
+def run_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to the next one, whatever zeros follow them."""
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    lengths = np.diff(starts, append=len(data))
-    position = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+        return np.zeros(0, np.uint64)
+    position = np.arange(starts[0], len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
     position &= len(_POWERS) - 1
-    return mix(np.add.reduceat(codes[starts[0] :] * _POWERS[position], starts - starts[0])), np.searchsorted(starts, offsets)
+    return mix(np.add.reduceat(codes[starts[0] :] * _POWERS[position], starts - starts[0]))
 
 
 def windows(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
