@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,11 @@ from quarry.llm.textbytes import byte_values, mix, slices, text_buffers, windows
 from quarry.sources.tables import read_table
 
 WORDS = 5
-FRAGMENT_NGRAMS = 1 << 21  # n-grams in each fragment, on average
+FRAGMENT_NGRAMS = 1 << 22  # n-grams in each fragment, on average
 BLOCK_SETS = 1024
 BLOCK_BYTES = 32 << 20
 CELLS = 1 << 23  # of the table of sets and n-grams that is multiplied at once
 _BYTES = byte_values()
-_COMMON = np.uint32(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
@@ -86,76 +86,114 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(frequent, pa.list_(pa.struct([("ngram", pa.int64()), ("n", pa.int64())])))))
 
 
-def _fragment_rows(documents: DataFrame, fragments: int, common: np.ndarray) -> DataFrame:
-    """A row for each set and fragment of the order. What all too many documents hold is dealt by set instead."""
-    shared = documents.sparkSession.sparkContext.broadcast(np.sort(common))
+def _grouped(fragment: np.ndarray, ids: np.ndarray, sizes: np.ndarray, ngrams: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """One row per fragment with all its sets. ``sizes``: of the whole set; the others: a value for each n-gram."""
+    order = np.lexsort((ids, fragment))
+    fragment, ids, sizes, ngrams = fragment[order], ids[order], sizes[order], ngrams[order]
+    new_part = np.concatenate([[True], fragment[1:] != fragment[:-1]]) if len(order) else np.zeros(0, bool)
+    new_set = new_part | np.concatenate([[True], ids[1:] != ids[:-1]])[: len(order)]
+    parts, sets = np.flatnonzero(new_part), np.flatnonzero(new_set)
+    in_part, in_set = np.append(parts, len(order)), np.append(np.searchsorted(sets, parts), len(sets))
+    columns = {
+        "fragment": pa.array(fragment[parts]), "set_ids": packed(ids[sets], in_set), "n": packed(sizes[sets].astype(np.uint32), in_set),
+        "held": packed(np.diff(sets, append=len(order)).astype(np.uint32), in_set), "ngrams": packed(_narrow(ngrams), in_part),
+        **{k: packed(v[order], in_part) for k, v in more.items()}}
+    return record_batch(tuple(columns), tuple(columns.values()))
+
+
+def _narrow(ngrams: np.ndarray) -> np.ndarray:
+    """The low five bytes: a fragment holds few enough n-grams for them to tell these apart."""
+    return np.ascontiguousarray(ngrams).view(np.uint8).reshape(-1, 8)[:, :5].copy().view("V5").ravel()
+
+
+def _widen(fragment: int, column: pa.ChunkedArray) -> np.ndarray:
+    values, _ = unpacked(column, "V5")
+    wide = np.zeros((len(values), 8), np.uint8)
+    wide[:, :5] = values.view(np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel() | np.uint64(fragment << 40)
+
+
+def _once(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sets of all rows, their sizes, and which set each n-gram belongs to: -1 if the set came before."""
+    ids, n, held = unpacked(group["set_ids"], np.int64)[0], unpacked(group["n"], np.uint32)[0], unpacked(group["held"], np.uint32)[0]
+    ids, first = np.unique(ids, return_index=True)
+    place = np.full(len(n), -1)
+    place[first] = np.arange(len(first))
+    return ids, n[first].astype(np.int64), np.repeat(place, held)
+
+
+def _cut(fragments: int, common: Broadcast):
+    """Cut the sets of a slice of documents at the bounds of the fragments.
+
+    What very many documents hold needs no counting. Such n-grams are dealt by set, beyond the fragments.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        known = common.value
         for batch in slices(batches):
             sets = ngram_sets(batch.column("text"))
-            _, first = np.unique(sets.ids, return_index=True)
-            keep = np.zeros(len(sets.ids), bool)
-            keep[first] = True
             sizes = np.diff(sets.bounds)
+            once = np.zeros(len(sizes), bool)
+            once[np.unique(sets.ids, return_index=True)[1]] = True
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            ngrams, owner = sets.ngrams[keep[owner]], owner[keep[owner]]
+            ngrams, owner = sets.ngrams[once[owner]], owner[once[owner]]
             part = ((ngrams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-            if len(common):
-                place = np.minimum(np.searchsorted(common, ngrams), len(common) - 1)
-                known = common[place] == ngrams
-                part[known] = fragments + sets.ids[owner[known]] % fragments
-                order = np.lexsort((part, owner))
-                ngrams, owner, part = ngrams[order], owner[order], part[order]
-            heads = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])) if len(part) else np.zeros(0, np.int64)
-            yield record_batch(("fragment", "set_id", "n", "ngrams"), (
-                part[heads], sets.ids[owner[heads]], sizes[owner[heads]], packed(ngrams, np.append(heads, len(ngrams)))))
+            if len(known):
+                often = known[np.minimum(np.searchsorted(known, ngrams), len(known) - 1)] == ngrams
+                part[often] = fragments + sets.ids[owner[often]] % fragments
+            yield _grouped(part, sets.ids[owner], sizes[owner], ngrams)
 
-    return documents.select("text").mapInArrow(cut, "fragment long, set_id long, n long, ngrams binary")
+    return cut
 
 
 def _count_documents(fragments: int):
-    """For each set of a fragment, the n-grams that other sets hold as well, and the number of sets that hold each."""
+    """Count the sets that hold each n-gram, and pass on the n-grams that several hold, dealt by set.
+
+    ``rank`` grows with the count, up to what fits a byte.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, "fragment"):
-            ids = group["set_id"].to_numpy()
-            if group["fragment"][0].as_py() < fragments:
-                group = group.take(np.unique(ids, return_index=True)[1])
-                ids = group["set_id"].to_numpy()
-            ngrams, bounds = unpacked(group["ngrams"], np.uint64)
-            times = np.full(len(ngrams), _COMMON)
-            if group["fragment"][0].as_py() < fragments:
+            fragment = group["fragment"][0].as_py()
+            ids, n, owner = _once(group)
+            ngrams = _widen(fragment, group["ngrams"])[owner >= 0]
+            owner = owner[owner >= 0]
+            rank = np.full(len(ngrams), 255, np.uint8)
+            if fragment < fragments:
                 order = np.argsort(ngrams)
                 ordered = ngrams[order]
-                starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-                lengths = np.diff(starts, append=len(ordered))
-                times[order] = np.repeat(lengths, lengths)
-            kept = times > 1
-            ends = np.concatenate([[0], np.cumsum(kept)])[bounds]
-            has = np.diff(ends) > 0
-            ends = np.append(ends[:-1][has], ends[-1])
-            yield record_batch(("set_id", "n", "ngrams", "times"), (
-                ids[has], group["n"].to_numpy()[has], packed(ngrams[kept], ends), packed(times[kept], ends)))
+                starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(order) else np.zeros(0, np.int64)
+                times = np.diff(starts, append=len(ordered))
+                rank[order] = np.repeat(np.minimum(8 * np.log2(times), 254).astype(np.uint8), times)
+            shared = rank > 0
+            owner = owner[shared]
+            yield _grouped(ids[owner] % fragments, ids[owner], n[owner], ngrams[shared], rank=rank[shared], high=(ngrams[shared] >> np.uint64(40)).astype(np.uint32))
 
     return count
 
 
 def _rarest(threshold: int):
-    """Per set: its shared n-grams, and as keys the rarest ones, of which a similar set must hold one."""
+    """The sets that share enough n-grams with others, and as ``keys`` the rarest of these.
+
+    A similar set must hold one of the keys.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ngrams, keys = [], []
-            for n, parts in zip(batch.column("n").to_pylist(), batch.column("parts").to_pylist()):
-                own = np.frombuffer(b"".join(p["ngrams"] for p in parts), np.uint64)
-                own, first = np.unique(own, return_index=True)  # a set can come from several tasks
-                times = np.frombuffer(b"".join(p["times"] for p in parts), np.uint32)[first]
-                prefix = n - -(-threshold * n // 100) + 1 - (n - len(own))
-                ngrams.append(own.tobytes())
-                keys.append(own[np.lexsort((own, times))[: max(prefix, 0)]].view(np.int64))
+        for group in runs(batches, "fragment"):
+            all_ids, n, held = unpacked(group["set_ids"], np.int64)[0], unpacked(group["n"], np.uint32)[0], unpacked(group["held"], np.uint32)[0]
+            ids, first, place = np.unique(all_ids, return_index=True, return_inverse=True)
+            n, owner = n[first].astype(np.int64), np.repeat(place, held)
+            live = 100 * np.bincount(owner, minlength=len(ids)) >= threshold * n
+            ngrams = _widen(0, group["ngrams"]) | unpacked(group["high"], np.uint32)[0].astype(np.uint64) << np.uint64(40)
+            rank = unpacked(group["rank"], np.uint8)[0][live[owner]]
+            ngrams, owner = ngrams[live[owner]], owner[live[owner]]
+            order = np.lexsort((ngrams, rank, owner))
+            ngrams, bounds = ngrams[order], np.searchsorted(owner[order], np.append(np.flatnonzero(live), len(ids)))
+            unique = n[live] - np.diff(bounds)
+            keys = n[live] - -(-threshold * n[live] // 100) + 1 - unique
             yield record_batch(("set_id", "n", "ngrams", "keys"), (
-                batch.column("set_id"), batch.column("n"), pa.array(ngrams, pa.binary()), pa.array(keys, pa.list_(pa.int64()))))
+                ids[live], n[live], packed(ngrams, bounds),
+                pa.array([ngrams[a : a + k].view(np.int64) for a, k in zip(bounds[:-1], keys)], pa.list_(pa.int64()))))
 
     return choose
 
@@ -210,14 +248,13 @@ def similar_sets(documents: DataFrame, described: DataFrame, threshold: int = 75
     common = (described.where("frequent is not null").select(F.inline("frequent")).groupBy("ngram").agg(F.sum("n").alias("n"))
               .where(F.col("n") > max(1000, size["rows"] // 200)).select("ngram").toArrow())
     # Each n-gram here is in half a per cent of all documents, so there are at most 200 times as many as in a document.
-    counted = (_fragment_rows(documents, fragments, common["ngram"].to_numpy().view(np.uint64))
-               .repartition(max(fragments, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "fragment")
-               .sortWithinPartitions("fragment")
-               .mapInArrow(_count_documents(fragments), "set_id long, n long, ngrams binary, times binary"))
-    live = stored(
-        counted.groupBy("set_id").agg(F.first("n").alias("n"), F.collect_list(F.struct("ngrams", "times")).alias("parts"), F.sum(F.length("ngrams")).alias("bytes"))
-        .where(100 * F.col("bytes") / 8 >= threshold * F.col("n")).select("set_id", "n", "parts")
-        .mapInArrow(_rarest(threshold), "set_id long, n long, ngrams binary, keys array<long>"), "similar-sets")
+    shared = documents.sparkSession.sparkContext.broadcast(np.sort(common["ngram"].to_numpy().view(np.uint64)))
+    dealt = "fragment long, set_ids binary, n binary, held binary, ngrams binary"
+    counted = (documents.select("text").mapInArrow(_cut(fragments, shared), dealt)
+               .repartition(2 * fragments, "fragment").sortWithinPartitions("fragment")
+               .mapInArrow(_count_documents(fragments), f"{dealt}, rank binary, high binary"))
+    live = stored(counted.repartition(2 * fragments, "fragment").sortWithinPartitions("fragment")
+                  .mapInArrow(_rarest(threshold), "set_id long, n long, ngrams binary, keys array<long>"), "similar-sets")
     keys = live.select("set_id", F.explode("keys").alias("key"))
     firsts = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     groups = stored(connected_components(keys.join(firsts, "key").select(F.col("first").alias("a"), F.col("set_id").alias("b"))), "similar-groups")

@@ -47,7 +47,7 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.ndarray, np.ndarray]:
     """The opposite of :func:`packed`: all values in a row, and the bounds between the rows."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -60,7 +60,7 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarra
     if data is None:
         return np.zeros(0, dtype), bounds // size
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    return (raw if raw.ctypes.data % size == 0 else raw.copy()).view(dtype), (bounds - bounds[0]) // size
+    return (raw if size in (1, 5) or raw.ctypes.data % size == 0 else raw.copy()).view(dtype), (bounds - bounds[0]) // size
 
 
 def record_batch(names: Sequence[str], columns: Sequence[pa.Array]) -> pa.RecordBatch:
