@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import connected_components
-from quarry.llm.stored import packed, record_batch, runs, stored, unpacked
+from quarry.llm.stored import packed, record_batch, runs, split_by_keys, stored, unpacked
 from quarry.llm.textbytes import byte_values, mix, slices, text_buffers, windows, word_hashes
 from quarry.sources.tables import read_table
 
@@ -81,8 +81,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = times >= 3
         frequent = [None] * len(n)
         frequent[0] = [{"ngram": int(g), "n": int(c)} for g, c in zip(ordered[starts[often]].view(np.int64), times[often])]
-        yield record_batch(("doc_id", "n_shingles", "set_id", "frequent"), (
-            batch.column("doc_id"), n.astype(np.int64), pa.array(sets.ids, mask=n == 0),
+        yield record_batch(("doc_id", "doc_key", "n_shingles", "set_id", "frequent"), (
+            batch.column("doc_id"), batch.column("doc_key"), n.astype(np.int64), pa.array(sets.ids, mask=n == 0),
             pa.array(frequent, pa.list_(pa.struct([("ngram", pa.int64()), ("n", pa.int64())])))))
 
 
@@ -267,6 +267,23 @@ def similar_sets(documents: DataFrame, described: DataFrame, threshold: int = 75
     return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_compare(threshold), "a long, b long")
 
 
+def grouped_documents(documents: DataFrame, threshold: int = 75) -> DataFrame:
+    """:func:`similarity_groups` with two more columns.
+
+    ``doc_key`` is ``xxhash64(doc_id, text)``, and ``root`` names the group; it is null for a text without words.
+    """
+    keyed = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    described = stored(keyed.mapInArrow(
+        _describe, "doc_id long, doc_key long, n_shingles long, set_id long, frequent array<struct<ngram: long, n: long>>"), "ngram-sets")
+    roots = connected_components(similar_sets(documents, described, threshold))
+    firsts = (described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+              .join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
+              .select("set_id", "first", F.coalesce("root", "set_id").alias("root")))
+    smallest = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
+    return (described.join(firsts.join(smallest, "root").select("set_id", "root", "component_id"), "set_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "doc_key", "root"))
+
+
 def similarity_groups(documents: DataFrame, threshold: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``documents(doc_id, text)``.
 
@@ -275,15 +292,25 @@ def similarity_groups(documents: DataFrame, threshold: int = 75) -> DataFrame:
     no n-grams and are linked with nothing. Rows may repeat, also with one ``doc_id`` for different texts; rows without
     an id take part and count last. An empty table gives an empty result.
     """
-    described = stored(documents.select("doc_id", "text").mapInArrow(
-        _describe, "doc_id long, n_shingles long, set_id long, frequent array<struct<ngram: long, n: long>>"), "ngram-sets")
-    roots = connected_components(similar_sets(documents, described, threshold))
-    firsts = (described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-              .join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
-              .select("set_id", "first", F.coalesce("root", "set_id").alias("root")))
-    smallest = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (described.join(firsts.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return grouped_documents(documents, threshold).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, threshold: int = 75) -> DataFrame:
+    """The rows of ``documents(doc_id, text, ...)`` with only the first document of each group of similar texts.
+
+    Documents are ordered by ``doc_id``, those without one last. Texts without words all stay.
+    """
+    if "doc_key" in documents.columns:
+        raise ValueError("documents already has a column doc_key")
+    found = stored(grouped_documents(documents, threshold).where("root is not null").select("doc_id", "doc_key", "root"), "similar-documents")
+    place = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), F.col("doc_key").alias("key"))
+    groups = found.groupBy("root").agg(F.min(place)["key"].alias("kept"), F.count("*").alias("n")).where("n > 1")
+    members = found.join(groups, "root").select("doc_key", (F.col("doc_key") == F.col("kept")).alias("stays")).distinct()
+    members = stored(members, "group-members")
+    touched, alone = split_by_keys(documents.withColumn("doc_key", F.xxhash64("doc_id", "text")), members)
+    touched = touched.join(members, "doc_key", "left").where("stays is null or stays")
+    return (touched.where("stays is null").select(*documents.columns).unionByName(touched.where("stays").dropDuplicates(["doc_key"]).select(*documents.columns))
+            .unionByName(alone.select(*documents.columns)))
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

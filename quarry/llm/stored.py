@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root, fresh_location
 
@@ -22,6 +23,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(place)
 
 
+KEY_BUCKETS = 1 << 18
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str = "doc_key") -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have one of the ``keys``, and those that have none, without a shuffle of either.
+
+    Only the numbers of the buckets that the keys fall into are broadcast: ``KEY_BUCKETS`` small integers at most. What
+    comes next must look up the exact keys of the first part.
+    """
+    bucket = F.pmod(F.col(key), F.lit(KEY_BUCKETS)).cast("int")
+    hit = F.broadcast(stored(keys.select(bucket.alias("key_bucket")).distinct(), "key-buckets"))
+    return rows.join(hit, bucket == hit["key_bucket"], "left_semi"), rows.join(hit, bucket == hit["key_bucket"], "left_anti")
+
+
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Join the rows that follow each other with the same ``key``, an integer column, into one table per key."""
     waiting: list[pa.RecordBatch] = []
