@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.stored import packed, record_batch, stored, unpacked
+from quarry.llm.stored import packed, record_batch, split_by_keys, stored, unpacked
 from quarry.llm.textbytes import byte_values, mix, run_hashes, run_starts, slices, text_buffers
 from quarry.sources.tables import read_table
 
@@ -153,11 +153,13 @@ def remove_copied_passages(documents: DataFrame) -> DataFrame:
     gone = (pairs.join(each, "doc_key").join(each.select(F.col("doc_key").alias("first_key"), F.col("lines").alias("first_lines")), "first_key")
             .select("doc_key", "lines", "words", "first_lines").mapInArrow(_align, "doc_key long, gone array<int>")
             .where(F.size("gone") > 0).groupBy("doc_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("removed_lines")))
+    gone = stored(gone, "copied-lines")
+    touched, whole = split_by_keys(keyed, gone)
     parts = F.split("text", "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "removed_lines")
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.concat_ws("\n", F.transform(rest, lambda i: F.get(parts, i))))
-    return keyed.join(stored(gone, "copied-lines"), "doc_key", "left").select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in documents.columns], "removed_lines")
+    cleaned = touched.join(gone, "doc_key", "left").select(*[text.alias("text") if c == "text" else F.col(c) for c in documents.columns], "removed_lines")
+    return cleaned.unionByName(whole.select(*documents.columns, F.lit(None).cast("array<int>").alias("removed_lines")))
 
 
 def documents_without_copied_passages(spark: SparkSession, source_dir: str) -> DataFrame:
