@@ -2,11 +2,11 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form. Hiding them isn't enough when
 other words of a document point to the same person, so the corpus tells how much a term reveals about a value: the
-pointwise mutual information of term and value, from how many distinct texts hold either and both near each other, as a
-share of the value's own information. A term that reveals ``GENERALISE_FROM`` of any value or more is to be replaced by
+pointwise mutual information of term and value, from how many documents hold either and both near each other, as a share
+of the value's own information. Both must be near each other in ``MIN_TEXTS`` distinct texts. A term that reveals ``GENERALISE_FROM`` of any value or more is to be replaced by
 a general one, and one that reveals ``REMOVE_FROM`` or more is to be removed, wherever it occurs.
 
-Null and empty texts hold nothing. Repeated rows get equal results and count as one text. An empty table gives an empty
+Null and empty texts hold nothing. Repeated rows get equal results. An empty table gives an empty
 result.
 """
 
@@ -100,9 +100,59 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(near)]), pa.int32()), pairs)))
 
 
-def _revealed(both: Column, texts: int, value_texts: Column, term_texts: Column) -> Column:
+def _revealed(both: Column, texts: int, with_value: Column, with_term: Column) -> Column:
     """The share of a value's information that a term gives."""
-    return F.log2(both * texts / (value_texts * term_texts)) / F.greatest(F.log2(F.lit(texts) / value_texts), F.lit(1e-9))
+    return F.log2(both * texts / (with_value * with_term)) / F.greatest(F.log2(F.lit(texts) / with_value), F.lit(1e-9))
+
+
+def _bucket_set(terms: DataFrame) -> np.ndarray:
+    """Which of ``TERM_BUCKETS`` buckets hold a term: of fixed size, however many terms there are."""
+    wanted = np.zeros(TERM_BUCKETS, bool)
+    wanted[terms.select(F.pmod("term", F.lit(TERM_BUCKETS)).cast("int").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
+    return wanted
+
+
+def _terms_in(wanted: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and text of each term in one of the ``wanted`` buckets."""
+    codes = _TERMS[data]
+    starts = run_starts(codes != 0, offsets)
+    hashes = run_hashes(codes, starts).view(np.int64)
+    hit = np.flatnonzero(wanted[hashes % TERM_BUCKETS])
+    return hashes[hit], starts[hit], np.searchsorted(offsets, starts[hit], "right") - 1
+
+
+def _count_documents(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term`` and ``with_term``, the number of documents that hold it, for all ``terms`` and some others."""
+    shared = documents.sparkSession.sparkContext.broadcast(_bucket_set(terms))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, _, text = _terms_in(shared.value, *text_buffers(batch.column("text")))
+            order = np.lexsort((text, hashes))
+            hashes, text = hashes[order], text[order]
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+            found, times = np.unique(hashes[new], return_counts=True)
+            yield record_batch(("term", "n"), (found, times))
+
+    return documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
+
+
+def _find_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the ``terms``, and some others, are in each distinct text, in characters."""
+    shared = documents.sparkSession.sparkContext.broadcast(_bucket_set(terms))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, offsets = text_buffers(batch.column("text"))
+            hashes, starts, text = _terms_in(shared.value, data, offsets)
+            characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            stops = np.append(np.flatnonzero(_TERMS[data] == 0), len(data))
+            ends = np.minimum(stops[np.searchsorted(stops, starts)], offsets[text + 1])
+            yield record_batch(("doc_key", "term", "start", "end"), (
+                batch.column("doc_key").take(pa.array(text)), hashes, characters[starts] - characters[offsets[text]], characters[ends] - characters[offsets[text]]))
+
+    return documents.select("doc_key", "text").mapInArrow(find, "doc_key long, term long, start long, end long").distinct()
 
 
 def find_private_spans(documents: DataFrame) -> DataFrame:
@@ -114,38 +164,17 @@ def find_private_spans(documents: DataFrame) -> DataFrame:
     keyed = documents.select("doc_id", F.xxhash64("text").alias("doc_key"), "text")
     span = "array<struct<start: long, end: long, kind: long>>"
     found = stored(keyed.mapInArrow(_values, f"doc_id long, doc_key long, found {span}, near array<struct<value: string, term: long>>"), "private-values")
-    texts = documents.count()
-    near = found.where(F.size("near") > 0).select("doc_key", "near").dropDuplicates(["doc_key"]).select("doc_key", F.inline("near"))
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_TEXTS)
-    values = near.select("doc_key", "value").distinct().groupBy("value").agg(F.count("*").alias("value_texts"))
-    close = near.select("doc_key", "term").distinct().groupBy("term").agg(F.count("*").alias("term_texts"))
-    # A term is in at least as many texts as it is near values in: few terms can still reveal enough.
-    share = _revealed(F.col("both"), texts, F.col("value_texts"), F.col("term_texts"))
-    hints = stored(pairs.join(values, "value").join(close, "term").where(share >= GENERALISE_FROM).select("value", "term", "both", "value_texts"), "revealing-terms")
-    buckets = hints.select(F.pmod("term", F.lit(TERM_BUCKETS)).cast("int").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()
-    wanted = np.zeros(TERM_BUCKETS, bool)
-    wanted[buckets] = True  # of fixed size, however many terms there are
-    shared = documents.sparkSession.sparkContext.broadcast(wanted)
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, offsets = text_buffers(batch.column("text"))
-            codes = _TERMS[data]
-            starts = run_starts(codes != 0, offsets)
-            hashes = run_hashes(codes, starts).view(np.int64)
-            hit = np.flatnonzero(shared.value[hashes % TERM_BUCKETS])
-            characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            stops = np.append(np.flatnonzero(codes == 0), len(data))
-            ends = np.minimum(stops[np.searchsorted(stops, starts[hit])], offsets[np.searchsorted(offsets, starts[hit], "right")])
-            text = np.searchsorted(offsets, starts[hit], "right") - 1
-            yield record_batch(("doc_key", "term", "start", "end"), (
-                batch.column("doc_key").take(pa.array(text)), hashes[hit], characters[starts[hit]] - characters[offsets[text]], characters[ends] - characters[offsets[text]]))
-
-    places = stored(keyed.mapInArrow(occurrences, "doc_key long, term long, start long, end long"), "term-places").distinct()
-    counts = places.select("doc_key", "term").distinct().groupBy("term").agg(F.count("*").alias("term_texts"))
-    told = (hints.join(counts, "term").groupBy("term").agg(F.max(_revealed(F.col("both"), texts, F.col("value_texts"), F.col("term_texts"))).alias("share"))
-            .where(F.col("share") >= GENERALISE_FROM).select("term", F.when(F.col("share") >= REMOVE_FROM, 5).otherwise(4).cast("long").alias("kind")))
-    terms = places.join(told, "term").groupBy("doc_key").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms"))
+    texts = found.count()
+    near = found.where(F.size("near") > 0).select("doc_key", F.inline("near"))
+    by_text = near.groupBy("value", "term", "doc_key").agg(F.count("*").alias("n"))
+    pairs = by_text.groupBy("value", "term").agg(F.sum("n").alias("both"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
+    values = (found.select(F.explode(F.array_distinct(F.transform("near", lambda x: x["value"]))).alias("value"))
+              .groupBy("value").agg(F.count("*").alias("with_value")))
+    hints = stored(pairs.join(values, "value").select("term", "both", "with_value"), "term-hints")
+    share = F.max(_revealed(F.col("both"), texts, F.col("with_value"), F.col("with_term")))
+    told = stored(hints.join(_count_documents(documents, hints), "term").groupBy("term").agg(share.alias("share")).where(F.col("share") >= GENERALISE_FROM)
+                  .select("term", F.when(F.col("share") >= REMOVE_FROM, 5).otherwise(4).cast("long").alias("kind")), "revealing-terms")
+    terms = _find_terms(keyed, told).join(told, "term").groupBy("doc_key").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms"))
     apart = F.filter("terms", lambda t: ~F.exists("found", lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"])))
     return found.drop("near").join(terms, "doc_key", "left").select("doc_id", "doc_key", "found", apart.alias("terms"))
 
