@@ -11,17 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Amount text: an optional minus sign, ASCII digits, and an optional fraction of one or more digits.
-DECIMAL_TEXT_PATTERN = "^-?[0-9]+([.][0-9]+)?$"
+DECIMAL_TEXT_PATTERN = "^-?[0-9]+([.][0-9]+)?\\z"
 
 # Date-time text: year-month-day (month and day may be unpadded), optionally followed by " HH:MM:SS", or by
 # "THH:MM" with optional seconds.
 DATETIME_TEXT_PATTERN = (
     "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    "(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})|T([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+    "(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})|T([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?\\z"
 )
 
 # Date text only: year-month-day with optionally unpadded month and day.
-DATE_TEXT_PATTERN = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_TEXT_PATTERN = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,6 +40,12 @@ def is_malformed_decimal(text: Column | str) -> Column:
     return F.coalesce(t.isNotNull() & ~t.rlike(DECIMAL_TEXT_PATTERN), F.lit(False))
 
 
+def is_negative(text: Column | str) -> Column:
+    """True for amount text below 0, however close to it: ``-0.001`` is negative although it rounds to 0."""
+    t = _col(text)
+    return F.coalesce(t.rlike(DECIMAL_TEXT_PATTERN) & t.startswith("-") & t.rlike("[1-9]"), F.lit(False))
+
+
 def timestamp_or_null(text: Column | str) -> Column:
     """Timestamp (without zone) of date-time text; null when null, malformed or an impossible date or time.
 
@@ -71,6 +77,12 @@ def strict(value: Column, text: Column | str, what: str) -> Column:
     ).otherwise(value)
 
 
+def is_sound(value: Column, text: Column | str, what: str) -> Column:
+    """True, or the query fails as in :func:`strict`. In a filter, it holds whichever columns are selected later."""
+    t = _col(text)
+    return F.when(t.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit(f"malformed {what}: "), t)).cast("boolean")).otherwise(True)
+
+
 def strict_decimal(text: Column | str, what: str, precision: int = 18, scale: int = 2) -> Column:
     """Exact decimal of amount text; malformed non-null text fails the query."""
     return strict(decimal_or_null(text, precision, scale), text, what)
@@ -95,7 +107,7 @@ def decimal_or_null_sql(expr: str) -> str:
 
 
 def timestamp_or_null_sql(expr: str) -> str:
-    p = DATETIME_TEXT_PATTERN.strip("^$")
+    p = DATETIME_TEXT_PATTERN.removeprefix("^").removesuffix("\\z")
 
     def g(i: int) -> str:
         return f"NULLIF(regexp_extract({expr}, '^{p}$', {i}), '')"

@@ -1,11 +1,9 @@
-"""Dense ordered surrogate keys without funnelling an unbounded table through one task.
-
-``row_number()`` over an unpartitioned window moves the whole table into a single partition. That is only done when
-a count shows the table is within ``single_task_limit`` rows. Beyond that, the rows are range-sorted across many
-partitions and checkpointed once (range bounds come from sampling, so the sorted layout must not be recomputed
-differently later). Each row then gets its position inside its partition, and the partition sizes, one small row
-per partition, give the offsets. Both paths equal ``row_number()`` over the same ordering, whatever the
-partitioning.
+"""Dense ordered surrogate keys without funnelling a table through one task.
+
+The rows are range-sorted across many partitions and checkpointed once (range bounds come from sampling, so the sorted
+layout must not be recomputed differently later). Each row then gets its position inside its partition, and the
+partition sizes, one small row per partition, give the offsets. The result equals ``row_number()`` over the same
+ordering, whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -19,26 +17,14 @@ from quarry.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits
 
-# Largest table numbered by a single task.
-SINGLE_TASK_LIMIT = 1_000_000
-
 
 def assign_dense_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
     key_name: str,
     key_type: str = "int",
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Prepend ``key_name`` = 1..N in ascending order of ``order_by`` (rows should be distinct on it)."""
-    columns = df.columns
-    if single_task_limit > 0 and df.limit(single_task_limit + 1).count() <= single_task_limit:
-        numbered = F.row_number().over(Window.orderBy(*order_by))
-        return df.select(numbered.cast(key_type).alias(key_name), *columns)
-    return _range_keys(df, order_by, key_name, key_type)
-
-
-def _range_keys(df: DataFrame, order_by: Sequence[str | Column], key_name: str, key_type: str) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     columns = df.columns
     ordered = df.orderBy(*order_by).checkpoint(eager=True)

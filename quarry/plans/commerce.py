@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import MONEY
-from quarry.functions.parsing import date_or_null, is_malformed_decimal, strict, strict_decimal
-from quarry.operators.partitioning import spread
+from quarry.functions.parsing import date_or_null, is_malformed_decimal, is_negative, strict, strict_decimal
 from quarry.operators.quality import DataQualityError, require_columns, union_all
 from quarry.session import default_output_root
 from quarry.sinks.tables import read_back, replace_table, replace_tables
@@ -82,7 +81,8 @@ def value_guard_rows(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.lit("quantity").alias("kind"), F.col("order_id").alias("id"), F.col("quantity").cast(MONEY).alias("value")
     )
     price = strict_decimal(F.col("unit_price").cast("string"), "unit_price")
-    prices = products.select(F.col("product_id").alias("id"), price.alias("value")).where(F.col("value") < 0)
+    below = is_negative(F.col("unit_price").cast("string"))
+    prices = products.where(below).select(F.col("product_id").alias("id"), price.alias("value"))
     return union_all([quantity, prices.select(F.lit("price").alias("kind"), "id", "value")])
 
 
@@ -198,7 +198,7 @@ def load_marts(
 
 def _tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        spread(read_table(spark, source_dir, "shop_orders")),
+        read_table(spark, source_dir, "shop_orders"),
         read_table(spark, source_dir, "shop_customers"),
         read_table(spark, source_dir, "shop_products"),
     )

@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_host, strip_outer
-from quarry.operators.partitioning import spread
 from quarry.sources.tables import read_table
 
 # Stripped line: "YYYY-MM-DD HH:MM:SS", one space, a level of letters, digits or underscores, one space, the rest.
-TIME_TEXT_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-LEVEL_PATTERN = "^[\\p{L}\\p{N}_]+$"
+TIME_TEXT_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+LEVEL_PATTERN = "^[\\p{L}\\p{N}_]+\\z"
 USER_TOKEN = "user_id=([0-9]+)"
 PRODUCT_TOKEN = "product_id=([0-9]+)"
 REJECTION_REASON = "unparseable_log_line"
@@ -64,7 +63,8 @@ def parse_columns(value: Column) -> dict[str, Column]:
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed events of the lines that match, one row per input row; ``keep`` carries extra input columns."""
     cols = parse_columns(F.col("value"))
-    matched = lines.where(cols["matched"])
+    # The time is checked in the filter, so an impossible one fails the query even if no later step uses the time.
+    matched = lines.where(F.when(cols["matched"], cols["log_time"].isNotNull()).otherwise(False))
     return matched.select(
         "log_file",
         "line_number",
@@ -201,7 +201,7 @@ def incremental_appends(events: DataFrame, start_marks: DataFrame | None = None)
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_table(spark, source_dir, "app_log_lines"))
+    return read_table(spark, source_dir, "app_log_lines")
 
 
 def log_parse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import MONEY, mean_to_cents, money
-from quarry.functions.parsing import strict_date, strict_decimal
-from quarry.operators.partitioning import spread
+from quarry.functions.parsing import date_or_null, decimal_or_null, is_sound, strict_date, strict_decimal
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
@@ -52,7 +51,9 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
 
 def stage_products(raw_products: DataFrame) -> DataFrame:
     """Drop products without an id; type the unit price as an exact decimal (malformed price text fails)."""
-    return raw_products.where(F.col("product_id").isNotNull()).select(
+    price = F.col("unit_price").cast("string")
+    sound = is_sound(decimal_or_null(price), price, "unit_price")
+    return raw_products.where(F.when(F.col("product_id").isNotNull(), sound).otherwise(False)).select(
         F.col("product_id").cast("bigint").alias("product_id"),
         F.col("product_name").cast("string").alias("product_name"),
         F.col("category").cast("string").alias("category"),
@@ -62,7 +63,9 @@ def stage_products(raw_products: DataFrame) -> DataFrame:
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
     """Drop lines without an order id, type the date (malformed text fails) and default a missing discount to 0."""
-    return raw_orders.where(F.col("order_id").isNotNull()).select(
+    date = F.col("order_date").cast("string")
+    sound = is_sound(date_or_null(date), date, "order_date")
+    return raw_orders.where(F.when(F.col("order_id").isNotNull(), sound).otherwise(False)).select(
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.col("product_id").cast("bigint").alias("product_id"),
@@ -258,11 +261,11 @@ def build_models(
 
 
 def read_seeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three raw retail seeds: customers, products and order lines (spread over the cores when narrow)."""
+    """The three raw retail seeds: customers, products and order lines."""
     return (
         read_table(spark, source_dir, "shop_customers"),
         read_table(spark, source_dir, "shop_products"),
-        spread(read_table(spark, source_dir, "shop_orders")),
+        read_table(spark, source_dir, "shop_orders"),
     )
 
 
@@ -361,7 +364,7 @@ def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retail order lines with an order id, date typed (malformed text fails), missing discount 0."""
-    return stage_orders(spread(read_table(spark, source_dir, "shop_orders")))
+    return stage_orders(read_table(spark, source_dir, "shop_orders"))
 
 
 def order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ Deduplication compares all raw columns before any cleaning, so names differing o
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import (
     decimal_or_null,
     is_malformed_decimal,
     is_malformed_timestamp,
+    is_negative,
     strict_timestamp,
     timestamp_or_null,
 )
@@ -82,7 +83,7 @@ def load_ready_sales(raw: DataFrame) -> DataFrame:
     return clean_sales(rows_of_sound_files(raw.select(*RAW_COLUMNS), check_amounts=False))
 
 
-def standardize(raw: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
     """Deduplicate, name null customers ``Unknown``, strip text, and turn bad amounts and dates into null."""
     rows = dedup_rows(raw.select(*RAW_COLUMNS))
     return rows.select(
@@ -95,21 +96,26 @@ def standardize(raw: DataFrame) -> DataFrame:
         "category",
         decimal_or_null("amount").alias("amount"),
         timestamp_or_null("order_date").alias("order_date"),
+        *keep,
     )
 
 
-def tag_rejections(standardized: DataFrame) -> DataFrame:
-    """Add ``rejection_reason``: every failed rule joined by ``;`` in rule order, empty when none fails."""
+def tag_rejections(raw: DataFrame) -> DataFrame:
+    """Standardized rows with ``rejection_reason``: every failed rule joined by ``;`` in rule order, empty when none fails.
+
+    An amount is negative by its text, before it is rounded to cents.
+    """
+    standardized = standardize(raw, keep=(is_negative("amount").alias("below_zero"),))
     reason = F.concat_ws(
         ";",
         F.when(F.col("order_id").isNull(), F.lit("missing_order_id")),
         F.when(F.col("product") == "", F.lit("missing_product")),
         F.when(F.col("amount").isNull(), F.lit("missing_or_invalid_amount")).when(
-            F.col("amount") < 0, F.lit("negative_amount")
+            F.col("below_zero"), F.lit("negative_amount")
         ),
         F.when(F.col("order_date").isNull(), F.lit("invalid_order_date")),
     )
-    return standardized.withColumn("rejection_reason", reason)
+    return standardized.withColumn("rejection_reason", reason).drop("below_zero")
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
@@ -193,7 +199,7 @@ def quarantine_load(
     The tagged rows are persisted once and both files are written from them, so the cleaning runs one time.
     """
     require_columns(raw, REQUIRED_COLUMNS)
-    tagged = tag_rejections(standardize(raw))
+    tagged = tag_rejections(raw)
     clean = valid_rows(tagged)
     if dry_run:
         return clean
@@ -243,22 +249,22 @@ def sales_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standardized sales tagged with every failed quality rule, in rule order."""
-    return tag_rejections(standardize(_raw(spark, source_dir)))
+    return tag_rejections(_raw(spark, source_dir))
 
 
 def sales_valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standardized sales that pass every quality rule."""
-    return valid_rows(tag_rejections(standardize(_raw(spark, source_dir))))
+    return valid_rows(tag_rejections(_raw(spark, source_dir)))
 
 
 def sales_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standardized sales that fail a rule, with the reasons."""
-    return rejected_rows(tag_rejections(standardize(_raw(spark, source_dir))))
+    return rejected_rows(tag_rejections(_raw(spark, source_dir)))
 
 
 def sales_rejection_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected sales rows per individual reason."""
-    return reason_counts(rejected_rows(tag_rejections(standardize(_raw(spark, source_dir)))))
+    return reason_counts(rejected_rows(tag_rejections(_raw(spark, source_dir))))
 
 
 def sales_store_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:

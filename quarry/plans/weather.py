@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import timestamp_or_null
-from quarry.operators.partitioning import spread
 from quarry.operators.quality import raise_if_rows
 from quarry.session import default_output_root, ensure_checkpoint_dir
 from quarry.sinks.tables import append_table, read_back, table_exists
@@ -168,20 +167,20 @@ def fetch_current_weather(requests: DataFrame, transport: Transport | None = Non
 
 def weather_payload_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why each unusable stored weather response is unusable."""
-    return payload_violations(spread(read_table(spark, source_dir, "weather_calls")))
+    return payload_violations(read_table(spark, source_dir, "weather_calls"))
 
 
 def weather_station_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per station URL, its most recent usable observation."""
-    return latest_by_station(spread(read_table(spark, source_dir, "weather_calls")))
+    return latest_by_station(read_table(spark, source_dir, "weather_calls"))
 
 
 def weather_station_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per station and observation day: readings and temperature and windspeed range and mean."""
-    return station_daily_summary(spread(read_table(spark, source_dir, "weather_calls")))
+    return station_daily_summary(read_table(spark, source_dir, "weather_calls"))
 
 
 def weather_api_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None,
                        dry_run: bool = False) -> DataFrame:
     """Append new flattened observations of usable weather responses."""
-    return ingest(spark, spread(read_table(spark, source_dir, "weather_calls")), output_root, dry_run)
+    return ingest(spark, read_table(spark, source_dir, "weather_calls"), output_root, dry_run)

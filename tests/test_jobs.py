@@ -271,7 +271,7 @@ def test_dedup_compares_raw_text_and_only_null_names_become_unknown(spark):
     raw = spark.createDataFrame(rows, SALES_SCHEMA)
     assert sales.dedup_rows(raw).count() == 5
     tagged = {(r["order_id"], r["customer_name"]): r["rejection_reason"]
-              for r in sales.tag_rejections(sales.standardize(raw)).collect()}
+              for r in sales.tag_rejections(raw).collect()}
     assert tagged == {(1, "Ana"): "", (1, "ANA"): "", (2, ""): "", (3, "Unknown"): "missing_product"}
     assert sales.standardize(raw).where("order_id = 1 AND customer_name = 'Ana'").count() == 2
 

@@ -1,61 +1,169 @@
-"""Retail models against reference SQL over the stored seed tables, plus hand-built edge cases."""
+"""Retail models and checks against plain Python over the stored seed tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+import os
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+
+import pyarrow.parquet as pq
 import pytest
 
-from quarry.plans import retail, retail_checks, retail_sql
-
-CASES = [
-    (retail.stg_customers, retail_sql.STG_CUSTOMERS_SQL, False),
-    (retail.stg_products, retail_sql.STG_PRODUCTS_SQL, False),
-    (retail.stg_orders, retail_sql.STG_ORDERS_SQL, False),
-    (retail.order_lines_enriched, retail_sql.ORDER_LINES_ENRICHED_SQL, False),
-    (retail.fct_orders, retail_sql.FCT_ORDERS_SQL, False),
-    (retail.customer_rollup, retail_sql.CUSTOMER_ROLLUP_SQL, False),
-    (retail.product_rollup, retail_sql.PRODUCT_ROLLUP_SQL, False),
-    (retail.daily_revenue_mart, retail_sql.DAILY_REVENUE_MART_SQL, False),
-    (retail.customer_lifetime_value, retail_sql.CUSTOMER_LIFETIME_VALUE_SQL, False),
-    (retail.revenue_trend, retail_sql.REVENUE_TREND_SQL, tuple(range(5))),
-    (retail.highest_value_customers, retail_sql.HIGHEST_VALUE_CUSTOMERS_SQL, tuple(range(6))),
-    (retail.product_performance, retail_sql.PRODUCT_PERFORMANCE_SQL, tuple(range(4))),
-    (retail.best_revenue_day, retail_sql.BEST_REVENUE_DAY_SQL, (0,)),
-    (retail.best_customer, retail_sql.BEST_CUSTOMER_SQL, tuple(range(7))),
-    (retail.value_band_summary, retail_sql.VALUE_BAND_SUMMARY_SQL, False),
-    (retail.segment_country_revenue, retail_sql.SEGMENT_COUNTRY_REVENUE_SQL, False),
-    (retail_checks.negative_revenue_orders, retail_sql.NEGATIVE_REVENUE_ORDERS_SQL, False),
-    (retail_checks.revenue_reconciliation, retail_sql.REVENUE_RECONCILIATION_SQL, False),
-    (retail_checks.retail_not_null_violations, retail_sql.RETAIL_NOT_NULL_VIOLATIONS_SQL, False),
-    (retail_checks.retail_unique_violations, retail_sql.RETAIL_UNIQUE_VIOLATIONS_SQL, False),
-    (retail_checks.retail_accepted_value_violations, retail_sql.RETAIL_ACCEPTED_VALUE_VIOLATIONS_SQL, False),
-    (retail_checks.retail_relationship_violations, retail_sql.RETAIL_RELATIONSHIP_VIOLATIONS_SQL, False),
-    (retail_checks.retail_quality_suite, retail_sql.RETAIL_QUALITY_SUITE_SQL, False),
-]
-
-
-@pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, medium_dir, matches_sql, query, sql, ordered):
-    matches_sql(query(spark, medium_dir), medium_dir, sql, ordered)
-
-
-@pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, matches_sql, query, sql, ordered):
-    matches_sql(query(spark, odd_dir), odd_dir, sql, ordered)
-
-
-@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
-def test_quantiles_fall_within_one_percent_of_rank(spark, request, which):
-    import math
-
-    from support import duckdb_rows
-
-    source_dir = request.getfixturevalue(which)
-    values = sorted(v for (v,) in duckdb_rows(source_dir, retail_sql.FCT_ORDERS_SQL.replace(
-        "SELECT * FROM fct_orders", "SELECT order_revenue FROM fct_orders WHERE order_revenue IS NOT NULL")))
-    n = len(values)
-    got = {r["q"]: r["order_revenue"] for r in retail.order_revenue_quantiles_approx(spark, source_dir).collect()}
+from quarry.plans import retail, retail_checks
+
+CENT = Decimal("0.01")
+EARLY = dt.date.min
+
+
+def total(values):
+    values = [v for v in values if v is not None]
+    return sum(values) if values else None
+
+
+def rounded(value):
+    return value.quantize(CENT, ROUND_HALF_UP)
+
+
+class Shop:
+    """What the models should hold, one order line at a time."""
+
+    def __init__(self, folder):
+        customers, products, orders = (pq.read_table(os.path.join(folder, f"shop_{t}.parquet")).to_pylist() for t in ("customers", "products", "orders"))
+        self.customers = [r for r in customers if r["customer_id"] is not None]
+        self.products = [r | {"unit_price": None if r["unit_price"] is None else rounded(Decimal(r["unit_price"]))} for r in products if r["product_id"] is not None]
+        self.raw_orders = len(orders)
+        self.orders = [r for r in orders if r["order_id"] is not None]
+        buyers, goods = defaultdict(list), defaultdict(list)
+        for r in self.customers:
+            buyers[r["customer_id"]].append(r)
+        for r in self.products:
+            goods[r["product_id"]].append(r)
+        self.lines = []
+        for o in self.orders:
+            date = o["order_date"] and dt.date(*map(int, o["order_date"].split("-")))
+            for c in buyers.get(o["customer_id"], []):
+                for p in goods.get(o["product_id"], []):
+                    known = o["quantity"] is not None and p["unit_price"] is not None
+                    revenue = o["quantity"] * p["unit_price"] - (o["unit_discount"] or 0) if known else None
+                    self.lines.append({**c, **p, **o, "order_date": date, "revenue": revenue})
+
+    def grouped(self, *keys):
+        groups = defaultdict(list)
+        for line in self.lines:
+            groups[tuple(line[k] for k in keys)].append(line)
+        return groups
+
+    def order_facts(self):
+        return [(*key, len(g), total(x["quantity"] for x in g), total(x["revenue"] for x in g)) for key, g in self.grouped("order_id", "customer_id", "order_date").items()]
+
+    def customer_facts(self):
+        """Id, name, segment, country, sign-up, first and last order, orders, revenue, repeats."""
+        groups, found = self.grouped("customer_id"), []
+        fields = ("customer_id", "customer_name", "segment", "country", "signup_date")
+        for key, copies in Counter(tuple(c[f] for f in fields) for c in self.customers).items():
+            own = groups.get(key[:1], [])
+            # A line is joined once with each record of its customer, and each record is joined with all of these.
+            dates, n = [x["order_date"] for x in own if x["order_date"]], len({x["order_id"] for x in own})
+            found.append((*key, min(dates, default=None), max(dates, default=None), n, (total(x["revenue"] for x in own) or Decimal(0)) * copies, int(n > 1)))
+        return found
+
+    def product_facts(self):
+        groups, found = self.grouped("product_id"), []
+        for key, copies in Counter(tuple(p[f] for f in ("product_id", "product_name", "category", "unit_price")) for p in self.products).items():
+            own = groups.get(key[:1], [])
+            found.append((*key, (total(x["quantity"] for x in own) or 0) * copies, (total(x["revenue"] for x in own) or Decimal(0)) * copies))
+        return found
+
+    def days(self):
+        groups = defaultdict(list)
+        for fact in self.order_facts():
+            groups[fact[2]].append(fact)
+        found = []
+        for day, g in groups.items():
+            revenue, known = total(f[5] for f in g), sum(f[5] is not None for f in g)
+            found.append((day, len({f[0] for f in g}), total(f[4] for f in g), revenue, rounded(revenue / known) if known else None))
+        return found
+
+    def values(self):
+        found = []
+        for c in self.customer_facts():
+            band = "high_value" if c[8] >= 600 else "mid_value" if c[8] >= 300 else "low_value"
+            found.append((*c[:3], c[7], c[8], rounded(c[8] / c[7]) if c[7] else Decimal(0), band))
+        return found
+
+
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
+def shop(request):
+    folder = request.getfixturevalue(request.param)
+    return folder, Shop(folder)
+
+
+def same(frame, expected):
+    assert Counter(tuple(r) for r in frame.collect()) == Counter(map(tuple, expected))
+
+
+def test_models(spark, shop):
+    folder, own = shop
+    assert retail.stg_customers(spark, folder).count() == len(own.customers)
+    same(retail.stg_products(spark, folder), [tuple(p[f] for f in ("product_id", "product_name", "category", "unit_price")) for p in own.products])
+    same(retail.stg_orders(spark, folder).select("order_id", "quantity", "unit_discount"), [(o["order_id"], o["quantity"], o["unit_discount"] or Decimal(0)) for o in own.orders])
+    same(retail.order_lines_enriched(spark, folder).select("order_id", "country", "unit_price", "gross_revenue"), [(x["order_id"], x["country"], x["unit_price"], x["revenue"]) for x in own.lines])
+    same(retail.fct_orders(spark, folder), own.order_facts())
+    same(retail.customer_rollup(spark, folder), own.customer_facts())
+    same(retail.product_rollup(spark, folder), own.product_facts())
+    same(retail.daily_revenue_mart(spark, folder), own.days())
+    same(retail.customer_lifetime_value(spark, folder), own.values())
+
+
+def test_reports(spark, shop):
+    folder, own = shop
+    days, values, products = own.days(), own.values(), own.product_facts()
+    assert [r[0] for r in retail.revenue_trend(spark, folder).collect()] == sorted((d[0] for d in days), key=lambda d: (d is None, d or EARLY))
+    assert [r["lifetime_revenue"] for r in retail.highest_value_customers(spark, folder).collect()] == sorted((v[4] for v in values), reverse=True)
+    assert [r["product_revenue"] for r in retail.product_performance(spark, folder).collect()] == sorted((p[5] for p in products), reverse=True)
+    assert retail.best_revenue_day(spark, folder).first()["revenue"] == max(d[3] for d in days if d[3] is not None)
+    assert retail.best_customer(spark, folder).first()["lifetime_revenue"] == max(v[4] for v in values)
+    bands = Counter(v[6] for v in values)
+    same(retail.value_band_summary(spark, folder), [(b, n, sum(v[4] for v in values if v[6] == b)) for b, n in bands.items()])
+    same(retail.segment_country_revenue(spark, folder), [(*k, len({x["order_id"] for x in g}), total(x["quantity"] for x in g), total(x["revenue"] for x in g)) for k, g in own.grouped("segment", "country").items()])
+
+
+def test_checks(spark, shop):
+    folder, own = shop
+    facts, customers, products = own.order_facts(), own.customer_facts(), own.product_facts()
+    same(retail_checks.negative_revenue_orders(spark, folder), [f for f in facts if f[5] is not None and f[5] < 0])
+    assert retail_checks.revenue_reconciliation(spark, folder).collect() == []
+    missing = {(r[0], r[1]): r[2] for r in retail_checks.retail_not_null_violations(spark, folder).collect()}
+    assert missing["stg_orders", "customer_id"] == sum(o["customer_id"] is None for o in own.orders)
+    assert missing["fct_orders", "order_revenue"] == sum(f[5] is None for f in facts)
+    repeated = {(r[0], r[1]): tuple(r)[2:] for r in retail_checks.retail_unique_violations(spark, folder).collect()}
+    for model, column, ids in (("stg_orders", "order_id", [o["order_id"] for o in own.orders]), ("dim_customers", "customer_id", [c[0] for c in customers]), ("fct_orders", "order_id", [f[0] for f in facts])):
+        counts = Counter(ids)
+        assert repeated[model, column] == (sum(n > 1 for n in counts.values()), len(ids) - len(counts))
+    odd = {(r[0], r[2]): r[3] for r in retail_checks.retail_accepted_value_violations(spark, folder).collect()}
+    assert odd == {("stg_customers", s): n for s, n in Counter(c["segment"] for c in own.customers).items() if s not in (None, "Consumer", "SMB", "Enterprise")}
+    known = {c["customer_id"] for c in own.customers}
+    lost = {r[2]: r[3] for r in retail_checks.retail_relationship_violations(spark, folder).collect() if tuple(r)[:2] == ("stg_orders", "customer_id")}
+    assert {int(k): n for k, n in lost.items()} == Counter(o["customer_id"] for o in own.orders if o["customer_id"] is not None and o["customer_id"] not in known)
+    suite = {r["check_name"]: (r["actual"], r["passed"]) for r in retail_checks.retail_quality_suite(spark, folder).collect()}
+    assert suite["revenue_reconciles"] == ("0.00", True) and suite["raw_orders_loaded"] == (str(own.raw_orders), True)
+    assert suite["order_revenue_not_negative"][0] == str(sum(f[5] is not None and f[5] < 0 for f in facts))
+    assert suite["dim_products_grain_unique"][0] == str(len(products) - len({p[0] for p in products}))
+
+
+def test_quantiles_fall_within_one_percent_of_rank(spark, shop):
+    folder, own = shop
+    values = sorted(f[5] for f in own.order_facts() if f[5] is not None)
+    got = {r["q"]: r["order_revenue"] for r in retail.order_revenue_quantiles_approx(spark, folder).collect()}
     assert sorted(got) == [0.5, 0.9, 0.99]
     for q, value in got.items():
         ranks = [i + 1 for i, v in enumerate(values) if v == value]
-        target = math.ceil(q * n)
-        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (q, value)
+        assert ranks and min(abs(r - math.ceil(q * len(values))) for r in ranks) <= 0.01 * len(values), (q, value)
+
+
+def test_malformed_order_date_fails_every_model(spark):
+    orders = spark.createDataFrame([(1, 1, 1, "not a date", 1, None)], "order_id long, customer_id long, product_id long, order_date string, quantity long, unit_discount decimal(12,2)")
+    with pytest.raises(Exception, match="malformed order_date"):
+        retail.stage_orders(orders).select("order_id").collect()
