@@ -161,6 +161,27 @@ def check_inputs(orders: DataFrame, customers: DataFrame, products: DataFrame, s
         raise DataQualityError(f"Value guards failed (quantity <= 0 or price < 0): {counts}")
 
 
+def tag_refusals(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with ``refusal_reason``, the first check that they fail, or null.
+
+    The ids of both tables are made distinct before the joins, so no order line is repeated.
+    """
+    price = F.col("unit_price").cast("string")
+    buyers = customers.where("customer_id is not null").select("customer_id").distinct().withColumn("_buyer", F.lit(True))
+    goods = products.where("product_id is not null").groupBy("product_id").agg(
+        F.max(is_malformed_decimal(price) | is_negative(price)).alias("_bad_price"))
+    date = F.col("order_date").cast("string")
+    reason = (
+        F.when(F.col("_buyer").isNull(), "unknown_customer")
+        .when(F.col("_bad_price").isNull(), "unknown_product")
+        .when(date.isNotNull() & date_or_null(date).isNull(), "bad_order_date")
+        .when(F.col("quantity") <= 0, "bad_quantity")
+        .when(F.col("_bad_price"), "bad_price")
+    )
+    return (orders.join(buyers, "customer_id", "left").join(goods, "product_id", "left")
+            .select(*orders.columns, reason.alias("refusal_reason")))
+
+
 def load_marts(
     spark: SparkSession,
     orders: DataFrame,
@@ -168,18 +189,32 @@ def load_marts(
     products: DataFrame,
     output_root: str | None = None,
     dry_run: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Check inputs, enrich, and replace the orders, daily revenue, top products and customer metrics tables.
 
+    Order lines that fail a check are stored as ``refused_orders`` with the reason, and the others are loaded; with
+    ``strict`` the first failing check stops the job instead.
+
     The enriched orders are written first and the three marts are computed from that table, so the joins run
-    once. Returns the enriched orders in order-id order. Nothing is written when a check fails or on a dry run.
+    once. Returns the enriched orders in order-id order. Nothing is written when a strict check fails or on a dry run.
     """
-    check_inputs(orders, customers, products)
+    root = f"{(output_root or default_output_root(spark)).rstrip('/')}/ecommerce"
+    if strict:
+        check_inputs(orders, customers, products)
+    else:
+        require_columns(orders, ORDER_COLUMNS, "orders")
+        require_columns(customers, CUSTOMER_COLUMNS, "customers")
+        require_columns(products, PRODUCT_COLUMNS, "products")
+        tagged = tag_refusals(orders, customers, products)
+        if not dry_run:
+            replace_table(tagged.where("refusal_reason is not null"), f"{root}/refused_orders")
+        orders = tagged.where("refusal_reason is null").drop("refusal_reason")
+        products = products.where(~is_malformed_decimal(F.col("unit_price").cast("string")))
     enriched = enrich_orders(orders, customers, products)
     if dry_run:
         return sort_orders(enriched)
-    root = f"{(output_root or default_output_root(spark)).rstrip('/')}/ecommerce"
-    replace_table(sort_orders(enriched), f"{root}/orders")
+    replace_table(enriched, f"{root}/orders")
     stored = read_back(spark, f"{root}/orders")
     replace_tables(
         {

@@ -78,6 +78,22 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def malformed_dates(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows whose order date is neither null nor valid."""
+    return dedup_rows(raw.select(*RAW_COLUMNS)).where(is_malformed_timestamp("order_date"))
+
+
+def clean_sound_sales(spark: SparkSession, raw: DataFrame, output_root: str | None = None, dry_run: bool = False,
+                      strict: bool = False) -> DataFrame:
+    """Cleaned rows; those with a malformed date are stored as ``sales/refused_rows`` instead, or fail a strict run."""
+    raw = raw.select(*RAW_COLUMNS)
+    if strict:
+        return clean_sales(raw)
+    if not dry_run:
+        replace_table(malformed_dates(raw), f"{(output_root or default_output_root(spark)).rstrip('/')}/sales/refused_rows")
+    return clean_sales(raw.where(~is_malformed_timestamp("order_date")))
+
+
 def load_ready_sales(raw: DataFrame) -> DataFrame:
     """The sales table of a strict load: rows of files without malformed dates, cleaned as in :func:`clean_sales`."""
     return clean_sales(rows_of_sound_files(raw.select(*RAW_COLUMNS), check_amounts=False))
@@ -228,7 +244,7 @@ def sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated sales with defaulted amounts and typed dates; a malformed date fails the query."""
-    return clean_sales(_raw(spark, source_dir).select(*RAW_COLUMNS))
+    return clean_sound_sales(spark, _raw(spark, source_dir))
 
 
 def sales_file_failures(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -152,16 +152,32 @@ def build_star(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def tag_broken_rules(fact: DataFrame) -> DataFrame:
+    """Fact rows with ``broken_rules``, the rules of ``fact_sales`` that each breaks. All rows of a repeated order id do."""
+    repeated = fact.groupBy("order_id").agg(F.count("*").alias("_copies")).where("_copies > 1 and order_id is not null")
+    rules = [(f"{c}_not_null", F.col(c).isNull()) for c in fact.columns]
+    rules += [("amount_fits_12_2", F.abs("amount") >= F.lit(AMOUNT_LIMIT)), ("order_id_unique", F.col("_copies").isNotNull())]
+    broken = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in rules]))
+    return fact.join(repeated, "order_id", "left").select(*fact.columns, broken.alias("broken_rules"))
+
+
 def reload_warehouse(
-    spark: SparkSession, raw: DataFrame, output_root: str | None = None, dry_run: bool = False
+    spark: SparkSession, raw: DataFrame, output_root: str | None = None, dry_run: bool = False, strict: bool = False
 ) -> DataFrame:
     """Build the star schema, check every constraint, then replace the dimensions and the fact, in that order.
 
-    Files with a malformed amount or date are left out and written to ``refused_files``. When any rule is broken
-    the job raises and writes nothing. Returns the fact rows.
+    Files with a malformed amount or date are left out and written to ``refused_files``. Fact rows that break a rule are
+    stored as ``refused_sales`` with all rules they break. When a rule is broken by what remains, or with ``strict`` by
+    any row, the job raises and writes nothing. Returns the fact rows.
     """
     require_columns(raw, REQUIRED_COLUMNS)
     star = build_star(raw)
+    if not strict:
+        tagged = tag_broken_rules(star["fact_sales"]).checkpoint(eager=True)
+        star["fact_sales"] = tagged.where(F.size("broken_rules") == 0).drop("broken_rules")
+        # A null name or product only ever belongs to refused sales.
+        star["dim_customer"] = star["dim_customer"].where("customer_name is not null")
+        star["dim_product"] = star["dim_product"].where("product is not null and category is not null")
     violations = constraint_violations(star["dim_customer"], star["dim_product"], star["dim_date"],
                                        star["fact_sales"])
     broken = [r for r in violations.collect() if r["violating_rows"] > 0]
@@ -172,6 +188,8 @@ def reload_warehouse(
         return star["fact_sales"]
     root = f"{(output_root or default_output_root(spark)).rstrip('/')}/warehouse"
     replace_table(file_failures(raw), f"{root}/refused_files")
+    if not strict:
+        replace_table(tagged.where(F.size("broken_rules") > 0), f"{root}/refused_sales")
     for name in ("dim_customer", "dim_product", "dim_date", "fact_sales"):
         replace_table(star[name], f"{root}/{name}")
     return read_back(spark, f"{root}/fact_sales")

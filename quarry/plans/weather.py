@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import timestamp_or_null
-from quarry.operators.quality import raise_if_rows
+from quarry.operators.quality import DataQualityError, raise_if_rows
 from quarry.session import default_output_root, ensure_checkpoint_dir
 from quarry.sinks.tables import append_table, read_back, table_exists
-from quarry.sources.http import DEFAULT_TIMEOUT_SECONDS, Transport, failed_responses, fetch
+from quarry.sources.http import DEFAULT_TIMEOUT_SECONDS, Transport, failed_responses, fetch, urllib_transport
 from quarry.sources.tables import read_table
 
 # Fields required inside current_weather, in sorted order.
@@ -161,6 +161,32 @@ def fetch_current_weather(requests: DataFrame, transport: Transport | None = Non
     return responses
 
 
+def fetch_weather_requests(requests: DataFrame, transport: Transport | None = None,
+                           timeout: float = DEFAULT_TIMEOUT_SECONDS, strict: bool = False) -> DataFrame:
+    """One row per distinct ``request_id``: the status, the body as ``payload``, and an ``error`` if there is one.
+
+    ``error``: ``no_answer`` for a request that got no status, ``http_error`` from status 400, ``invalid_json`` for a body
+    that isn't JSON. A failed request doesn't stop the others; with ``strict`` the job fails after all of them.
+    """
+    send = transport or urllib_transport
+
+    def run(batches):
+        for batch in batches:
+            answers = send(batch, timeout).reset_index(drop=True)
+            yield answers[["url", "status", "body"]].astype({"status": "Int32"}).assign(request_id=batch["request_id"].to_numpy())
+
+    ensure_checkpoint_dir(requests.sparkSession)
+    answers = (requests.dropDuplicates(["request_id"]).mapInPandas(run, "url string, status int, body string, request_id long")
+               .checkpoint(eager=False))  # so that no later step fetches again
+    error = (F.when(F.col("status").isNull(), "no_answer").when(F.col("status") >= 400, "http_error")
+             .when(F.try_parse_json("body").isNull(), "invalid_json"))
+    rows = answers.select("request_id", "url", F.col("status").alias("http_status"), error.alias("error"), F.when(error.isNull(), F.col("body")).alias("payload"))
+    failed = rows.where("error is not null").count() if strict else 0
+    if failed:
+        raise DataQualityError(f"{failed} weather requests failed")
+    return rows
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Queries over the stored weather_calls table
 

@@ -104,7 +104,7 @@ def test_warehouse_reload_writes_four_tables_with_keys(spark, scratch_dir):
 
 def test_warehouse_reload_refuses_to_write_on_violations(spark, raw_sales, scratch_dir):
     with pytest.raises(DataQualityError, match="customer_key_not_null"):
-        warehouse.reload_warehouse(spark, raw_sales, output_root=scratch_dir)
+        warehouse.reload_warehouse(spark, raw_sales, output_root=scratch_dir, strict=True)
     assert not os.path.exists(f"{scratch_dir}/warehouse")
 
 
@@ -123,13 +123,13 @@ def test_marts_load_gates_in_order(spark, scratch_dir):
     unknown_both = [(1, 999, 5555, "2025-01-10", 1)]
     o, c, p = _shop(spark, unknown_both, customers, products)
     with pytest.raises(DataQualityError, match="Unknown customer ids: 999"):
-        commerce.load_marts(spark, o, c, p, output_root=scratch_dir)
+        commerce.load_marts(spark, o, c, p, output_root=scratch_dir, strict=True)
     o, c, p = _shop(spark, [(1, 101, 5555, "2025-01-10", 1)], customers, products)
     with pytest.raises(DataQualityError, match="Unknown product ids: 5555"):
-        commerce.load_marts(spark, o, c, p, output_root=scratch_dir)
+        commerce.load_marts(spark, o, c, p, output_root=scratch_dir, strict=True)
     o, c, p = _shop(spark, [(1, 101, 1001, "2025-01-10", 0)], customers, products)
     with pytest.raises(DataQualityError, match="quantity: 1"):
-        commerce.load_marts(spark, o, c, p, output_root=scratch_dir)
+        commerce.load_marts(spark, o, c, p, output_root=scratch_dir, strict=True)
     with pytest.raises(DataQualityError, match="orders is missing required columns: quantity"):
         commerce.load_marts(spark, o.drop("quantity"), c, p, output_root=scratch_dir)
     assert os.listdir(scratch_dir) == []
@@ -194,7 +194,7 @@ def test_retail_build_fails_once_listing_every_failed_check(spark, scratch_dir):
     changed = customers.where(F.col("customer_id") == 3).withColumn("customer_name", F.lit("Cy Ltd"))
     customers = customers.unionByName(changed)
     with pytest.raises(DataQualityError) as failure:
-        retail_checks.build_and_publish(spark, customers, products, orders, output_root=scratch_dir)
+        retail_checks.build_and_publish(spark, customers, products, orders, output_root=scratch_dir, strict=True)
     message = str(failure.value)
     assert "2 data check(s) failed" in message
     assert "dim_customers_grain_unique" in message and "order_revenue_not_negative" in message
@@ -283,3 +283,21 @@ def test_loads_give_the_same_tables_when_rerun(spark, raw_sales, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/sales/sales").count() == 4
     assert read_csv(spark, f"{scratch_dir}/clean").count() == 2
     assert read_csv(spark, f"{scratch_dir}/rejected").count() == 4
+
+
+def test_refused_order_lines_and_sales_are_stored_with_their_reason(spark, medium_dir, scratch_dir):
+    orders, customers, products = (spark.read.parquet(f"{medium_dir}/shop_{t}.parquet") for t in ("orders", "customers", "products"))
+    commerce.load_marts(spark, orders, customers, products, output_root=scratch_dir)
+    tagged = commerce.tag_refusals(orders, customers, products)
+    refused = spark.read.parquet(f"{scratch_dir}/ecommerce/refused_orders")
+    assert tagged.count() == orders.count() and refused.count() == tagged.where("refusal_reason is not null").count() > 0
+    known = {r[0] for r in customers.select("customer_id").collect()} - {None}
+    lost = [r for r in refused.collect() if r["refusal_reason"] == "unknown_customer"]
+    assert lost and all(r["customer_id"] not in known for r in lost)
+
+    raw = spark.read.parquet(f"{medium_dir}/sales_extract.parquet")
+    kept = warehouse.reload_warehouse(spark, raw, output_root=scratch_dir)
+    broken = spark.read.parquet(f"{scratch_dir}/warehouse/refused_sales")
+    assert kept.count() + broken.count() == warehouse.build_star(raw)["fact_sales"].count()
+    assert kept.count() == kept.select("order_id").distinct().count() > 0
+    assert broken.where("size(broken_rules) = 0").count() == 0
