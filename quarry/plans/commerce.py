@@ -98,10 +98,9 @@ def daily_order_revenue(enriched: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(enriched: DataFrame) -> DataFrame:
-    """Units and revenue per known product, highest revenue first, then units, then id; no limit."""
+def _by_product(priced: DataFrame) -> DataFrame:
     return (
-        enriched.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
+        priced.where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
         .groupBy("product_id", "product_name")
         .agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units_sold"),
@@ -112,6 +111,26 @@ def product_sales(enriched: DataFrame) -> DataFrame:
     )
 
 
+def product_sales(enriched: DataFrame) -> DataFrame:
+    """Units and revenue per known product, highest revenue first, then units, then id; no limit."""
+    return _by_product(enriched)
+
+
+def product_sales_of_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`product_sales` straight from the source tables.
+
+    Quantities are summed per product before prices are joined, so the lines of a much-sold product never meet in one
+    task. A line counts once for each row of its customer's id, as in the enriched orders.
+    """
+    buyers = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("buyer_rows"))
+    lines = orders.select("customer_id", "product_id", F.col("quantity").cast("bigint").alias("quantity"))
+    sold = lines.join(buyers, "customer_id", "left").groupBy("product_id").agg(
+        F.sum(F.col("quantity") * F.coalesce("buyer_rows", F.lit(1))).alias("quantity"))
+    priced = products.select("product_id", "product_name",
+                             strict_decimal(F.col("unit_price").cast("string"), "unit_price").alias("price"))
+    return _by_product(sold.join(priced, "product_id").withColumn("revenue", F.col("quantity") * F.col("price")))
+
+
 def buyer_metrics(enriched: DataFrame) -> DataFrame:
     """Per known, named buyer: distinct orders, total revenue and whether they ordered more than once."""
     return (
@@ -267,7 +286,7 @@ def ecommerce_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ecommerce_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and revenue per product, highest revenue first, no limit."""
-    return product_sales(enrich_orders(*_tables(spark, source_dir)))
+    return product_sales_of_orders(*_tables(spark, source_dir))
 
 
 def ecommerce_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

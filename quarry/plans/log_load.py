@@ -1,10 +1,13 @@
 """The incremental log load as a job: one run per arrival (or per stream micro-batch).
 
 A run parses its lines, appends the events that are newer than their host's saved mark, stores its rejected lines,
-replaces the level, user and product marts with aggregates of its own new rows, and only then saves each host's
-new mark. Every table is partitioned by run id and written with dynamic partition overwrite, and the marks a run
-starts from are read from runs before it, so repeating a run that failed between its append and its mark write
-gives the same tables as running it once.
+replaces the level, user and product marts with aggregates of its own new rows, and only then saves the marks.
+Events and rejects have one partition per run, and the marks a run starts from are those of the run before it, so
+repeating a run that failed between its append and its mark write gives the same tables as running it once.
+
+A host's mark also tells when its latest lines arrived and what its mark was before them. Lines of one arrival are not
+compared with each other, so the rest of an arrival may come with a later run. The marks are kept in two folders that
+runs replace in turn: a run reads one row per host, however many runs came before.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_host
 from quarry.plans.logs import PARSED_COLUMNS, activity_by, incremental_appends, level_counts, parse_lines, reject_lines
-from quarry.sinks.runs import read_run, read_runs, write_run
-from quarry.sinks.tables import replace_table
+from quarry.session import default_output_root, fresh_location
+from quarry.sinks.runs import RUN_COLUMN, read_run, write_run
+from quarry.sinks.tables import read_back, replace_table, table_exists
+from quarry.sources.tables import read_table
 
 EVENTS = "events"
 REJECTED = "rejected_lines"
@@ -25,12 +30,38 @@ MARKS = "marks"
 MARTS = ("level_counts", "user_activity", "product_events")
 
 
+def _latest_marks(spark: SparkSession, root: str, before_run: int) -> tuple[DataFrame | None, str]:
+    """The marks saved by the last run before ``before_run``, and the folder that the next marks go to."""
+    places = [f"{root}/{MARKS}/{side}" for side in ("a", "b")]
+    saved = {}
+    for place in places:
+        if table_exists(spark, place):
+            run = read_back(spark, place).agg(F.max(RUN_COLUMN)).first()[0]
+            if run is not None and run < before_run:
+                saved[run] = place
+    if not saved:
+        return None, places[0]
+    latest = saved[max(saved)]
+    return read_back(spark, latest).drop(RUN_COLUMN), places[1 - places.index(latest)]
+
+
 def saved_marks(spark: SparkSession, root: str, before_run: int) -> DataFrame | None:
-    """``(host, last_log_time)`` as saved by the runs before ``before_run``; None before the first run."""
-    marks = read_runs(spark, f"{root}/{MARKS}", before=before_run)
-    if marks is None:
-        return None
-    return marks.groupBy("host").agg(F.max("last_log_time").alias("last_log_time"))
+    """``(host, last_log_time, last_arrival, mark_before)`` after the last run before ``before_run``; None before the
+    first run. ``mark_before`` is the host's mark without the lines that arrived at ``last_arrival``."""
+    return _latest_marks(spark, root, before_run)[0]
+
+
+def next_marks(events: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """The marks after ``events``, in the columns of :func:`saved_marks`."""
+    arrivals = events.groupBy(split_host("log_file").alias("host"), "arrived_at").agg(F.max("log_time").alias("newest"))
+    if marks is not None:
+        arrivals = arrivals.union(marks.select("host", "last_arrival", "last_log_time")).union(
+            marks.where("mark_before is not null").select("host", F.lit(None).cast("timestamp_ntz"), "mark_before"))
+    last = arrivals.groupBy("host").agg(F.max("arrived_at").alias("last_arrival"))
+    earlier = F.col("arrived_at").isNull() | (F.col("arrived_at") < F.col("last_arrival"))
+    return arrivals.join(last, "host").groupBy("host").agg(
+        F.max("newest").alias("last_log_time"), F.max("last_arrival").alias("last_arrival"),
+        F.max(F.when(earlier, F.col("newest"))).alias("mark_before"))
 
 
 def load_increment(
@@ -44,12 +75,12 @@ def load_increment(
 ) -> DataFrame:
     """Run the load for ``lines`` (columns ``log_file, line_number, value, arrived_at``) as run ``run_id``.
 
-    Runs must be numbered in arrival order. With ``use_state=False`` the saved marks are ignored (every new row is
-    appended, still ordered by arrival within the run). ``after_append`` is called between the append and the mark
-    write. Returns the rows this run appended.
+    Runs must be numbered in arrival order; one arrival may be cut over several runs. With ``use_state=False`` the saved
+    marks are neither read nor changed (every new row is appended, still ordered by arrival within the run).
+    ``after_append`` is called between the append and the mark write. Returns the rows this run appended.
     """
     events = parse_lines(lines, keep=("arrived_at",))
-    marks = saved_marks(spark, root, run_id) if use_state else None
+    marks, next_place = _latest_marks(spark, root, run_id) if use_state else (None, None)
     appended = incremental_appends(events, marks)
     if dry_run:
         return appended
@@ -61,15 +92,19 @@ def load_increment(
     replace_table(activity_by(new_rows, "product_id"), f"{root}/product_events")
     if after_append is not None:
         after_append(run_id)
-    newest = events.groupBy(split_host("log_file").alias("host")).agg(F.max("log_time").alias("newest"))
-    if marks is not None:
-        newest = newest.join(marks, "host", "full").select(
-            "host", F.greatest("newest", "last_log_time").alias("newest")
-        )
-    write_run(newest.select("host", F.col("newest").alias("last_log_time")), f"{root}/{MARKS}", run_id)
+    if use_state:
+        replace_table(next_marks(events, marks).withColumn(RUN_COLUMN, F.lit(run_id).cast("bigint")), next_place)
     return new_rows
 
 
 def appended_events(spark: SparkSession, root: str) -> DataFrame:
     """Every row appended so far, across runs."""
     return spark.read.parquet(f"{root}/{EVENTS}").select(*PARSED_COLUMNS, "arrived_at")
+
+
+def log_incremental_load(spark: SparkSession, source_dir: str, root: str | None = None, run_id: int = 0,
+                         use_state: bool = True, dry_run: bool = False) -> DataFrame:
+    """Load the stored log lines as one run into the tables under ``root`` (a new folder by default) and return the
+    events that the run appends."""
+    root = root or fresh_location(default_output_root(spark), "log-load")
+    return load_increment(spark, read_table(spark, source_dir, "app_log_lines"), root, run_id, use_state, dry_run)

@@ -182,17 +182,18 @@ def incremental_appends(events: DataFrame, start_marks: DataFrame | None = None)
     """Rows each per-host incremental run appends, for every arrival at once.
 
     ``events`` are parsed rows carrying ``arrived_at``. ``start_marks`` optionally gives ``(host, last_log_time)``
-    saved by earlier runs. A row is kept when its time is after both the saved mark and every time of its host's
-    earlier arrivals; rows of one arrival are not compared with each other.
+    saved by earlier runs, and ``last_arrival`` and ``mark_before`` for lines of an arrival that an earlier run has
+    begun (see :mod:`quarry.plans.log_load`). A row is kept when its time is after both the saved mark and every time
+    of its host's earlier arrivals; rows of one arrival are not compared with each other.
     """
     with_host = events.withColumn("host", split_host("log_file"))
     marks = marks_before_each_arrival(with_host, F.col("host"))
     joined = with_host.join(marks, ["host", "arrived_at"], "left")
     mark = F.col("prior_mark")
     if start_marks is not None:
-        saved = start_marks.select("host", F.col("last_log_time").alias("saved_mark"))
-        joined = joined.join(saved, "host", "left")
-        mark = F.greatest(F.col("prior_mark"), F.col("saved_mark"))
+        joined = joined.join(start_marks, "host", "left")
+        begun = F.col("arrived_at") <= F.col("last_arrival")
+        mark = F.greatest(F.col("prior_mark"), F.when(begun, F.col("mark_before")).otherwise(F.col("last_log_time")))
     return joined.where(mark.isNull() | (F.col("log_time") > mark)).select(*PARSED_COLUMNS, "arrived_at")
 
 
@@ -254,11 +255,6 @@ def log_watermark_advance(spark: SparkSession, source_dir: str, mark: dt.datetim
     return next_mark(parse_lines(_lines(spark, source_dir)), mark)
 
 
-def log_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows each per-host incremental run appends, over all arrivals at once."""
-    return incremental_appends(parse_lines(_lines(spark, source_dir), keep=("arrived_at",)))
-
-
 # ---------------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over app_log_lines
 

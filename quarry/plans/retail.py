@@ -144,12 +144,30 @@ def roll_up_customers(customers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_products(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every staged product with units sold and revenue rounded to cents; unsold products get zeros."""
-    per_id = lines.groupBy("product_id").agg(
+def product_totals(lines: DataFrame) -> DataFrame:
+    """Units and revenue per product id of stored enriched lines."""
+    return lines.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum("gross_revenue").alias("revenue"))
+
+
+def product_totals_of_orders(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """:func:`product_totals` straight from the staged tables.
+
+    Quantities and discounts are summed per product before the products are joined, so the lines of a much-sold product
+    never meet in one task. A discount counts only with a quantity, and a line once per row of its customer's id.
+    """
+    buyers = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("buyer_rows"))
+    sold = orders.where("quantity is not null").join(buyers, "customer_id").groupBy("product_id").agg(
+        F.sum(F.col("quantity") * F.col("buyer_rows")).alias("quantity"),
+        F.sum(F.col("unit_discount") * F.col("buyer_rows")).alias("discount"),
+    )
+    return sold.join(products, "product_id").groupBy("product_id").agg(
         F.sum("quantity").alias("units"),
-        F.sum("gross_revenue").alias("revenue"),
+        F.sum(F.col("quantity") * F.col("unit_price") - F.col("discount")).alias("revenue"),
     )
+
+
+def roll_up_products(products: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Every staged product with the units and revenue of its id, rounded to cents; unsold products get zeros."""
     members = products.groupBy("product_id", "product_name", "category", "unit_price").agg(
         F.count(F.lit(1)).alias("copies")
     )
@@ -246,7 +264,8 @@ def build_models(
         lines = lines.checkpoint(eager=True)
     fct = roll_up_orders(lines)
     dim_customers = roll_up_customers(customers, lines)
-    dim_products = roll_up_products(products, lines)
+    totals = product_totals(lines) if materialize_lines else product_totals_of_orders(customers, products, orders)
+    dim_products = roll_up_products(products, totals)
     return RetailModels(
         stg_customers=customers,
         stg_products=products,

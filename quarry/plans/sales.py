@@ -25,20 +25,18 @@ from quarry.functions.text import strip_outer
 from quarry.operators.quality import require_columns
 from quarry.session import default_output_root
 from quarry.sinks.delimited import write_csv
-from quarry.sinks.tables import replace_table
+from quarry.sinks.tables import read_back, replace_table
 from quarry.sources.tables import read_table
 
 REQUIRED_COLUMNS = ("order_id", "customer_name", "product", "amount", "order_date")
 RAW_COLUMNS = ("source_file", "order_id", "customer_name", "product", "category", "amount", "order_date")
 
-# Quality rules in reporting order.
-REJECTION_REASONS = (
-    "missing_order_id",
-    "missing_product",
-    "missing_or_invalid_amount",
-    "negative_amount",
-    "invalid_order_date",
-)
+
+def raw_rows(raw: DataFrame) -> DataFrame:
+    """The columns of a store export; one without ``category`` gets null there."""
+    if "category" not in raw.columns:
+        raw = raw.withColumn("category", F.lit(None).cast("string"))
+    return raw.select(*RAW_COLUMNS)
 
 
 def dedup_rows(raw: DataFrame) -> DataFrame:
@@ -80,13 +78,13 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
 def malformed_dates(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose order date is neither null nor valid."""
-    return dedup_rows(raw.select(*RAW_COLUMNS)).where(is_malformed_timestamp("order_date"))
+    return dedup_rows(raw_rows(raw)).where(is_malformed_timestamp("order_date"))
 
 
 def clean_sound_sales(spark: SparkSession, raw: DataFrame, output_root: str | None = None, dry_run: bool = False,
                       strict: bool = False) -> DataFrame:
     """Cleaned rows; those with a malformed date are stored as ``sales/refused_rows`` instead, or fail a strict run."""
-    raw = raw.select(*RAW_COLUMNS)
+    raw = raw_rows(raw)
     if strict:
         return clean_sales(raw)
     if not dry_run:
@@ -96,12 +94,12 @@ def clean_sound_sales(spark: SparkSession, raw: DataFrame, output_root: str | No
 
 def load_ready_sales(raw: DataFrame) -> DataFrame:
     """The sales table of a strict load: rows of files without malformed dates, cleaned as in :func:`clean_sales`."""
-    return clean_sales(rows_of_sound_files(raw.select(*RAW_COLUMNS), check_amounts=False))
+    return clean_sales(rows_of_sound_files(raw_rows(raw), check_amounts=False))
 
 
 def standardize(raw: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
     """Deduplicate, name null customers ``Unknown``, strip text, and turn bad amounts and dates into null."""
-    rows = dedup_rows(raw.select(*RAW_COLUMNS))
+    rows = dedup_rows(raw_rows(raw))
     return rows.select(
         "source_file",
         "order_id",
@@ -167,7 +165,7 @@ def store_daily_totals(raw: DataFrame) -> DataFrame:
             "export_day": F.regexp_extract("source_file", EXPORT_DAY_PATTERN, 1).try_cast("date"),
         })
 
-    rows = raw.select(*RAW_COLUMNS)
+    rows = raw_rows(raw)
     loaded = keyed(load_ready_sales(rows)).select(
         "store", "export_day", F.lit(1).alias("loaded"), F.col("amount").alias("revenue"), F.lit(0).alias("refused")
     )
@@ -200,6 +198,7 @@ def load_sales_table(
         root = f"{(output_root or default_output_root(spark)).rstrip('/')}/sales"
         replace_table(file_failures(raw).where(F.col("bad_date_rows") > 0), f"{root}/refused_files")
         replace_table(loaded, f"{root}/sales")
+        return read_back(spark, f"{root}/sales")
     return loaded
 
 

@@ -1,7 +1,7 @@
 """Run-partitioned tables: each run (or stream micro-batch) owns one partition that a replay overwrites.
 
-Writing with dynamic partition overwrite makes an append idempotent: rerunning run ``r`` replaces partition
-``run_id=r`` instead of adding its rows a second time. Readers that need "everything before run ``r``" filter on
+Overwriting the run's own folder makes an append idempotent: rerunning run ``r`` replaces partition ``run_id=r``
+instead of adding its rows a second time, also when the rerun has no rows. Readers that need "everything before run ``r``" filter on
 the partition column, which prunes the other partitions at planning time.
 """
 
@@ -18,13 +18,7 @@ RUN_COLUMN = "run_id"
 
 def write_run(df: DataFrame, location: str, run_id: int) -> None:
     """Replace this run's partition of the table at ``location`` with ``df``."""
-    (
-        df.withColumn(RUN_COLUMN, F.lit(run_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN)
-        .parquet(location)
-    )
+    df.write.mode("overwrite").parquet(f"{location}/{RUN_COLUMN}={run_id}")
 
 
 def read_runs(spark: SparkSession, location: str, before: int | None = None) -> DataFrame | None:

@@ -31,7 +31,7 @@ def start_log_load(
     root: str,
     checkpoint: str,
     after_append: Callable[[int], None] | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the incremental log load as a stream over ``landing``; tables go under ``root``."""
@@ -63,7 +63,7 @@ def _start_changes(events: DataFrame, table: str, checkpoint: str, available_now
 
 
 def start_running_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running event counts per log level."""
     events = parse_lines(landing_stream(spark, landing, LOG_LINES_SCHEMA, max_files_per_trigger))
     counts = events.groupBy("log_level").agg(F.count(F.lit(1)).alias("event_count"))
@@ -71,7 +71,7 @@ def start_running_counts(spark: SparkSession, landing: str, table: str, checkpoi
 
 
 def start_running_activity(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running per-user event count and first and last times; a late row can still lower ``first_seen``."""
     events = parse_lines(landing_stream(spark, landing, LOG_LINES_SCHEMA, max_files_per_trigger))
     activity = (

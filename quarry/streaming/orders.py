@@ -18,7 +18,7 @@ from quarry.streaming.sources import ORDER_BATCHES_SCHEMA, landing_stream
 
 
 def start_order_batch_load(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                           max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Parse once and keep the result for the four writes of this micro-batch.
         parsed = validate_batches(batch).persist()

@@ -23,7 +23,7 @@ def _new_ids(spark: SparkSession, rows: DataFrame, table: str, batch_id: int) ->
 
 
 def start_weather_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch.persist()

@@ -55,6 +55,11 @@ def test_sales_load_checks_columns_and_dry_run_writes_nothing(spark, raw_sales,
     assert os.listdir(scratch_dir) == []
 
 
+def test_sales_export_without_category_loads(spark, raw_sales, scratch_dir):
+    loaded = sales.load_sales_table(spark, raw_sales.drop("category"), output_root=scratch_dir)
+    assert loaded.count() == 4 and loaded.where("category is not null").count() == 0
+
+
 def test_clean_sales_fails_on_any_malformed_date(spark, raw_sales):
     with pytest.raises(Exception, match="malformed order_date"):
         sales.clean_sales(raw_sales).collect()
@@ -238,6 +243,24 @@ def test_log_run_replay_is_idempotent_and_marks_advance(spark, scratch_dir):
     assert [(r["line_number"], r["raw_line"]) for r in rejected] == [(2, "garbage")]
     bypass = log_load.load_increment(spark, second, scratch_dir, 2, use_state=False, dry_run=True)
     assert bypass.count() == 3
+    log_load.load_increment(spark, second, scratch_dir, 2, use_state=False)
+    assert log_load.saved_marks(spark, scratch_dir, 3).collect() == marks
+
+
+def test_an_arrival_may_be_cut_over_several_log_runs(spark, scratch_dir):
+    at = dt.datetime
+    rows = [
+        ("a/1.log", 1, "2025-01-10 10:00:00 INFO one", at(2025, 1, 10, 11)),
+        ("a/2.log", 1, "2025-01-10 11:30:00 INFO two", at(2025, 1, 10, 12)),
+        ("a/2.log", 2, "2025-01-10 11:00:00 INFO rest of the arrival", at(2025, 1, 10, 12)),
+        ("a/2.log", 3, "2025-01-10 09:00:00 INFO late", at(2025, 1, 10, 12)),
+        ("a/3.log", 1, "2025-01-10 11:10:00 INFO late", at(2025, 1, 10, 13)),
+        ("a/3.log", 2, "2025-01-10 12:10:00 INFO three", at(2025, 1, 10, 13)),
+    ]
+    for run, part in enumerate((rows[:2], rows[2:3], rows[3:5], rows[5:])):
+        log_load.load_increment(spark, _log_lines(spark, part), scratch_dir, run)
+    events = sorted((r["log_file"], r["line_number"]) for r in log_load.appended_events(spark, scratch_dir).collect())
+    assert events == [("a/1.log", 1), ("a/2.log", 1), ("a/2.log", 2), ("a/3.log", 2)]
 
 
 def test_order_docs_load_writes_headers_items_and_rejects(spark, scratch_dir):

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from quarry.plans import logs
+from quarry.plans import log_load, logs
 
 CASES = [
     (logs.log_parse, logs.LOG_PARSE_SQL, False),
@@ -18,7 +18,7 @@ CASES = [
     (logs.log_daily_active_users_approx, logs.LOG_DAILY_ACTIVE_USERS_SQL, False),
     (logs.log_incremental_filter, logs.LOG_INCREMENTAL_FILTER_SQL, False),
     (logs.log_watermark_advance, logs.LOG_WATERMARK_ADVANCE_SQL, False),
-    (logs.log_incremental_load, logs.LOG_INCREMENTAL_LOAD_SQL, False),
+    (log_load.log_incremental_load, logs.LOG_INCREMENTAL_LOAD_SQL, False),
 ]
 
 

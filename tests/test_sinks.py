@@ -44,6 +44,8 @@ def test_run_partitions_are_replaced_not_duplicated(spark, scratch_dir):
     assert read_runs(spark, location, before=1).count() == 2
     assert read_run(spark, location, 1, rows.schema).count() == 2
     assert read_run(spark, location, 7, rows.schema).count() == 0
+    write_run(rows.limit(0), location, 1)
+    assert read_runs(spark, location).count() == 2
 
 
 def test_scale_settings_apply_and_restore(spark):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from quarry.plans import order_docs
-from quarry.sources.delimited import read_csv_text, read_seed
+from quarry.sources.delimited import read_csv_text, read_delimited, read_seed
 from quarry.sources.files import read_log_files, read_numbered_lines, read_order_batch_files
 
 
@@ -71,6 +71,22 @@ def test_header_csv_binds_by_name_and_nulls_tokens(spark, scratch_dir):
     assert rows["3"]["customer_name"] == "two\nlines" and rows["3"]["amount"] is None
 
 
+def test_files_with_other_column_orders_bind_by_name(spark, scratch_dir):
+    texts = ["order_id,product,category\n1,Desk,home\n", "product,order_id\nLamp,2\n", "product,order_id\n"]
+    for i, text in enumerate(texts):
+        with open(os.path.join(scratch_dir, f"{i}.csv"), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    found = read_csv_text(spark, scratch_dir).select("order_id", "product", "category").collect()
+    assert sorted(map(tuple, found)) == [("1", "Desk", "home"), ("2", "Lamp", None)]
+    declared = read_delimited(spark, scratch_dir, ["order_id", "product"])
+    assert sorted(map(tuple, declared.collect())) == [("1", "Desk"), ("2", "Lamp")]
+    assert declared.count() == 2
+    with pytest.raises(ValueError, match="category"):
+        read_delimited(spark, scratch_dir, ["category"])
+    with pytest.raises(Exception, match="header"):
+        read_delimited(spark, scratch_dir, ["order_id", "product", "category"], same_header=True).collect()
+
+
 def test_seed_without_rows_is_refused(spark, scratch_dir):
     path = os.path.join(scratch_dir, "raw_orders.csv")
     with open(path, "w", encoding="utf-8") as handle:
