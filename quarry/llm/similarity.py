@@ -30,6 +30,7 @@ from quarry.sources.tables import read_table
 
 WORDS = 5
 FRAGMENT_NGRAMS = 1 << 22  # n-grams in each fragment, on average
+COMMON_DOCUMENTS = 1000  # an n-gram in more documents than this, and in half a per cent of all, is not counted
 BLOCK_SETS = 1024
 BLOCK_BYTES = 32 << 20
 CELLS = 1 << 23  # of the table of sets and n-grams that is multiplied at once
@@ -125,7 +126,8 @@ def _once(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _cut(fragments: int, common: Broadcast):
     """Cut the sets of a slice of documents at the bounds of the fragments.
 
-    What very many documents hold needs no counting. Such n-grams are dealt by set, beyond the fragments.
+    What very many documents hold needs no counting. Such n-grams are dealt by set, beyond the fragments, and named by
+    their place in ``common``, which is the same for every set.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +141,10 @@ def _cut(fragments: int, common: Broadcast):
             ngrams, owner = sets.ngrams[once[owner]], owner[once[owner]]
             part = ((ngrams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
             if len(known):
-                often = known[np.minimum(np.searchsorted(known, ngrams), len(known) - 1)] == ngrams
+                place = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
+                often = known[place] == ngrams
                 part[often] = fragments + sets.ids[owner[often]] % fragments
+                ngrams[often] = place[often]
             yield _grouped(part, sets.ids[owner], sizes[owner], ngrams)
 
     return cut
@@ -156,7 +160,7 @@ def _count_documents(fragments: int):
         for group in runs(batches, "fragment"):
             fragment = group["fragment"][0].as_py()
             ids, n, owner = _once(group)
-            ngrams = _widen(fragment, group["ngrams"])[owner >= 0]
+            ngrams = _widen(min(fragment, fragments), group["ngrams"])[owner >= 0]
             owner = owner[owner >= 0]
             rank = np.full(len(ngrams), 255, np.uint8)
             if fragment < fragments:
@@ -246,7 +250,7 @@ def similar_sets(documents: DataFrame, described: DataFrame, threshold: int = 75
     size = described.agg(F.count("*").alias("rows"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("ngrams")).first()
     fragments = -(-size["ngrams"] // FRAGMENT_NGRAMS) or 1
     common = (described.where("frequent is not null").select(F.inline("frequent")).groupBy("ngram").agg(F.sum("n").alias("n"))
-              .where(F.col("n") > max(1000, size["rows"] // 200)).select("ngram").toArrow())
+              .where(F.col("n") > max(COMMON_DOCUMENTS, size["rows"] // 200)).select("ngram").toArrow())
     # Each n-gram here is in half a per cent of all documents, so there are at most 200 times as many as in a document.
     shared = documents.sparkSession.sparkContext.broadcast(np.sort(common["ngram"].to_numpy().view(np.uint64)))
     dealt = "fragment long, set_ids binary, n binary, held binary, ngrams binary"

@@ -58,5 +58,11 @@ def test_many_fragments_and_blocks(spark, monkeypatch):
     compare(spark, made_up_rows(2))
 
 
+def test_common_ngrams_link_sets_of_all_fragments(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "FRAGMENT_NGRAMS", 700)
+    monkeypatch.setattr(similarity, "COMMON_DOCUMENTS", 5)
+    compare(spark, made_up_rows(3))
+
+
 def test_empty_table(spark):
     assert similarity_groups(spark.createDataFrame([], SCHEMA)).collect() == []
