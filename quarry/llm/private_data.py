@@ -3,8 +3,10 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form. Hiding them isn't enough when
 other words of a document point to the same person, so the corpus tells how much a term reveals about a value: the
 pointwise mutual information of term and value, from how many documents hold either and both near each other, as a share
-of the value's own information. Both must be near each other in ``MIN_TEXTS`` distinct texts. A term that reveals ``GENERALISE_FROM`` of any value or more is to be replaced by
-a general one, and one that reveals ``REMOVE_FROM`` or more is to be removed, wherever it occurs.
+of the value's own information. This is estimated for every value, also one in a single text. A term that many other
+documents hold is near some value by chance, so as many texts as chance explains are taken off first. A term that reveals
+``GENERALISE_FROM`` of any value or more is to be replaced by a general one, and one that reveals ``REMOVE_FROM`` or more
+is to be removed, wherever it occurs.
 
 Null and empty texts hold nothing. Repeated rows get equal results. An empty table gives an empty
 result.
@@ -26,10 +28,9 @@ from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "generalise", "remove")
 NEAR_WORDS = 8  # a term this close to a value occurs with it
-MIN_TEXTS = 3  # distinct texts that hold both
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.9
-TERM_BUCKETS = 1 << 20
+TERM_BUCKETS = 1 << 26
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -79,8 +80,10 @@ def _term_hashes(texts: list[str]) -> np.ndarray:
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The values of each document, and which terms are near which value."""
+    """The values and the number of terms of each document, and which terms are near which value."""
     for batch in slices(batches):
+        data, offsets = text_buffers(batch.column("text"))
+        n_terms = np.diff(np.searchsorted(run_starts(_TERMS[data] != 0, offsets), offsets))
         spans, near, words = [], [], []
         for text in batch.column("text").to_pylist():
             found = find_values(text) if text else []
@@ -95,21 +98,27 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words += sorted(pairs)
         hashes = _term_hashes([w for _, w in words]).view(np.int64)
         pairs = pa.StructArray.from_arrays([pa.array([v for v, _ in words], pa.string()), pa.array(hashes)], names=["value", "term"])
-        yield record_batch(("doc_id", "doc_key", "found", "near"), (
-            batch.column("doc_id"), batch.column("doc_key"), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int64())]))),
+        yield record_batch(("doc_id", "doc_key", "n_terms", "found", "near"), (
+            batch.column("doc_id"), batch.column("doc_key"), n_terms, pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int64())]))),
             pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(near)]), pa.int32()), pairs)))
 
 
-def _revealed(both: Column, texts: int, with_value: Column, with_term: Column) -> Column:
-    """The share of a value's information that a term gives."""
-    return F.log2(both * texts / (with_value * with_term)) / F.greatest(F.log2(F.lit(texts) / with_value), F.lit(1e-9))
+def _revealed(documents: int, near_share: float) -> Column:
+    """The share of a value's information that a term gives, null if chance explains that they are near each other.
+
+    ``near_share``: of all terms, those near a value. So many of the other documents with the term have it near one by
+    chance; this number and its standard deviation are taken off the distinct texts that hold both.
+    """
+    chance = near_share * F.greatest(F.col("with_term") - F.col("both"), F.lit(0))
+    both = F.col("both") * (1 - (chance + F.sqrt(chance)) / F.col("texts"))
+    return F.log2(both * documents / (F.col("with_value") * F.col("with_term"))) / F.greatest(F.log2(F.lit(documents) / F.col("with_value")), F.lit(1e-9))
 
 
 def _bucket_set(terms: DataFrame) -> np.ndarray:
-    """Which of ``TERM_BUCKETS`` buckets hold a term: of fixed size, however many terms there are."""
+    """Which of ``TERM_BUCKETS`` buckets hold a term, as bits: of fixed size, however many terms there are."""
     wanted = np.zeros(TERM_BUCKETS, bool)
     wanted[terms.select(F.pmod("term", F.lit(TERM_BUCKETS)).cast("int").alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
-    return wanted
+    return np.packbits(wanted, bitorder="little")
 
 
 def _terms_in(wanted: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +126,8 @@ def _terms_in(wanted: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tupl
     codes = _TERMS[data]
     starts = run_starts(codes != 0, offsets)
     hashes = run_hashes(codes, starts).view(np.int64)
-    hit = np.flatnonzero(wanted[hashes % TERM_BUCKETS])
+    bucket = hashes % TERM_BUCKETS
+    hit = np.flatnonzero(wanted[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1)
     return hashes[hit], starts[hit], np.searchsorted(offsets, starts[hit], "right") - 1
 
 
@@ -163,20 +173,20 @@ def find_private_spans(documents: DataFrame) -> DataFrame:
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("doc_key"), "text")
     span = "array<struct<start: long, end: long, kind: long>>"
-    found = stored(keyed.mapInArrow(_values, f"doc_id long, doc_key long, found {span}, near array<struct<value: string, term: long>>"), "private-values")
-    texts = found.count()
+    found = stored(keyed.mapInArrow(_values, f"doc_id long, doc_key long, n_terms long, found {span}, near array<struct<value: string, term: long>>"), "private-values")
+    size = found.agg(F.count("*").alias("documents"), F.sum(F.size("near")).alias("near"), F.sum("n_terms").alias("terms")).first()
     near = found.where(F.size("near") > 0).select("doc_key", F.inline("near"))
     by_text = near.groupBy("value", "term", "doc_key").agg(F.count("*").alias("n"))
-    pairs = by_text.groupBy("value", "term").agg(F.sum("n").alias("both"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
+    pairs = by_text.groupBy("value", "term").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
     values = (found.select(F.explode(F.array_distinct(F.transform("near", lambda x: x["value"]))).alias("value"))
               .groupBy("value").agg(F.count("*").alias("with_value")))
-    hints = stored(pairs.join(values, "value").select("term", "both", "with_value"), "term-hints")
-    share = F.max(_revealed(F.col("both"), texts, F.col("with_value"), F.col("with_term")))
+    hints = stored(pairs.join(values, "value").select("term", "both", "texts", "with_value"), "term-hints")
+    share = F.max(_revealed(size["documents"], (size["near"] or 0) / (size["terms"] or 1)))
     told = stored(hints.join(_count_documents(documents, hints), "term").groupBy("term").agg(share.alias("share")).where(F.col("share") >= GENERALISE_FROM)
                   .select("term", F.when(F.col("share") >= REMOVE_FROM, 5).otherwise(4).cast("long").alias("kind")), "revealing-terms")
     terms = _find_terms(keyed, told).join(told, "term").groupBy("doc_key").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms"))
     apart = F.filter("terms", lambda t: ~F.exists("found", lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"])))
-    return found.drop("near").join(terms, "doc_key", "left").select("doc_id", "doc_key", "found", apart.alias("terms"))
+    return found.drop("near", "n_terms").join(terms, "doc_key", "left").select("doc_id", "doc_key", "found", apart.alias("terms"))
 
 
 def _listed(spans: Column) -> Column:

@@ -46,3 +46,18 @@ def test_terms_that_reveal_a_value(spark):
     assert clean[None] == "[PHONE]" and clean[2001] is None and clean[5] == rows[5][1]
     assert all("uillfeather" not in clean[i] and "[EMAIL]" in clean[i] for i in range(1000, 1006))
     assert find_private_spans(documents.limit(0)).collect() == []
+
+
+def test_terms_near_a_value_of_one_text(spark):
+    draw = random.Random(5)
+
+    def words(n):
+        return " ".join(draw.choice(("the", "of", "house", "river", "blue")) for _ in range(n))
+
+    rows = [(i, f"{words(30)} {'lantern' if i % 5 == 0 else 'of'} {words(9)}") for i in range(300)]
+    rows += [(1000, f"{words(9)} Thistlewood, {words(2)} t.w@mail.example lantern {words(9)}"), (1001, f"{words(20)} thistlewood")]
+    rows += [(1002 + i, f"{words(9 + i)} Marrowby +1 555 010 9999 {words(9)}") for i in range(2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    texts = dict(rows)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.terms or []] for r in find_private_spans(documents).collect()}
+    assert {i: t for i, t in found.items() if t} == {1000: ["Thistlewood"], 1001: ["thistlewood"], 1002: ["Marrowby"], 1003: ["Marrowby"]}
