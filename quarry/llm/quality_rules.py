@@ -24,8 +24,7 @@ from quarry.sources.tables import read_table
 REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-LINE_DOCUMENTS = 10  # a host's boilerplate is in more documents than this,
-LINE_SHARE = 0.002  # and in more than this share of them
+LINE_DOCUMENTS = 10  # a host's boilerplate is in more distinct documents than this, however many the host has
 KEPT_SHARE = 0.5  # of a document's words must lie outside boilerplate
 _EXACT, _FOLDED, _LINES = byte_values(fold_case=False), byte_values(), byte_values(b"\n", fold_case=False)
 _INSIDE = np.ones(256, np.int64)
@@ -83,10 +82,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         "doc_id long, host long, text_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "lines array<struct<line: long, words: long>>")), "measured-documents")
     texts = measured.select("host", "text_id", "lines").dropDuplicates(["host", "text_id"])
-    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
     often = (texts.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-             .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
-             .join(sizes, "host").where(F.col("n") > LINE_SHARE * F.col("texts")).select("host", "line"))
+             .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_DOCUMENTS).select("host", "line"))
     lost = (texts.select("host", "text_id", F.inline("lines")).join(often, ["host", "line"])
             .groupBy("host", "text_id").agg(F.sum("words").alias("lost")))
     left = F.col("n_words") - F.col("boilerplate_words")
