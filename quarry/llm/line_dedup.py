@@ -4,7 +4,8 @@ A line is too common a thing to find overlapping documents by, so each line is t
 after it as make up ``MIN_WORDS`` words. Such runs are rare unless a passage is copied. Every document that holds a run
 is paired with the first document that does, which finds each copied passage without pairing the copies among
 themselves. The lines of each pair are aligned by patience diff, and common blocks of ``MIN_WORDS`` words or more are
-deleted from the later document.
+deleted from the later document. Patience diff needs lines that occur once, so what a document repeats is found by the
+shared runs themselves.
 
 Documents are ordered by ``doc_id``, those without one last. Equal rows count as one document. Lines are equal if their
 words are. Null texts stay null, empty ones stay empty, and an empty table gives an empty result.
@@ -111,6 +112,28 @@ def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return joined
 
 
+def _runs(lines: list[int], words: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """Start and end of the shortest run of ``MIN_WORDS`` words from each line on, through lines in ``words`` only."""
+    end = total = 0
+    for start, line in enumerate(lines):
+        if end <= start:
+            end, total = start, 0
+        while total < MIN_WORDS and end < len(lines) and lines[end] in words:
+            total += words[lines[end]]
+            end += 1
+        if total >= MIN_WORDS:
+            yield start, end
+        total -= words.get(line, 0)
+
+
+def shared_runs(later: list[int], words: list[int], first: list[int]) -> list[int]:
+    """Positions in ``later`` that lie in a run of ``MIN_WORDS`` words or more that ``first`` has as well."""
+    both = set(first)
+    sizes = {x: n for x, n in zip(later, words) if x in both}
+    known = {tuple(first[a:b]) for a, b in _runs(first, sizes)}
+    return sorted({i for a, b in _runs(later, sizes) if tuple(later[a:b]) in known for i in range(a, b)})
+
+
 def copied_lines(later: np.ndarray, words: np.ndarray, first: np.ndarray) -> list[int]:
     """Lines of ``later`` in common blocks of ``MIN_WORDS`` words or more. Blocks in another order are found as well."""
     left = np.flatnonzero(words)
@@ -120,9 +143,13 @@ def copied_lines(later: np.ndarray, words: np.ndarray, first: np.ndarray) -> lis
         found = [left[i : i + n] for i, _, n in patience_blocks(later[left].tolist(), b)]
         found = [x for x in found if words[x].sum() >= MIN_WORDS]
         if not found:
-            return sorted(gone)
+            break
         gone += np.concatenate(found).tolist()
         left = np.setdiff1d(left, gone)
+    if words[left[np.isin(later[left], first)]].sum() >= MIN_WORDS:
+        full = np.flatnonzero(words)
+        gone += full[shared_runs(later[full].tolist(), words[full].tolist(), b)].tolist()
+    return sorted(set(gone))
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

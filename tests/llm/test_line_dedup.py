@@ -18,6 +18,18 @@ def test_blocks_are_common_and_ordered():
     assert patience_blocks([1, 2, 3, 4, 5, 6], [9, 3, 4, 8, 6]) == [(2, 1, 2), (5, 4, 1)]
 
 
+def test_passage_that_its_first_holder_repeats(spark):
+    def line(name, n):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    passage = [line(p, 20) for p in "abc"]
+    twice = [line("start", 3), *passage, line("between", 4), *passage, line("end", 5)]
+    rows = [(1, twice)] + [(i, [line(f"own{i}", 4), *passage, line(f"rest{i}", 6)]) for i in range(2, 6)] + [(6, [line("x", 2), *twice[1:-1], line("y", 2)])]
+    found = {r.doc_id: r.text.split("\n") for r in remove_copied_passages(
+        spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")).collect()}
+    assert found == {1: twice, 6: [rows[5][1][0], rows[5][1][-1]]} | {i: [t[0], t[-1]] for i, t in rows[1:5]}
+
+
 def test_removes_copies_only(spark):
     draw = random.Random(3)
 
