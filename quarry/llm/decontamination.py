@@ -1,8 +1,9 @@
 """Find copies of test items in training documents, also edited or paraphrased ones.
 
 Runs of ``SEED_WORDS`` words of the test items are looked up in every document. A run that far more documents hold than
-is usual for its item is a common phrase and gives no hint; the others say where in a document an item may begin. There
-the item is aligned with the document's words by Smith-Waterman, and its score is the share of the best possible one.
+is usual for its item is common; the others are rare. Each says where in a document an item may begin. There the item is
+aligned with the document's words by Smith-Waterman, and its score is the share of the best possible one. A common run may
+be a mere phrase, so it leads to an alignment only if enough of the item's words are near it to reach the lowest score.
 
 Words are compared in lower case and without signs. Null and empty texts hold no item, and null or empty items are in no
 document. Equal rows of the test items count once; repeated documents get equal results. An empty table on either side
@@ -119,17 +120,18 @@ def _search(documents: DataFrame, benchmark: DataFrame, rows: int) -> DataFrame:
             low, high = np.searchsorted(items.seeds, seeds), np.searchsorted(items.seeds, seeds, "right")
             hit = np.repeat(np.arange(len(seeds)), high - low)
             entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[hit]
-            hit, entry = hit[use[entry]], entry[use[entry]]
-            starts = np.unique(np.stack([owner[hit], items.item[entry], at[hit] - items.at[entry]]), axis=1).T
+            starts = np.unique(np.stack([owner[hit], items.item[entry], at[hit] - items.at[entry], ~use[entry]]), axis=1).T
             best: dict[tuple[int, int], tuple[float, int]] = {}
             last = (-1, -1, 0)
-            for text, item, start in starts.tolist():
+            for text, item, start, common in starts.tolist():
                 own = items.words[items.bounds[item] : items.bounds[item + 1]]
                 slack = len(own) // 4 + 2
                 if (text, item) == last[:2] and start <= last[2]:
                     continue  # within the stretch that was aligned before
-                last = (text, item, start + slack)
                 a, b = max(bounds[text], start - slack), min(bounds[text + 1], start + len(own) + 2 * slack)
+                if common and np.isin(own, words[a:b]).sum() < MIN_SCORE * len(own):
+                    continue
+                last = (text, item, start + slack)
                 share, end = align(own, words[a:b])
                 if share >= MIN_SCORE and share > best.get((text, item), (0, 0))[0]:
                     best[text, item] = share, a + end - bounds[text]

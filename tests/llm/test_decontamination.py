@@ -45,3 +45,12 @@ def test_finds_planted_items(spark):
     assert {(r.doc_id, r.item_id) for r in leaked_items(documents.repartition(4), benchmark).collect()} == planted
     assert {r.doc_id for r in without_leaks(documents, benchmark).collect()} == {r[0] for r in rows} - {i for i, _ in planted}
     assert leaked_items(documents, benchmark.limit(0)).collect() == [] == leaked_items(documents.limit(0), benchmark).collect()
+
+
+def test_finds_an_edited_item_that_many_documents_hold(spark):
+    draw = random.Random(3)
+    item = [f"q{k}" for k in range(40)]
+    edited = [f"new{k}" if k % 6 == 5 else w for k, w in enumerate(item)]
+    rows = [(i, " ".join([f"w{draw.randrange(3000)}" for _ in range(50)] + (edited if i < 30 else item[:5]))) for i in range(200)]
+    found = leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(30))
