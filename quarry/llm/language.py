@@ -5,8 +5,8 @@ with an escape to the next shorter context, with the bytes that were already rul
 after training, so the exact code length of a text is a sum of table entries, and the language with the shortest code
 wins. Training uses a bounded sample per language; every text is scored whole.
 
-A text without any letter, empty or null, gets the language ``und`` and the score 0. Ties go to the language that
-sorts first. Rows are independent: repeated rows get equal results, and an empty table gives an empty result.
+A text without any letter, empty or null, gets the language ``und`` and the score 0. So does every text if there is no
+labelled text to learn from. Ties go to the language that sorts first. Rows are independent: repeated rows get equal results, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -80,12 +80,12 @@ def fit_language_model(labelled: DataFrame, max_documents_per_language: int = 15
     """Count the byte runs of about ``max_documents_per_language`` rows of each ``lang`` of ``labelled(text, lang)``.
 
     The sample takes the rows with the lowest text hashes, so it is the same on every run. Rows without text or
-    language are left out.
+    language are left out. Without any row, the model knows no language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(uuid.uuid4().hex, (), np.zeros(256, np.uint8), (), (), np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_documents_per_language / n))])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     found = (sample.mapInArrow(_count_runs, "lang string, run long, n long")
@@ -162,10 +162,13 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             bits = np.empty((len(texts), len(model.languages)))
             for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
                 bits[i] = table[codes[a:b]].sum(0, dtype=np.int64)
-            bits = bits * BITS_PER_UNIT + model.prior_bits
-            best = bits.argmin(1)
-            sure = 1 / np.exp2(np.minimum(0, bits.min(1, keepdims=True) - bits)).sum(1)
-            known = _has_letter(data, offsets, texts)
+            if model.languages:
+                bits = bits * BITS_PER_UNIT + model.prior_bits
+                best = bits.argmin(1)
+                sure = 1 / np.exp2(np.minimum(0, bits.min(1, keepdims=True) - bits)).sum(1)
+                known = _has_letter(data, offsets, texts)
+            else:
+                best, sure, known = (np.zeros(len(texts), kind) for kind in (int, float, bool))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(choices[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, sure, 0.0))],
                 names=[*names, "lang_pred", "score"])

@@ -95,7 +95,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_documents: in
     """Learn from ``documents(doc_id, text)`` and ``labels(doc_id, quality)``, whose quality is 0 or 1.
 
     At most ``max_documents`` labelled rows are used, those with the lowest id hashes. Rows without a label, and labels
-    without a document, are left out. Both labels must occur.
+    without a document, are left out. If they don't hold both labels, every text gets the same score, which follows from
+    their number: 0.5 without any.
     """
     chosen = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id"), "quality").limit(max_documents))
@@ -104,7 +105,9 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_documents: in
     rows = [row.astype(np.int32) for batch in slices(iter(sample.to_batches())) for row in _features(*text_buffers(batch.column("text")))]
     signs = np.where(sample["quality"].to_numpy() > 0, 1, -1)
     if len(set(signs.tolist())) < 2:
-        raise ValueError("the labelled documents need both quality 0 and quality 1")
+        nothing = np.zeros(1 << FEATURE_BITS, np.float32)
+        good = int((signs > 0).sum())
+        return QualityModel(nothing, nothing, 0.0, 0.0, float(np.log((good + 1) / (len(signs) - good + 1))))
     return _fit(rows, signs)
 
 

@@ -40,6 +40,8 @@ def test_unseen_texts_get_their_language(spark):
         predict_languages(docs.withColumnRenamed("lang", "score"), model)
 
 
-def test_nothing_to_learn_from_is_refused(spark):
-    with pytest.raises(ValueError, match="no labelled text"):
-        fit_language_model(spark.createDataFrame([(None, "aa")], "text string, lang string"))
+def test_without_labelled_text_no_language_is_known(spark):
+    rows = spark.createDataFrame([(None, "aa"), ("some words", None)], "text string, lang string")
+    found = predict_languages(rows, fit_language_model(rows)).collect()
+    assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)] * 2
+    assert predict_languages(rows.limit(0), fit_language_model(rows.limit(0))).collect() == []

@@ -34,7 +34,10 @@ def test_unseen_texts_are_told_apart(spark):
     assert score_quality(docs.limit(0), model).collect() == []
 
 
-def test_one_label_alone_is_refused(spark):
-    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
-    with pytest.raises(ValueError, match="need both"):
-        fit_quality_model(docs, spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int"))
+def test_without_both_labels_all_texts_score_alike(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
+    for known, expected in ((labels, 0.75), (labels.limit(0), 0.5)):
+        found = score_quality(docs, fit_quality_model(docs, known)).collect()
+        assert [r["score"] for r in found] == pytest.approx([expected] * 3)
+    assert score_quality(docs.limit(0), fit_quality_model(docs.limit(0), labels)).collect() == []
