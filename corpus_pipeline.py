@@ -22,9 +22,10 @@ from quarry.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a letter, in no language that the labelled documents have."""
+    """Drop documents in no language that the labelled documents have, and fill in the language where it is missing."""
     model = fit_language_model(docs.where(~F.coalesce(held_out(), F.lit(False))))
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
