@@ -8,8 +8,10 @@ of their rarest n-grams, which groups them. Within a group the overlaps of all p
 and summed per pair.
 
 Equal sets are compared once, whatever their number. A group too large for one task is cut into blocks that are
-compared two by two, and each task returns links that connect what it found similar rather than all pairs. Hashes have
-64 bits; sets are identified by one, too.
+compared two by two, and each task returns links that connect what it found similar rather than all pairs.
+
+Sets are identified by 64-bit hashes. Within its fragment, of four million n-grams on average, an n-gram is told apart by 40
+bits: about eight pairs of different n-grams in a fragment count as equal by chance.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ from quarry.sources.tables import read_table
 
 WORDS = 5
 FRAGMENT_NGRAMS = 1 << 22  # n-grams in each fragment, on average
+SLICE_NGRAMS = 1 << 19  # of a fragment that are counted at once
 COMMON_DOCUMENTS = 1000  # an n-gram in more documents than this, and in half a per cent of all, is not counted
-BLOCK_SETS = 1024
+BLOCK_SETS = 2048
 BLOCK_BYTES = 32 << 20
 CELLS = 1 << 23  # of the table of sets and n-grams that is multiplied at once
 _BYTES = byte_values()
@@ -96,19 +99,27 @@ def _grouped(fragment: np.ndarray, ids: np.ndarray, sizes: np.ndarray, ngrams: n
     parts, sets = np.flatnonzero(new_part), np.flatnonzero(new_set)
     in_part, in_set = np.append(parts, len(order)), np.append(np.searchsorted(sets, parts), len(sets))
     columns = {
-        "fragment": pa.array(fragment[parts]), "set_ids": packed(ids[sets], in_set), "n": packed(sizes[sets].astype(np.uint32), in_set),
-        "held": packed(np.diff(sets, append=len(order)).astype(np.uint32), in_set), "ngrams": packed(_narrow(ngrams), in_part),
+        "fragment": pa.array(fragment[parts]), "set_ids": packed(ids[sets], in_set), **_in_two("n", sizes[sets], in_set),
+        **_in_two("held", np.diff(sets, append=len(order)), in_set), "ngrams": packed(_narrow(ngrams), in_part),
         **{k: packed(v[order], in_part) for k, v in more.items()}}
     return record_batch(tuple(columns), tuple(columns.values()))
 
 
+def _in_two(name: str, values: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Small integers as a column of their lowest bytes and one of the rest, nearly all zeros, which compress well."""
+    return {name: packed(values.astype(np.uint8), bounds), f"{name}_above": packed((values >> 8).astype(np.uint32), bounds)}
+
+
+def _from_two(group: pa.Table, name: str) -> np.ndarray:
+    return unpacked(group[name], np.uint8)[0] + (unpacked(group[f"{name}_above"], np.uint32)[0].astype(np.int64) << 8)
+
+
 def _narrow(ngrams: np.ndarray) -> np.ndarray:
     """The low five bytes: a fragment holds few enough n-grams for them to tell these apart."""
     return np.ascontiguousarray(ngrams).view(np.uint8).reshape(-1, 8)[:, :5].copy().view("V5").ravel()
 
 
-def _widen(fragment: int, column: pa.ChunkedArray) -> np.ndarray:
-    values, _ = unpacked(column, "V5")
+def _widen(fragment: int, values: np.ndarray) -> np.ndarray:
     wide = np.zeros((len(values), 8), np.uint8)
     wide[:, :5] = values.view(np.uint8).reshape(-1, 5)
     return wide.view(np.uint64).ravel() | np.uint64(fragment << 40)
@@ -116,11 +127,11 @@ def _widen(fragment: int, column: pa.ChunkedArray) -> np.ndarray:
 
 def _once(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sets of all rows, their sizes, and which set each n-gram belongs to: -1 if the set came before."""
-    ids, n, held = unpacked(group["set_ids"], np.int64)[0], unpacked(group["n"], np.uint32)[0], unpacked(group["held"], np.uint32)[0]
-    ids, first = np.unique(ids, return_index=True)
-    place = np.full(len(n), -1)
+    all_ids = unpacked(group["set_ids"], np.int64)[0]
+    ids, first = np.unique(all_ids, return_index=True)
+    place = np.full(len(all_ids), -1, np.int32)
     place[first] = np.arange(len(first))
-    return ids, n[first].astype(np.int64), np.repeat(place, held)
+    return ids, _from_two(group, "n")[first], np.repeat(place, _from_two(group, "held"))
 
 
 def _cut(fragments: int, common: Broadcast):
@@ -153,25 +164,39 @@ def _cut(fragments: int, common: Broadcast):
 def _count_documents(fragments: int):
     """Count the sets that hold each n-gram, and pass on the n-grams that several hold, dealt by set.
 
-    ``rank`` grows with the count, up to what fits a byte.
+    ``rank`` grows with the count, up to what fits a byte. A fragment is counted a slice of its order at a time, so that
+    memory stays small beside the fragment itself.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, "fragment"):
             fragment = group["fragment"][0].as_py()
             ids, n, owner = _once(group)
-            ngrams = _widen(min(fragment, fragments), group["ngrams"])[owner >= 0]
-            owner = owner[owner >= 0]
-            rank = np.full(len(ngrams), 255, np.uint8)
-            if fragment < fragments:
-                order = np.argsort(ngrams)
-                ordered = ngrams[order]
-                starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(order) else np.zeros(0, np.int64)
-                times = np.diff(starts, append=len(ordered))
-                rank[order] = np.repeat(np.minimum(8 * np.log2(times), 254).astype(np.uint8), times)
-            shared = rank > 0
-            owner = owner[shared]
-            yield _grouped(ids[owner] % fragments, ids[owner], n[owner], ngrams[shared], rank=rank[shared], high=(ngrams[shared] >> np.uint64(40)).astype(np.uint32))
+            narrow, _ = unpacked(group["ngrams"], "V5")
+            del group
+            parts = min(256, -(-len(narrow) // SLICE_NGRAMS))
+            part = (narrow.view(np.uint8).reshape(-1, 5)[:, 4].astype(np.uint16) * np.uint16(parts) >> 8).astype(np.uint8)
+            waiting: list[tuple[np.ndarray, ...]] = []
+            for k in range(parts):
+                if fragment < fragments:
+                    at = np.flatnonzero((part == k) & (owner >= 0))
+                else:  # common n-grams are passed on as they are, so any cut will do
+                    at = np.arange(len(narrow) * k // parts, len(narrow) * (k + 1) // parts)
+                    at = at[owner[at] >= 0]
+                ngrams = _widen(min(fragment, fragments), narrow[at])
+                rank = np.full(len(ngrams), 255, np.uint8)
+                if fragment < fragments:
+                    order = np.argsort(ngrams)
+                    ordered = ngrams[order]
+                    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(order) else np.zeros(0, np.int64)
+                    times = np.diff(starts, append=len(ordered))
+                    rank[order] = np.repeat(np.minimum(8 * np.log2(times), 254).astype(np.uint8), times)
+                shared = rank > 0
+                waiting.append((owner[at[shared]], ngrams[shared], rank[shared]))
+                if k + 1 == parts or sum(len(w[0]) for w in waiting) > SLICE_NGRAMS:
+                    holder, ngrams, rank = (np.concatenate(x) for x in zip(*waiting))
+                    yield _grouped(ids[holder] % fragments, ids[holder], n[holder], ngrams, rank=rank, high=(ngrams >> np.uint64(40)).astype(np.uint32))
+                    waiting = []
 
     return count
 
@@ -184,11 +209,10 @@ def _rarest(threshold: int):
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, "fragment"):
-            all_ids, n, held = unpacked(group["set_ids"], np.int64)[0], unpacked(group["n"], np.uint32)[0], unpacked(group["held"], np.uint32)[0]
-            ids, first, place = np.unique(all_ids, return_index=True, return_inverse=True)
-            n, owner = n[first].astype(np.int64), np.repeat(place, held)
+            ids, first, place = np.unique(unpacked(group["set_ids"], np.int64)[0], return_index=True, return_inverse=True)
+            n, owner = _from_two(group, "n")[first], np.repeat(place, _from_two(group, "held"))
             live = 100 * np.bincount(owner, minlength=len(ids)) >= threshold * n
-            ngrams = _widen(0, group["ngrams"]) | unpacked(group["high"], np.uint32)[0].astype(np.uint64) << np.uint64(40)
+            ngrams = _widen(0, unpacked(group["ngrams"], "V5")[0]) | unpacked(group["high"], np.uint32)[0].astype(np.uint64) << np.uint64(40)
             rank = unpacked(group["rank"], np.uint8)[0][live[owner]]
             ngrams, owner = ngrams[live[owner]], owner[live[owner]]
             order = np.lexsort((ngrams, rank, owner))
@@ -253,11 +277,11 @@ def similar_sets(documents: DataFrame, described: DataFrame, threshold: int = 75
               .where(F.col("n") > max(COMMON_DOCUMENTS, size["rows"] // 200)).select("ngram").toArrow())
     # Each n-gram here is in half a per cent of all documents, so there are at most 200 times as many as in a document.
     shared = documents.sparkSession.sparkContext.broadcast(np.sort(common["ngram"].to_numpy().view(np.uint64)))
-    dealt = "fragment long, set_ids binary, n binary, held binary, ngrams binary"
+    dealt = "fragment long, set_ids binary, n binary, n_above binary, held binary, held_above binary, ngrams binary"
     counted = (documents.select("text").mapInArrow(_cut(fragments, shared), dealt)
-               .repartition(2 * fragments, "fragment").sortWithinPartitions("fragment")
+               .repartition(max(2, fragments), "fragment").sortWithinPartitions("fragment")
                .mapInArrow(_count_documents(fragments), f"{dealt}, rank binary, high binary"))
-    live = stored(counted.repartition(2 * fragments, "fragment").sortWithinPartitions("fragment")
+    live = stored(counted.repartition(max(2, fragments), "fragment").sortWithinPartitions("fragment")
                   .mapInArrow(_rarest(threshold), "set_id long, n long, ngrams binary, keys array<long>"), "similar-sets")
     keys = live.select("set_id", F.explode("keys").alias("key"))
     firsts = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from quarry.llm import similarity
 from quarry.llm.similarity import similarity_groups
 
@@ -58,6 +60,28 @@ def test_many_fragments_and_blocks(spark, monkeypatch):
     compare(spark, made_up_rows(2))
 
 
+def test_fragment_counts_do_not_depend_on_the_slices(monkeypatch):
+    draw = np.random.default_rng(5)
+    sets = [np.unique(draw.integers(0, 1 << 64, 900, np.uint64)[draw.integers(0, 900, 300)]) for _ in range(4)]
+    sets += [np.unique(np.concatenate([s[: 40 * k], sets[k]])) for k, s in enumerate(sets[1:])]
+    ids = np.repeat(np.arange(len(sets)) + 500, [len(s) for s in sets])
+    sizes, ngrams = np.repeat([len(s) for s in sets], [len(s) for s in sets]), np.concatenate(sets)
+    found = []
+    for size in (1 << 19, 70):
+        monkeypatch.setattr(similarity, "SLICE_NGRAMS", size)
+        for fragment in (0, 1):  # the second one holds common n-grams
+            batch = similarity._grouped(np.full(len(ids), fragment), ids, sizes, ngrams)
+            rows = [row for out in similarity._count_documents(1)(iter([batch, batch])) for row in out.to_pylist()]
+            held = {row["fragment"]: 0 for row in rows}
+            for row in rows:
+                held[row["fragment"]] += len(row["ngrams"]) // 5
+            assert size > 100 or len(rows) > 1
+            found.append((fragment, held, sorted(b for r in rows for b in np.frombuffer(r["ngrams"], "V5").tolist())))
+    assert found[:2] == found[2:]
+    times = np.unique(ngrams, return_counts=True)[1]
+    assert len(found[0][2]) == times[times > 1].sum() and len(found[1][2]) == len(ngrams)
+
+
 def test_common_ngrams_link_sets_of_all_fragments(spark, monkeypatch):
     monkeypatch.setattr(similarity, "FRAGMENT_NGRAMS", 700)
     monkeypatch.setattr(similarity, "COMMON_DOCUMENTS", 5)
