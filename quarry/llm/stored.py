@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root, fresh_location
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` once under the shared checkpoint folder and read them back.
 
-    This cuts the lineage: a lost executor costs only the tasks it was running, and later steps don't repeat the work.
+    With ``partition_by``, each value of that column has a table of its own in a folder below. This cuts the lineage: a lost executor costs only the tasks it was running, and later steps don't repeat the work.
     """
     spark = rows.sparkSession
     place = fresh_location(checkpoint_root(spark), label)
-    rows.write.parquet(place)
+    rows.write.parquet(place, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(place)
 
 
