@@ -15,8 +15,10 @@ from __future__ import annotations
 import base64
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, count, islice
 
 import duckdb
 import numpy as np
@@ -31,50 +33,57 @@ from quarry.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the texts were cut into words when the vocabulary was made.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_WORDS = 1 << 18  # by each Python worker; then it starts anew
+REMEMBERED_WORDS = 1 << 19  # by each Python worker; then it starts anew
 LONG_WORD = 64  # bytes
 BYTES_AT_ONCE = 1 << 18  # of the words in one query; a longer word stands alone
-DECODED_AT_ONCE = 1 << 19  # tokens
+ENCODED_AT_ONCE = 3 << 20  # bytes of texts; larger queries have less overhead for each step
+DECODED_AT_ONCE = 1 << 18  # tokens
 
-# In both queries, ``state`` is what the last step has changed: the words that still had a pair to contract.
+# ``state`` is what the last step gave for the words that still have a pair to contract. ``place`` counts all bytes, and a
+# word whose tokens stay as they are isn't live any more.
 _FIRST_PAIR_OF_EACH_WORD = """
-WITH RECURSIVE state(word, pos, token) USING KEY (word, pos) AS (
-    SELECT word, pos, token FROM word_bytes
+WITH RECURSIVE state(place, word, token, live) AS (
+    SELECT place, word, token, true FROM word_bytes
     UNION ALL
-    SELECT word, pos, CASE place - best % 4294967296 WHEN 0 THEN best // 4294967296 WHEN 1 THEN NULL ELSE token END
-    FROM (
-        SELECT word, pos, token, place, min(id * 4294967296 + place) OVER (PARTITION BY word) AS best
-        FROM (
-            SELECT word, pos, token, lead(token) OVER line AS next, row_number() OVER line AS place
-            FROM state WHERE token IS NOT NULL WINDOW line AS (PARTITION BY word ORDER BY pos)
-        ) LEFT JOIN merges ON first = token AND second = next
-    ) WHERE best IS NOT NULL
+    (
+        WITH neighbours AS MATERIALIZED (
+            SELECT place, word, token, before, CASE WHEN next_word = word THEN id << 32 | place END AS pair
+            FROM (
+                SELECT place, word, token, lag(place) OVER line AS before, lead(token) OVER line AS next, lead(word) OVER line AS next_word
+                FROM state WHERE live WINDOW line AS (ORDER BY place)
+            ) LEFT JOIN merges ON tokens = token << 32 | next
+        )
+        SELECT place, word, CASE WHEN place = best & 4294967295 THEN best >> 32 ELSE token END, best IS NOT NULL
+        FROM neighbours JOIN (SELECT word, min(pair) AS best FROM neighbours GROUP BY word) USING (word)
+        WHERE best IS NULL OR before IS NULL OR before <> best & 4294967295
+    )
 )
-SELECT word, token FROM state WHERE token IS NOT NULL ORDER BY word, pos
+SELECT word, token FROM state WHERE NOT live ORDER BY place
 """
 # Long words take all places of the best pair in one step. Where places overlap, as in a run of one letter, that is every
 # other one from the left: what contracting them one by one gives, as a new token never starts a pair of a lower rank.
+# Only the last row of each place is kept, so that memory doesn't grow with the number of steps.
 _BEST_PAIR_EVERYWHERE = """
-WITH RECURSIVE state(word, pos, token) USING KEY (word, pos) AS (
-    SELECT word, pos, token FROM word_bytes
+WITH RECURSIVE state(place, word, token) USING KEY (place) AS (
+    SELECT place, word, token FROM word_bytes
     UNION ALL
-    SELECT word, pos, CASE WHEN taken THEN id WHEN lag(taken) OVER (PARTITION BY word ORDER BY pos) THEN NULL ELSE token END
+    SELECT place, word, CASE WHEN taken THEN id WHEN lag(taken) OVER (PARTITION BY word ORDER BY place) THEN NULL ELSE token END
     FROM (
-        SELECT word, pos, token, id, is_best
-            AND (place - coalesce(max(CASE WHEN NOT is_best THEN place END) OVER (PARTITION BY word ORDER BY pos), 0)) % 2 = 1 AS taken
+        SELECT place, word, token, id, is_best
+            AND (number - coalesce(max(CASE WHEN NOT is_best THEN number END) OVER (PARTITION BY word ORDER BY place), 0)) % 2 = 1 AS taken
         FROM (
-            SELECT word, pos, token, place, id, min(id) OVER (PARTITION BY word) AS best, coalesce(id = best, false) AS is_best
+            SELECT place, word, token, number, id, min(id) OVER (PARTITION BY word) AS best, coalesce(id = best, false) AS is_best
             FROM (
-                SELECT word, pos, token, lead(token) OVER line AS next, row_number() OVER line AS place
-                FROM state WHERE token IS NOT NULL WINDOW line AS (PARTITION BY word ORDER BY pos)
-            ) LEFT JOIN merges ON first = token AND second = next
+                SELECT place, word, token, lead(token) OVER line AS next, row_number() OVER line AS number
+                FROM state WHERE token IS NOT NULL WINDOW line AS (PARTITION BY word ORDER BY place)
+            ) LEFT JOIN merges ON tokens = token << 32 | next
         ) WHERE best IS NOT NULL
     )
 )
-SELECT word, token FROM state WHERE token IS NOT NULL ORDER BY word, pos
+SELECT word, token FROM state WHERE token IS NOT NULL ORDER BY place
 """
 _DECODE = """
-SELECT CASE WHEN count(bytes) = count(*) THEN string_agg(bytes, '' ORDER BY pos) END AS bytes
+SELECT CASE WHEN count(bytes) = count(*) THEN array_to_string(list(bytes ORDER BY pos), '') END AS bytes
 FROM text_tokens LEFT JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
 
@@ -108,10 +117,10 @@ class Codec:
         self._split = regex.compile(pattern).findall
         self._database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         first, second, merged = vocabulary.merges.T
-        self._load("merges", first=first, second=second, id=merged)
+        self._load("merges", tokens=first << 32 | second, id=merged)
         ids = sorted(vocabulary.tokens)
         # Each byte as the character of the same number, as DuckDB joins only text in order
-        self._load("vocabulary", token=np.array(ids), bytes=[vocabulary.tokens[i].decode("latin-1") for i in ids])
+        self._load("vocabulary", token=np.array(ids, np.int32), bytes=[vocabulary.tokens[i].decode("latin-1") for i in ids])
         self._byte = np.zeros(256, np.int64)
         for token, value in vocabulary.tokens.items():
             if len(value) == 1:
@@ -124,7 +133,7 @@ class Codec:
         self._database.unregister("incoming")
 
     def _forget(self) -> None:
-        self._places: dict[str, int] = {}
+        self._places: defaultdict[str, int] = defaultdict(count().__next__)  # numbers new words in order
         self._ids, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _contract(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -137,8 +146,9 @@ class Codec:
             for k in np.unique(part[chosen]):
                 word = np.flatnonzero(chosen & (part == k))
                 word = np.repeat(word, sizes[word])
-                pos = np.arange(len(word)) - np.searchsorted(word, word)
-                self._database.register("word_bytes", pa.table({"word": word, "pos": pos, "token": self._byte[data[bounds[word] + pos]]}))
+                place = np.arange(len(word))
+                token = self._byte[data[bounds[word] + place - np.searchsorted(word, word)]]
+                self._database.register("word_bytes", pa.table({"place": place, "word": word, "token": token}))
                 found.append(self._database.sql(query).to_arrow_table())
         word, token = (pa.concat_tables(found)[c].to_numpy() for c in ("word", "token"))
         return token[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
@@ -146,15 +156,15 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         split = [self._split(text or "") for text in texts.to_pylist()]
-        if len(self._places) > REMEMBERED_WORDS:
+        known = len(self._places)
+        if known > REMEMBERED_WORDS:
             self._forget()
-        new = list({word: None for words in split for word in words if word not in self._places})
-        if new:
+            known = 0
+        places = np.fromiter(map(self._places.__getitem__, chain.from_iterable(split)), np.int64)
+        if new := list(islice(reversed(self._places), len(self._places) - known))[::-1]:
             ids, sizes = self._contract(new)
-            self._places.update(zip(new, range(len(self._places), len(self._places) + len(new))))
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-        places = np.fromiter((self._places[word] for words in split for word in words), np.int64)
         starts, sizes = self._ends[places], np.diff(self._ends)[places]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
@@ -164,8 +174,8 @@ class Codec:
         """The bytes of each list of token ids; null for a list with an id that is no token's."""
         sizes = ids.value_lengths().fill_null(0).to_numpy()
         token = ids.flatten().to_numpy(zero_copy_only=False)
-        text = np.repeat(np.arange(len(ids)), sizes)
-        self._database.register("text_tokens", pa.table({"text": text, "pos": np.arange(len(text)), "token": token}))
+        text = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        self._database.register("text_tokens", pa.table({"text": text, "pos": np.arange(len(text), dtype=np.int32), "token": token}))
         decoded = iter(self._database.sql(_DECODE).to_arrow_table()["bytes"].to_pylist())
         found = [next(decoded) if size else "" for size in sizes.tolist()]
         return pa.array([None if x is None else x.encode("latin-1") for x in found], pa.binary())
@@ -190,7 +200,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=ENCODED_AT_ONCE):
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), codec.encode(batch.column("text"))], names=[*kept, "token_ids"])
 
     return documents.mapInArrow(encode, schema_with(documents.select(*kept), "token_ids array<int>"))
