@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans import (
     churn,
     commerce,
+    hosts,
+    interest,
+    log_load,
     logs,
     markers,
     order_docs,
+    profile,
     retail,
     retail_checks,
     sales,
@@ -29,7 +33,7 @@ Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     fn.__name__: fn
-    for module in (retail, retail_checks, commerce, sales, warehouse, order_docs, weather, logs, churn, markers)
+    for module in (retail, retail_checks, commerce, sales, warehouse, order_docs, weather, logs, log_load, hosts, interest, profile, churn, markers)
     for fn in vars(module).values()
     if inspect.isfunction(fn)
     and fn.__module__ == module.__name__
@@ -43,12 +47,13 @@ def run(spark: SparkSession, name: str, source: str, output: str | None = None,
     job = JOBS[name]
     params = inspect.signature(job).parameters
     kwargs = {}
-    if "output_root" in params:
-        kwargs["output_root"] = output
+    for name_of_root in ("output_root", "root"):
+        if name_of_root in params:
+            kwargs[name_of_root] = output
     if "dry_run" in params:
         kwargs["dry_run"] = dry_run
     result = job(spark, source, **kwargs)
-    if output and "output_root" not in params and not dry_run:
+    if output and not {"output_root", "root"} & set(params) and not dry_run:
         result.write.mode("overwrite").parquet(output)
     return result
 

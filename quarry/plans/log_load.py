@@ -1,13 +1,15 @@
 """The incremental log load as a job: one run per arrival (or per stream micro-batch).
 
 A run parses its lines, appends the events that are newer than their host's saved mark, stores its rejected lines,
-replaces the level, user and product marts with aggregates of its own new rows, and only then saves the marks.
-Events and rejects have one partition per run, and the marks a run starts from are those of the run before it, so
-repeating a run that failed between its append and its mark write gives the same tables as running it once.
+replaces the level, user and product marts, and only then saves the marks. The marts cover the run's own new rows or, if
+asked, all rows that were ever appended: each run stores its own totals, and cumulative marts add these up.
+
+Events, rejects, totals and marks have one partition per run, and a run starts from the marks of the run before it. So
+repeating any run, a failed one or one that others have followed, gives the same tables as running it once.
 
 A host's mark also tells when its latest lines arrived and what its mark was before them. Lines of one arrival are not
-compared with each other, so the rest of an arrival may come with a later run. The marks are kept in two folders that
-runs replace in turn: a run reads one row per host, however many runs came before.
+compared with each other, so the rest of an arrival may come with a later run. A run reads the marks of one earlier run:
+one row per host, however many runs came before.
 """
 
 from __future__ import annotations
@@ -18,37 +20,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_host
-from quarry.plans.logs import PARSED_COLUMNS, activity_by, incremental_appends, level_counts, parse_lines, reject_lines
+from quarry.plans.logs import LOG_INCREMENTAL_LOAD_SQL, PARSED_COLUMNS, activity_by, incremental_appends, level_counts, parse_lines, reject_lines
 from quarry.session import default_output_root, fresh_location
-from quarry.sinks.runs import RUN_COLUMN, read_run, write_run
-from quarry.sinks.tables import read_back, replace_table, table_exists
+from quarry.sinks.runs import RUN_COLUMN, read_run, read_runs, write_run
+from quarry.sinks.tables import replace_table
 from quarry.sources.tables import read_table
 
 EVENTS = "events"
 REJECTED = "rejected_lines"
 MARKS = "marks"
-MARTS = ("level_counts", "user_activity", "product_events")
-
-
-def _latest_marks(spark: SparkSession, root: str, before_run: int) -> tuple[DataFrame | None, str]:
-    """The marks saved by the last run before ``before_run``, and the folder that the next marks go to."""
-    places = [f"{root}/{MARKS}/{side}" for side in ("a", "b")]
-    saved = {}
-    for place in places:
-        if table_exists(spark, place):
-            run = read_back(spark, place).agg(F.max(RUN_COLUMN)).first()[0]
-            if run is not None and run < before_run:
-                saved[run] = place
-    if not saved:
-        return None, places[0]
-    latest = saved[max(saved)]
-    return read_back(spark, latest).drop(RUN_COLUMN), places[1 - places.index(latest)]
+TOTALS = "run_totals"
+MARTS = {"log_level_counts": "log_level", "user_activity": "user_id", "product_events": "product_id"}
+MART_TABLES = {"log_level_counts": "level_counts", "user_activity": "user_activity", "product_events": "product_events"}
 
 
 def saved_marks(spark: SparkSession, root: str, before_run: int) -> DataFrame | None:
     """``(host, last_log_time, last_arrival, mark_before)`` after the last run before ``before_run``; None before the
     first run. ``mark_before`` is the host's mark without the lines that arrived at ``last_arrival``."""
-    return _latest_marks(spark, root, before_run)[0]
+    earlier = read_runs(spark, f"{root}/{MARKS}", before=before_run)
+    last = None if earlier is None else earlier.agg(F.max(RUN_COLUMN)).first()[0]
+    return None if last is None else earlier.where(F.col(RUN_COLUMN) == last).drop(RUN_COLUMN)
+
+
+def next_run_id(spark: SparkSession, root: str) -> int:
+    """The number after that of the last run under ``root`` that stored anything; 0 before the first one."""
+    stored = [read_runs(spark, f"{root}/{table}") for table in (EVENTS, REJECTED, MARKS)]
+    last = [rows.agg(F.max(RUN_COLUMN)).first()[0] for rows in stored if rows is not None]
+    return max([-1, *(run for run in last if run is not None)]) + 1
+
+
+def run_totals(events: DataFrame) -> DataFrame:
+    """Events and first and last time per level, user and product, as ``(mart, item, event_count, first_seen, last_seen)``."""
+    keys = F.array(*[F.struct(F.lit(mart).alias("mart"), F.col(column).cast("string").alias("item")) for mart, column in MARTS.items()])
+    return (events.select("log_time", F.inline(keys)).where("item is not null").groupBy("mart", "item")
+            .agg(F.count("*").alias("event_count"), F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen")))
+
+
+def cumulative_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The totals of all runs under ``root`` added up, in the columns of :func:`run_totals`."""
+    return read_runs(spark, f"{root}/{TOTALS}").groupBy("mart", "item").agg(
+        F.sum("event_count").alias("event_count"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+def _cumulative_mart(totals: DataFrame, mart: str, column: str) -> DataFrame:
+    """One mart in the columns of its single-run form."""
+    rows = totals.where(F.col("mart") == mart)
+    if column == "log_level":
+        return rows.select(F.col("item").alias(column), "event_count")
+    return rows.select(F.col("item").cast("bigint").alias(column), "event_count", "first_seen", "last_seen")
 
 
 def next_marks(events: DataFrame, marks: DataFrame | None) -> DataFrame:
@@ -72,28 +91,34 @@ def load_increment(
     use_state: bool = True,
     dry_run: bool = False,
     after_append: Callable[[int], None] | None = None,
+    cumulative: bool = False,
 ) -> DataFrame:
     """Run the load for ``lines`` (columns ``log_file, line_number, value, arrived_at``) as run ``run_id``.
 
     Runs must be numbered in arrival order; one arrival may be cut over several runs. With ``use_state=False`` the saved
     marks are neither read nor changed (every new row is appended, still ordered by arrival within the run).
-    ``after_append`` is called between the append and the mark write. Returns the rows this run appended.
+    With ``cumulative``, the marts cover all runs instead of this one. ``after_append`` is called between the append and the mark write. Returns the rows this run appended.
     """
     events = parse_lines(lines, keep=("arrived_at",))
-    marks, next_place = _latest_marks(spark, root, run_id) if use_state else (None, None)
+    marks = saved_marks(spark, root, run_id) if use_state else None
     appended = incremental_appends(events, marks)
     if dry_run:
         return appended
     write_run(appended, f"{root}/{EVENTS}", run_id)
     write_run(reject_lines(lines), f"{root}/{REJECTED}", run_id)
     new_rows = read_run(spark, f"{root}/{EVENTS}", run_id, appended.schema)
-    replace_table(level_counts(new_rows), f"{root}/level_counts")
-    replace_table(activity_by(new_rows, "user_id"), f"{root}/user_activity")
-    replace_table(activity_by(new_rows, "product_id"), f"{root}/product_events")
+    write_run(run_totals(new_rows), f"{root}/{TOTALS}", run_id)
+    if cumulative:
+        for mart, column in MARTS.items():
+            replace_table(_cumulative_mart(cumulative_totals(spark, root), mart, column), f"{root}/{MART_TABLES[mart]}")
+    else:
+        replace_table(level_counts(new_rows), f"{root}/level_counts")
+        replace_table(activity_by(new_rows, "user_id"), f"{root}/user_activity")
+        replace_table(activity_by(new_rows, "product_id"), f"{root}/product_events")
     if after_append is not None:
         after_append(run_id)
     if use_state:
-        replace_table(next_marks(events, marks).withColumn(RUN_COLUMN, F.lit(run_id).cast("bigint")), next_place)
+        write_run(next_marks(events, marks), f"{root}/{MARKS}", run_id)
     return new_rows
 
 
@@ -102,9 +127,25 @@ def appended_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{EVENTS}").select(*PARSED_COLUMNS, "arrived_at")
 
 
-def log_incremental_load(spark: SparkSession, source_dir: str, root: str | None = None, run_id: int = 0,
+def log_incremental_load(spark: SparkSession, source_dir: str, root: str | None = None, run_id: int | None = None,
                          use_state: bool = True, dry_run: bool = False) -> DataFrame:
     """Load the stored log lines as one run into the tables under ``root`` (a new folder by default) and return the
-    events that the run appends."""
+    events that the run appends. ``run_id``: the next free number by default."""
     root = root or fresh_location(default_output_root(spark), "log-load")
+    run_id = next_run_id(spark, root) if run_id is None else run_id
     return load_increment(spark, read_table(spark, source_dir, "app_log_lines"), root, run_id, use_state, dry_run)
+
+
+def log_marts_cumulative(spark: SparkSession, source_dir: str, root: str | None = None, run_id: int | None = None) -> DataFrame:
+    """Load the stored log lines as one run, and return the level, user and product marts over all runs so far."""
+    root = root or fresh_location(default_output_root(spark), "log-load")
+    run_id = next_run_id(spark, root) if run_id is None else run_id
+    load_increment(spark, read_table(spark, source_dir, "app_log_lines"), root, run_id, cumulative=True)
+    return cumulative_totals(spark, root)
+
+
+# Reference SQL (DuckDB dialect)
+LOG_MARTS_CUMULATIVE_SQL = f"WITH appended AS ({LOG_INCREMENTAL_LOAD_SQL})" + " UNION ALL ".join(
+    f"""
+SELECT '{mart}' AS mart, CAST({column} AS VARCHAR) AS item, count(*) AS event_count, min(log_time) AS first_seen, max(log_time) AS last_seen
+FROM appended WHERE {column} IS NOT NULL GROUP BY ALL""" for mart, column in MARTS.items())
