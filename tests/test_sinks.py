@@ -6,9 +6,10 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quarry.sinks.runs import read_run, read_runs, write_run
-from quarry.sinks.tables import read_back, replace_tables, table_exists, write_table
+from quarry.sinks.tables import earlier_versions, read_back, replace_tables, table_exists, write_table
 
 
 def test_replace_append_and_fail_modes(spark, scratch_dir):
@@ -27,6 +28,20 @@ def test_replace_append_and_fail_modes(spark, scratch_dir):
         write_table(first, location, "upsert")
 
 
+def test_failed_replacement_leaves_the_table(spark, scratch_dir):
+    location = os.path.join(scratch_dir, "sales")
+    write_table(spark.range(3), location)
+    halfway = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") == 900, F.raise_error(F.lit("broken row")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken row"):
+        write_table(halfway, location)
+    assert read_back(spark, location).count() == 3
+    assert earlier_versions(spark, location) == [] and os.listdir(os.path.join(scratch_dir, "_versions")) == []
+    write_table(read_back(spark, location).where("id > 0"), location)  # a table may be replaced by its own rows
+    write_table(spark.range(7), location)
+    assert read_back(spark, location).count() == 7
+    assert [spark.read.parquet(v).count() for v in earlier_versions(spark, location)] == [3, 2]
+
+
 def test_bundle_replaced_in_order(spark, scratch_dir):
     tables = {name: spark.createDataFrame([(i,)], "id int") for i, name in enumerate(["dim", "fact"])}
     locations = replace_tables(tables, scratch_dir)
