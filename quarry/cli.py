@@ -25,6 +25,7 @@ from quarry.plans import (
     retail,
     retail_checks,
     sales,
+    sales_files,
     warehouse,
     weather,
 )
@@ -33,7 +34,7 @@ Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     fn.__name__: fn
-    for module in (retail, retail_checks, commerce, sales, warehouse, order_docs, weather, logs, log_load, hosts, interest, profile, churn, markers)
+    for module in (retail, retail_checks, commerce, sales, sales_files, warehouse, order_docs, weather, logs, log_load, hosts, interest, profile, churn, markers)
     for fn in vars(module).values()
     if inspect.isfunction(fn)
     and fn.__module__ == module.__name__
