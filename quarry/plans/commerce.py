@@ -295,9 +295,9 @@ def ecommerce_customer_metrics(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def ecommerce_marts_load(spark: SparkSession, source_dir: str, output_root: str | None = None,
-                         dry_run: bool = False) -> DataFrame:
+                         dry_run: bool = False, strict: bool = False) -> DataFrame:
     """Check references and values, then replace the orders table and three marts."""
-    return load_marts(spark, *_tables(spark, source_dir), output_root=output_root, dry_run=dry_run)
+    return load_marts(spark, *_tables(spark, source_dir), output_root=output_root, dry_run=dry_run, strict=strict)
 
 
 # ---------------------------------------------------------------------------------------------------------------

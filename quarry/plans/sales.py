@@ -25,7 +25,7 @@ from quarry.functions.text import strip_outer
 from quarry.operators.quality import require_columns
 from quarry.session import default_output_root
 from quarry.sinks.delimited import write_csv
-from quarry.sinks.tables import read_back, replace_table
+from quarry.sinks.tables import read_back, replace_table, write_table
 from quarry.sources.tables import read_table
 
 REQUIRED_COLUMNS = ("order_id", "customer_name", "product", "amount", "order_date")
@@ -186,8 +186,11 @@ def load_sales_table(
     raw: DataFrame,
     output_root: str | None = None,
     dry_run: bool = False,
+    if_exists: str = "replace",
 ) -> DataFrame:
-    """Strict sales load: check columns, refuse files with malformed dates, replace the sales table.
+    """Strict sales load: check columns, refuse files with malformed dates, write the sales table.
+
+    ``if_exists`` says what happens to a table that is there already: ``replace``, ``append`` or ``fail``.
 
     Refused files are written next to the table as ``refused_files`` (with their malformed counts) so a rerun or
     an operator can see them; the returned rows are the loaded sales.
@@ -196,9 +199,9 @@ def load_sales_table(
     loaded = load_ready_sales(raw)
     if not dry_run:
         root = f"{(output_root or default_output_root(spark)).rstrip('/')}/sales"
-        replace_table(file_failures(raw).where(F.col("bad_date_rows") > 0), f"{root}/refused_files")
-        replace_table(loaded, f"{root}/sales")
-        return read_back(spark, f"{root}/sales")
+        write_table(loaded, f"{root}/sales", if_exists)
+        write_table(file_failures(raw).where(F.col("bad_date_rows") > 0), f"{root}/refused_files", if_exists)
+        return loaded if if_exists == "append" else read_back(spark, f"{root}/sales")
     return loaded
 
 
@@ -241,9 +244,10 @@ def sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedup_rows(_raw(spark, source_dir).select(*RAW_COLUMNS))
 
 
-def sales_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated sales with defaulted amounts and typed dates; a malformed date fails the query."""
-    return clean_sound_sales(spark, _raw(spark, source_dir))
+def sales_clean(spark: SparkSession, source_dir: str, output_root: str | None = None, dry_run: bool = False,
+                strict: bool = False) -> DataFrame:
+    """Deduplicated sales with defaulted amounts and typed dates; rows with a malformed date are set aside."""
+    return clean_sound_sales(spark, _raw(spark, source_dir), output_root, dry_run, strict)
 
 
 def sales_file_failures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,9 +256,9 @@ def sales_file_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_etl_load(spark: SparkSession, source_dir: str, output_root: str | None = None,
-                   dry_run: bool = False) -> DataFrame:
-    """Strict per-file sales load: refuse files with malformed dates, replace the sales table."""
-    return load_sales_table(spark, _raw(spark, source_dir), output_root, dry_run)
+                   dry_run: bool = False, if_exists: str = "replace") -> DataFrame:
+    """Strict per-file sales load: refuse files with malformed dates, write the sales table."""
+    return load_sales_table(spark, _raw(spark, source_dir), output_root, dry_run, if_exists)
 
 
 def sales_standardize(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -235,6 +235,6 @@ def warehouse_constraint_violations(spark: SparkSession, source_dir: str) -> Dat
 
 
 def sales_warehouse_load(spark: SparkSession, source_dir: str, output_root: str | None = None,
-                         dry_run: bool = False) -> DataFrame:
+                         dry_run: bool = False, strict: bool = False) -> DataFrame:
     """Build the star schema, check every rule, then replace dimensions and fact."""
-    return reload_warehouse(spark, _raw(spark, source_dir), output_root, dry_run)
+    return reload_warehouse(spark, _raw(spark, source_dir), output_root, dry_run, strict)

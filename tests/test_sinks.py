@@ -80,7 +80,7 @@ def test_scale_settings_apply_and_restore(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_command_line_runner_writes_results_and_honours_dry_run(spark, small_dir, scratch_dir):
+def test_command_line_runner_writes_results_and_honours_dry_run(spark, small_dir, medium_dir, scratch_dir):
     from quarry import cli
 
     out = os.path.join(scratch_dir, "levels")
@@ -88,4 +88,12 @@ def test_command_line_runner_writes_results_and_honours_dry_run(spark, small_dir
     assert spark.read.parquet(out).count() == result.count() > 0
     cli.run(spark, "sales_etl_load", small_dir, output=os.path.join(scratch_dir, "tables"), dry_run=True)
     assert not os.path.exists(os.path.join(scratch_dir, "tables"))
+    place = os.path.join(scratch_dir, "tables")
+    size = cli.run(spark, "sales_etl_load", small_dir, place).count()
+    cli.run(spark, "sales_etl_load", small_dir, place, if_exists="append")
+    assert read_back(spark, f"{place}/sales/sales").count() == 2 * size > 0
+    with pytest.raises(Exception, match="malformed order_date"):
+        cli.run(spark, "sales_clean", medium_dir, place, strict=True).collect()
+    with pytest.raises(ValueError, match="no parameter strict"):
+        cli.run(spark, "log_level_counts", small_dir, strict=True)
     assert "daily_revenue_mart" in cli.JOBS and "models_from_tables" not in cli.JOBS
