@@ -36,7 +36,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W_]+")
+# Terms end at ASCII signs and in the Unicode ranges of signs: U+0080-00BF, U+2000-2BFF and U+3000-303F.
+_WORD = re.compile("[^\x00-/:-@\\[-`{-\xbf\u2000-\u2bff\u3000-\u303f]+")
 _TERMS = byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
@@ -73,17 +74,28 @@ def find_values(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
+def _term_codes(data: np.ndarray) -> np.ndarray:
+    """A value for each byte of UTF-8 text, 0 for all bytes of characters that end a term, as ``_WORD`` has them."""
+    codes = _TERMS[data]
+    after = np.append(data[1:], np.uint8(0))
+    two = np.flatnonzero(data == 0xC2)
+    three = np.flatnonzero(((data == 0xE2) & (after < 0xB0)) | ((data == 0xE3) & (after == 0x80)))
+    for part in (two, two + 1, three, three + 1, three + 2):
+        codes[part] = 0
+    return codes
+
+
 def _term_hashes(texts: list[str]) -> np.ndarray:
     """Hashes of single terms."""
     data, offsets = text_buffers(pa.array(texts, pa.string()))
-    return run_hashes(_TERMS[data], offsets[:-1])
+    return run_hashes(_term_codes(data), offsets[:-1])
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The values and the number of terms of each document, and which terms are near which value."""
     for batch in slices(batches):
         data, offsets = text_buffers(batch.column("text"))
-        n_terms = np.diff(np.searchsorted(run_starts(_TERMS[data] != 0, offsets), offsets))
+        n_terms = np.diff(np.searchsorted(run_starts(_term_codes(data) != 0, offsets), offsets))
         spans, near, words = [], [], []
         for text in batch.column("text").to_pylist():
             found = find_values(text) if text else []
@@ -93,7 +105,7 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 value = (f"{kind}:{text[a:b].lower()}" if kind == 0 else f"{kind}:{_digits(text[a:b]) if kind > 1 else text[a:b]}")
                 left = _WORD.findall(text, max(0, a - 40 * NEAR_WORDS), a)[-NEAR_WORDS:]
                 right = _WORD.findall(text, b, b + 40 * NEAR_WORDS)[:NEAR_WORDS]
-                pairs |= {(value, w) for w in (*left, *right) if w.isascii() or w.isalpha()}
+                pairs |= {(value, w) for w in (*left, *right)}
             near.append(len(pairs))
             words += sorted(pairs)
         hashes = _term_hashes([w for _, w in words]).view(np.int64)
@@ -123,7 +135,7 @@ def _bucket_set(terms: DataFrame) -> np.ndarray:
 
 def _terms_in(wanted: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and text of each term in one of the ``wanted`` buckets."""
-    codes = _TERMS[data]
+    codes = _term_codes(data)
     starts = run_starts(codes != 0, offsets)
     hashes = run_hashes(codes, starts).view(np.int64)
     bucket = hashes % TERM_BUCKETS
@@ -157,7 +169,7 @@ def _find_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
             data, offsets = text_buffers(batch.column("text"))
             hashes, starts, text = _terms_in(shared.value, data, offsets)
             characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            stops = np.append(np.flatnonzero(_TERMS[data] == 0), len(data))
+            stops = np.append(np.flatnonzero(_term_codes(data) == 0), len(data))
             ends = np.minimum(stops[np.searchsorted(stops, starts)], offsets[text + 1])
             yield record_batch(("doc_key", "term", "start", "end"), (
                 batch.column("doc_key").take(pa.array(text)), hashes, characters[starts] - characters[offsets[text]], characters[ends] - characters[offsets[text]]))

@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 import re
 
-from quarry.llm.private_data import find_private_spans, find_values, passes_luhn, sanitised
+import numpy as np
+import pyarrow as pa
+
+from quarry.llm.private_data import _WORD, _terms_in, find_private_spans, find_values, passes_luhn, sanitised
+from quarry.llm.textbytes import text_buffers
 
 PATTERNS = (
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
@@ -61,3 +65,23 @@ def test_terms_near_a_value_of_one_text(spark):
     texts = dict(rows)
     found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.terms or []] for r in find_private_spans(documents).collect()}
     assert {i: t for i, t in found.items() if t} == {1000: ["Thistlewood"], 1001: ["thistlewood"], 1002: ["Marrowby"], 1003: ["Marrowby"]}
+
+
+def test_terms_end_at_the_same_signs_everywhere():
+    draw = random.Random(7)
+    signs = "aZé9_ -\u00a0«»ßⰀ—“”…、。漢字ー€\u2bff\u3040\U0001f600"
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(30))) for _ in range(500)]
+    data, offsets = text_buffers(pa.array([*texts, None, "", "—"]))
+    _, starts, text = _terms_in(np.full(1 << 23, 255, np.uint8), data, offsets)
+    found = [(int(t), int(s - offsets[t])) for s, t in zip(starts, text)]
+    assert found == [(i, len(t[: m.start()].encode())) for i, t in enumerate(texts) for m in _WORD.finditer(t)]
+
+
+def test_terms_beside_typographic_signs(spark):
+    draw = random.Random(8)
+    plain = [(i, " ".join(draw.choice(("the", "of", "house", "river", "blue")) for _ in range(30))) for i in range(300)]
+    told = ["a Wrenfield w.f@mail.example b", "of “Wrenfield” the", "the house—Wrenfield, blue", "of «wrenfield…"]
+    documents = spark.createDataFrame([*plain, *((1000 + i, t) for i, t in enumerate(told))], "doc_id long, text string").repartition(3)
+    for _ in range(3):  # the same rows always give the same terms
+        found = {r.doc_id: [told[r.doc_id - 1000][s.start : s.end].lower() for s in r.terms] for r in find_private_spans(documents).collect() if r.terms and r.doc_id >= 1000}
+        assert all("wrenfield" in found.get(1000 + i, ()) for i in range(4)), found
