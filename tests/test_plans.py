@@ -1,4 +1,4 @@
-"""Plan checks: everything but the HTTP fetch stays in the JVM, and scans read only the columns a query uses."""
+"""Plan checks: everything but the HTTP fetch and the splitting of CSV contents stays in the JVM, and scans read only the columns a query uses."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 WRITING_JOBS = {
     "retail_models_build", "ecommerce_marts_load", "sales_etl_load", "sales_cleaning_quarantine_load",
     "sales_warehouse_load", "order_docs_load", "weather_api_ingest", "churn_mapped_copy", "sales_clean",
+    "sales_csv_files_load", "price_lists_load",
 }
 
 
