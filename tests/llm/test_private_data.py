@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.private_data import _WORD, _terms_in, find_private_spans, find_values, passes_luhn, sanitised
+from quarry.llm.private_data import _WORD, _terms_in, find_private_spans, find_values, passes_luhn, private_data, sanitised
 from quarry.llm.textbytes import text_buffers
 
 PATTERNS = (
@@ -31,6 +32,16 @@ def test_values_equal_the_patterns():
     assert find_values("a." * 300_000 + "1" * 300_000) == []
 
 
+def test_values_are_counted_by_kind(spark, scratch_dir):
+    rows = [(1, "4111 1111 1111 1111"), (2, "+1 555 010 9999 or 10.0.0.1 or 10.0.0.2"), (3, "b@mail.example c@mail.example"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in private_data(spark, scratch_dir).collect()}
+    assert {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in found.items()} == {
+        1: (0, 0, 1, 0), 2: (0, 2, 0, 1), 3: (2, 0, 0, 0), 4: (0, 0, 0, 0)}
+    listed = {1: "card:0:19", 2: "phone:0:15,ip:19:27,ip:31:39", 3: "email:0:14,email:15:29", 4: ""}
+    assert {i: r.base_sha256 for i, r in found.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in listed.items()}
+
+
 def test_terms_that_reveal_a_value(spark):
     draw = random.Random(2)
 
