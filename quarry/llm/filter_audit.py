@@ -5,6 +5,9 @@ join of its table with theirs, and what it would have removed had they not come
 order within that set doesn't matter, 80 pairs of a filter and a set of earlier ones describe all 120 orders of five
 filters, and one join computes all 80. Documents that pass every filter take no part in it.
 
+Tables with a row per document are joined by sorting. Spark judges them by their compressed files, which are many times
+smaller than the rows in memory, and would otherwise gather and broadcast them.
+
 Null texts count as empty. Repeated rows are documents of their own; a row without an id counts as the last one. An empty
 table gives an empty result. Labels are optional for each document; if one has several, each kind counts once.
 """
@@ -67,11 +70,11 @@ def failing_ids(tested: DataFrame, labels: DataFrame) -> DataFrame:
     """
     same = ("text_high", "text_low")
     firsts = tested.groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    copies = tested.join(firsts, ["doc_id", *same], "left_anti").withColumn("filter", F.lit(COPY))
+    copies = tested.join(firsts.hint("merge"), ["doc_id", *same], "left_anti").withColumn("filter", F.lit(COPY))
     by_text = tested.where("failed != ''").withColumn("filter", F.explode(F.split("failed", "")))
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    failing = by_text.unionByName(copies).join(known, "doc_id", "left")
+    failing = by_text.unionByName(copies).join(known.hint("merge"), "doc_id", "left")
     return stored(failing.select("filter", "row_id", "part", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic"))),
                   "failing-ids", partition_by="filter")
 
@@ -88,7 +91,7 @@ def removals(failing: DataFrame, names: Sequence[str] = FILTERS) -> DataFrame:
     without = _sets(names, lambda k, s: not s >> k & 1)
     holding = _sets(names, lambda k, s: s >> k & 1)
     candidates = failing.withColumn("before", F.explode(without[F.col("filter")]))
-    struck = failing.select("row_id", F.explode(holding[F.col("filter")]).alias("before"))
+    struck = failing.select("row_id", F.explode(holding[F.col("filter")]).alias("before")).hint("merge")
     removed = candidates.join(struck, ["row_id", "before"], "left_anti").withColumn("here", F.lit(1))
     redundant = candidates.join(struck, ["row_id", "before"], "left_semi").withColumn("here", F.lit(0))
     counts = {"removed": F.col("here") == 1, "redundant": F.col("here") == 0,

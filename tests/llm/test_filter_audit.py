@@ -7,7 +7,8 @@ import re
 from collections import Counter
 from itertools import permutations
 
-from quarry.llm.filter_audit import FILTERS, apply_filters, audit_orders, failing_ids, filter_audit
+from quarry.llm.filter_audit import FILTERS, apply_filters, audit_orders, failing_ids, filter_audit, removals
+from quarry.llm.stored import stored
 
 COLUMNS = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 
@@ -66,6 +67,21 @@ def test_same_counts_as_applying_every_order(spark):
     assert audit_orders(none, failing_ids(none, spark.createDataFrame([], "doc_id long, quality int, toxic int"))).collect() == []
 
 
+def test_tables_of_documents_are_not_broadcast(spark, monkeypatch, capsys):
+    plans = []
+
+    def kept(rows, label, partition_by=None):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(rows, label, partition_by)
+
+    monkeypatch.setattr("quarry.llm.filter_audit.stored", kept)
+    documents = spark.createDataFrame([(1, "aa", "few words"), (2, "aa", "few words")], "doc_id long, lang string, text string")
+    failing = failing_ids(apply_filters(documents), spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int"))
+    kept(removals(failing), "removals")
+    assert all("Broadcast" not in plan for plan in plans) and [plan.count("SortMergeJoin") for plan in plans[:2]] == [0, 2]
+
+
 def test_all_documents(spark, small_dir):
     read = lambda name, *columns: [tuple(r) for r in spark.read.parquet(f"{small_dir}/{name}.parquet").select(*columns).collect()]
     assert found(filter_audit(spark, small_dir)) == brute_force(read("documents", "doc_id", "lang", "text"), read("labels", "doc_id", "quality", "toxic"))
