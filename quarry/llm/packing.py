@@ -28,6 +28,7 @@ from quarry.llm.tokens import WordTokenizer
 from quarry.sources.tables import read_table
 
 WINDOW = 4096
+ENCODED_AT_ONCE = 1 << 19  # bytes of text; encoding takes many times as much memory
 END_TOKEN = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 _tokenizers: dict[str, WordTokenizer] = {}  # a Python worker runs many tasks
@@ -82,7 +83,7 @@ def _pieces(path: str, window: int, end_token: int):
             _tokenizers[path] = WordTokenizer(path)
         task, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         end = np.array([end_token], np.uint32)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=ENCODED_AT_ONCE):
             ids, bounds = _tokenizers[path].encode(batch.column("text"))
             rows, found = [], []
             for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):

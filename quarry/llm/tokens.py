@@ -38,8 +38,8 @@ class WordTokenizer:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         self._words = np.zeros(SLOTS, np.uint64)
-        self._sizes = np.zeros(SLOTS, np.int64)
-        self._ids = np.zeros((SLOTS, WIDTH), np.uint32)
+        self._sizes = np.zeros(SLOTS, np.uint8)
+        self._ids = np.zeros((SLOTS, WIDTH), np.min_scalar_type(len(self._ends_word) - 1))
 
     def _encode(self, text: str) -> list[int]:
         return self._whole.encode(text, add_special_tokens=False).ids
@@ -78,7 +78,7 @@ class WordTokenizer:
         stops = np.append(starts, len(data))
         chosen = np.flatnonzero(~known)[place]
         new_ids, new_sizes = self._encode_words([bytes(data[a:b]).rstrip(WHITESPACE).decode() for a, b in zip(starts[chosen], stops[chosen + 1])])
-        sizes = np.where(known, self._sizes[slots], 0)
+        sizes = np.where(known, self._sizes[slots], 0).astype(np.int64)
         sizes[~known] = new_sizes[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = np.empty(ends[-1], np.uint32)

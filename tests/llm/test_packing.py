@@ -66,3 +66,8 @@ def test_every_id_has_one_place(spark):
         used += 1
     assert used <= found["length"].sum() // 4096 * 1.02 + 2
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).collect() == []
+
+
+def test_remembered_words_take_little_memory():
+    words = WordTokenizer(PATH)
+    assert words._words.nbytes + words._sizes.nbytes + words._ids.nbytes < 32 << 20
