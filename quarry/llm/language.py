@@ -107,19 +107,29 @@ def fit_language_model(labelled: DataFrame, max_documents_per_language: int = 15
                          tuple(c for _, c in per_language), -np.log2(weight / weight.sum()))
 
 
-def code_lengths(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits of the last symbol of every run of ORDER + 1 symbols, by escapes through ever shorter contexts."""
+def _with_escapes(own: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Probabilities of the next symbol per context: from its counts ``own``, or by an escape to the shorter one's ``below``."""
+    total, kinds = own.sum(1, keepdims=True), (own > 0).sum(1, keepdims=True)
+    left = np.where(own > 0, 0, below).sum(1, keepdims=True)
+    escaped = below * (kinds / np.maximum(total + kinds, 1)) / np.maximum(left, 1e-9)
+    return np.where(total == 0, below, np.where(own > 0, own / np.maximum(total + kinds, 1), escaped))
+
+
+def code_length_parts(runs: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """:func:`code_lengths` in SYMBOLS equal parts, one per first symbol of a run, so that few are in memory at once."""
     full = np.zeros(SYMBOLS ** (ORDER + 1), np.float32)
     full[runs] = counts
     shorter = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-    for order in range(ORDER + 1):
+    for order in range(ORDER):
         own = full.reshape(-1, SYMBOLS**order, SYMBOLS).sum(0)  # what followed each context of this order
-        total, kinds = own.sum(1, keepdims=True), (own > 0).sum(1, keepdims=True)
-        below = np.tile(shorter, (len(own) // len(shorter), 1))
-        left = np.where(own > 0, 0, below).sum(1, keepdims=True)
-        escaped = below * (kinds / np.maximum(total + kinds, 1)) / np.maximum(left, 1e-9)
-        shorter = np.where(total == 0, below, np.where(own > 0, own / np.maximum(total + kinds, 1), escaped))
-    return -np.log2(np.maximum(shorter, 1e-12)).ravel()
+        shorter = _with_escapes(own, np.tile(shorter, (len(own) // len(shorter), 1)))
+    for own in full.reshape(SYMBOLS, -1, SYMBOLS):
+        yield -np.log2(np.maximum(_with_escapes(own, shorter), 1e-12)).ravel()
+
+
+def code_lengths(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Bits of the last symbol of every run of ORDER + 1 symbols, by escapes through ever shorter contexts."""
+    return np.concatenate(list(code_length_parts(runs, counts)))
 
 
 _compiled: dict[str, np.ndarray] = {}  # the last model's table; a Python worker runs many tasks
@@ -127,10 +137,11 @@ _compiled: dict[str, np.ndarray] = {}  # the last model's table; a Python worker
 
 def _table(model: LanguageModel) -> np.ndarray:
     if model.key not in _compiled:
+        _compiled.clear()
         table = np.empty((SYMBOLS ** (ORDER + 1), len(model.languages)), np.int16)
         for k, (runs, counts) in enumerate(zip(model.runs, model.counts)):
-            table[:, k] = np.rint(code_lengths(runs, counts) / BITS_PER_UNIT)
-        _compiled.clear()
+            for part, bits in zip(np.split(table, SYMBOLS), code_length_parts(runs, counts)):
+                part[:, k] = np.rint(bits / BITS_PER_UNIT)
         _compiled[model.key] = table
     return _compiled[model.key]
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from quarry.llm.language import ORDER, SYMBOLS, code_lengths, fit_language_model, predict_languages
+from quarry.llm.language import ORDER, SYMBOLS, LanguageModel, _table, code_lengths, fit_language_model, predict_languages
 
 # Invented languages: words drawn from these syllables.
 SYLLABLES = {"aa": "ka to mi ne su".split(), "bb": "str ung ech loh".split(), "cc": "éo çu là où".split()}
@@ -24,6 +25,19 @@ def test_code_lengths_of_each_context_are_a_distribution():
     assert np.allclose(np.exp2(-bits.reshape(-1, SYMBOLS).astype(float)).sum(1), 1, atol=1e-3)
 
 
+def test_building_the_table_of_a_model_takes_little_memory_besides_it():
+    runs = np.unique(np.random.default_rng(3).integers(0, SYMBOLS ** (ORDER + 1), 50000))
+    model = LanguageModel("two", ("aa", "bb"), np.zeros(256, np.uint8), (runs, runs[::2]), (runs % 9 + 1, runs[::2] % 5 + 1), np.ones(2))
+    tracemalloc.start()
+    try:
+        table = _table(model)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(table[:, 1], np.rint(code_lengths(runs[::2], runs[::2] % 5 + 1) * 256))
+    assert peak - table.nbytes < 60e6
+
+
 def test_unseen_texts_get_their_language(spark):
     draw = random.Random(4)
     labelled = [(text(x, draw), x) for x in SYLLABLES for _ in range(40)] + [(None, "aa"), ("no label", None)]
