@@ -20,7 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_host
-from quarry.plans.logs import LOG_INCREMENTAL_LOAD_SQL, PARSED_COLUMNS, activity_by, incremental_appends, level_counts, parse_lines, reject_lines
+from quarry.plans.logs import (
+    LOG_INCREMENTAL_LOAD_SQL,
+    PARSED_COLUMNS,
+    REJECTION_REASON,
+    activity_by,
+    incremental_appends,
+    level_counts,
+    marks_before_each_arrival,
+    parse_lines,
+    tag_lines,
+)
 from quarry.session import default_output_root, fresh_location
 from quarry.sinks.runs import RUN_COLUMN, read_run, read_runs, write_run
 from quarry.sinks.tables import replace_table
@@ -99,26 +109,35 @@ def load_increment(
     marks are neither read nor changed (every new row is appended, still ordered by arrival within the run).
     With ``cumulative``, the marts cover all runs instead of this one. ``after_append`` is called between the append and the mark write. Returns the rows this run appended.
     """
-    events = parse_lines(lines, keep=("arrived_at",))
     marks = saved_marks(spark, root, run_id) if use_state else None
-    appended = incremental_appends(events, marks)
     if dry_run:
-        return appended
-    write_run(appended, f"{root}/{EVENTS}", run_id)
-    write_run(reject_lines(lines), f"{root}/{REJECTED}", run_id)
-    new_rows = read_run(spark, f"{root}/{EVENTS}", run_id, appended.schema)
-    write_run(run_totals(new_rows), f"{root}/{TOTALS}", run_id)
-    if cumulative:
-        for mart, column in MARTS.items():
-            replace_table(_cumulative_mart(cumulative_totals(spark, root), mart, column), f"{root}/{MART_TABLES[mart]}")
-    else:
-        replace_table(level_counts(new_rows), f"{root}/level_counts")
-        replace_table(activity_by(new_rows, "user_id"), f"{root}/user_activity")
-        replace_table(activity_by(new_rows, "product_id"), f"{root}/product_events")
-    if after_append is not None:
-        after_append(run_id)
-    if use_state:
-        write_run(next_marks(events, marks), f"{root}/{MARKS}", run_id)
+        return incremental_appends(parse_lines(lines, keep=("arrived_at",)), marks)
+    # Every table below needs the parsed lines, so they are kept until all are written.
+    parsed = tag_lines(lines).persist()
+    events = parsed.where("matched").select(*PARSED_COLUMNS, "arrived_at")
+    arrival_marks = marks_before_each_arrival(events, split_host("log_file")).persist()
+    try:
+        arrival_marks.count()  # once its size is known, Spark can join this small table without moving the events
+        appended = incremental_appends(events, marks, arrival_marks)
+        write_run(appended, f"{root}/{EVENTS}", run_id)
+        rejected = parsed.where("not matched").select("log_file", "line_number", "raw_line", F.lit(REJECTION_REASON).alias("rejection_reason"))
+        write_run(rejected, f"{root}/{REJECTED}", run_id)
+        new_rows = read_run(spark, f"{root}/{EVENTS}", run_id, appended.schema)
+        write_run(run_totals(new_rows), f"{root}/{TOTALS}", run_id)
+        if cumulative:
+            for mart, column in MARTS.items():
+                replace_table(_cumulative_mart(cumulative_totals(spark, root), mart, column), f"{root}/{MART_TABLES[mart]}")
+        else:
+            replace_table(level_counts(new_rows), f"{root}/level_counts")
+            replace_table(activity_by(new_rows, "user_id"), f"{root}/user_activity")
+            replace_table(activity_by(new_rows, "product_id"), f"{root}/product_events")
+        if after_append is not None:
+            after_append(run_id)
+        if use_state:
+            write_run(next_marks(events, marks), f"{root}/{MARKS}", run_id)
+    finally:
+        arrival_marks.unpersist()
+        parsed.unpersist()
     return new_rows
 
 

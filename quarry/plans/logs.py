@@ -41,7 +41,10 @@ def parse_columns(value: Column) -> dict[str, Column]:
     rejects impossible times.
     """
     line = strip_outer(value)
-    parts = F.split(line, " ", 4)
+    return _fields(line, F.split(line, " ", 4))
+
+
+def _fields(line: Column, parts: Column) -> dict[str, Column]:
     date, clock, level, message = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3, 4))
     head = F.concat(date, F.lit(" "), clock)
     matched = (F.size(parts) == 4) & head.rlike(TIME_TEXT_PATTERN) & level.rlike(LEVEL_PATTERN)
@@ -85,6 +88,25 @@ def reject_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def tag_lines(lines: DataFrame) -> DataFrame:
+    """All lines with their parsed fields and whether they ``matched``: :func:`parse_lines` and :func:`reject_lines` in one
+    pass, for callers that keep the result. An impossible time fails the query.
+
+    Log text compresses so well that a few small files can hold very many lines, so lines that would leave cores idle are
+    spread first. Each step is a column of its own, so it runs once per line.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(2 * cores, "log_file", "line_number")
+    steps = lines.withColumn("line", strip_outer("value")).withColumn("parts", F.split("line", " ", 4))
+    cols = _fields(F.col("line"), F.col("parts"))
+    steps = steps.withColumn("matched", cols["matched"])
+    return steps.select(
+        "log_file", "line_number", F.when(F.col("matched"), cols["log_time"]).alias("log_time"),
+        *[cols[c].alias(c) for c in ("log_level", "message", "user_id", "product_id")], "arrived_at", "matched",
+        F.when(~F.col("matched"), F.col("line")).alias("raw_line"))
+
+
 def level_counts(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("log_level")
@@ -178,16 +200,17 @@ def marks_before_each_arrival(events: DataFrame, host: Column) -> DataFrame:
     return per_arrival.select("host", "arrived_at", F.max("arrival_max").over(earlier).alias("prior_mark"))
 
 
-def incremental_appends(events: DataFrame, start_marks: DataFrame | None = None) -> DataFrame:
+def incremental_appends(events: DataFrame, start_marks: DataFrame | None = None, arrival_marks: DataFrame | None = None) -> DataFrame:
     """Rows each per-host incremental run appends, for every arrival at once.
 
     ``events`` are parsed rows carrying ``arrived_at``. ``start_marks`` optionally gives ``(host, last_log_time)``
     saved by earlier runs, and ``last_arrival`` and ``mark_before`` for lines of an arrival that an earlier run has
     begun (see :mod:`quarry.plans.log_load`). A row is kept when its time is after both the saved mark and every time
-    of its host's earlier arrivals; rows of one arrival are not compared with each other.
+    of its host's earlier arrivals; rows of one arrival are not compared with each other. ``arrival_marks``: the result of
+    :func:`marks_before_each_arrival` for ``events``, if the caller has it already.
     """
     with_host = events.withColumn("host", split_host("log_file"))
-    marks = marks_before_each_arrival(with_host, F.col("host"))
+    marks = marks_before_each_arrival(with_host, F.col("host")) if arrival_marks is None else arrival_marks
     joined = with_host.join(marks, ["host", "arrived_at"], "left")
     mark = F.col("prior_mark")
     if start_marks is not None:

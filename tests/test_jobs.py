@@ -324,3 +324,19 @@ def test_refused_order_lines_and_sales_are_stored_with_their_reason(spark, mediu
     assert kept.count() + broken.count() == warehouse.build_star(raw)["fact_sales"].count()
     assert kept.count() == kept.select("order_id").distinct().count() > 0
     assert broken.where("size(broken_rules) = 0").count() == 0
+
+
+def test_log_load_reads_and_parses_each_line_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(value):
+        read.add(1)
+        return value
+
+    rows = [("a/x.log", n, f"2025-01-01 10:00:{n:02d} INFO started user_id={n}", dt.datetime(2025, 1, 1, 11)) for n in range(20)]
+    rows.append(("a/x.log", 20, "no log line", dt.datetime(2025, 1, 1, 11)))
+    lines = _log_lines(spark, rows)
+    new = log_load.load_increment(spark, lines.withColumn("value", F.udf(note, "string")("value")), scratch_dir, 0)
+    assert new.count() == 20
+    assert spark.read.parquet(f"{scratch_dir}/rejected_lines").select("line_number", "raw_line").collect() == [(20, "no log line")]
+    assert read.value == len(rows)
