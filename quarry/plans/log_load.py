log_replay_after_stop: take the marts of a log run from its totals

Symptom: each run of the log load read its stored events four times: for the run totals and again for the level, user and product marts, which hold the same counts.
Evidence: log_replay_after_stop on 1.8 million lines read 27.1 million rows in 183 stages; the three marts of each of the five runs scanned and grouped about 430,000 events each.
Fix: the events are grouped once, into the run totals; the marts are sorted from these far fewer rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1132 -> 826 s, shuffle 0.53 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 6.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 5182 -> 3075 s, shuffle 9.64 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 44.25 -> 37.44 GB, longest task 51 -> 25 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 1206 -> 814 s, shuffle 0.53 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 6.24 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 101 -> 72 MB.

@@ -72,14 +72,26 @@ def cumulative_totals(spark: SparkSession, root: str) -> DataFrame:
         F.sum("event_count").alias("event_count"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
-def _cumulative_mart(totals: DataFrame, mart: str, column: str) -> DataFrame:
-    """One mart in the columns of its single-run form."""
+def _mart_rows(totals: DataFrame, mart: str) -> DataFrame:
+    """The rows of one mart in ``totals``, in the columns of its table."""
+    column = MARTS[mart]
     rows = totals.where(F.col("mart") == mart)
     if column == "log_level":
         return rows.select(F.col("item").alias(column), "event_count")
     return rows.select(F.col("item").cast("bigint").alias(column), "event_count", "first_seen", "last_seen")
 
 
+def replace_marts(new_rows: DataFrame, totals: DataFrame, root: str) -> None:
+    """Replace the marts with those of ``new_rows``, taken from their ``totals`` (see :func:`run_totals`)."""
+    totals = totals.persist()  # sorting a mart reads its rows twice
+    try:
+        replace_table(level_counts(new_rows, _mart_rows(totals, "log_level_counts")), f"{root}/level_counts")
+        replace_table(activity_by(new_rows, "user_id", _mart_rows(totals, "user_activity")), f"{root}/user_activity")
+        replace_table(activity_by(new_rows, "product_id", _mart_rows(totals, "product_events")), f"{root}/product_events")
+    finally:
+        totals.unpersist()
+
+
 def next_marks(events: DataFrame, marks: DataFrame | None) -> DataFrame:
     """The marks after ``events``, in the columns of :func:`saved_marks`."""
     arrivals = events.groupBy(split_host("log_file").alias("host"), "arrived_at").agg(F.max("log_time").alias("newest"))
@@ -123,14 +135,13 @@ def load_increment(
         rejected = parsed.where("not matched").select("log_file", "line_number", "raw_line", F.lit(REJECTION_REASON).alias("rejection_reason"))
         write_run(rejected, f"{root}/{REJECTED}", run_id)
         new_rows = read_run(spark, f"{root}/{EVENTS}", run_id, appended.schema)
-        write_run(run_totals(new_rows), f"{root}/{TOTALS}", run_id)
+        totals = run_totals(new_rows)
+        write_run(totals, f"{root}/{TOTALS}", run_id)
         if cumulative:
-            for mart, column in MARTS.items():
-                replace_table(_cumulative_mart(cumulative_totals(spark, root), mart, column), f"{root}/{MART_TABLES[mart]}")
+            for mart in MARTS:
+                replace_table(_mart_rows(cumulative_totals(spark, root), mart), f"{root}/{MART_TABLES[mart]}")
         else:
-            replace_table(level_counts(new_rows), f"{root}/level_counts")
-            replace_table(activity_by(new_rows, "user_id"), f"{root}/user_activity")
-            replace_table(activity_by(new_rows, "product_id"), f"{root}/product_events")
+            replace_marts(new_rows, read_run(spark, f"{root}/{TOTALS}", run_id, totals.schema), root)
         if after_append is not None:
             after_append(run_id)
         if use_state:

@@ -107,26 +107,23 @@ def tag_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.col("matched"), F.col("line")).alias("raw_line"))
 
 
-def level_counts(events: DataFrame) -> DataFrame:
-    return (
-        events.groupBy("log_level")
-        .agg(F.count(F.lit(1)).alias("event_count"))
-        .orderBy(F.col("event_count").desc(), F.col("log_level").asc())
-    )
-
-
-def activity_by(events: DataFrame, key: str) -> DataFrame:
-    """Per non-null ``key``: event count and first and last event time, busiest first."""
-    return (
-        events.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
+def level_counts(events: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Event count per level, most frequent first. ``totals``: the same rows in any order, if the caller has them already."""
+    if totals is None:
+        totals = events.groupBy("log_level").agg(F.count(F.lit(1)).alias("event_count"))
+    return totals.orderBy(F.col("event_count").desc(), F.col("log_level").asc())
+
+
+def activity_by(events: DataFrame, key: str, totals: DataFrame | None = None) -> DataFrame:
+    """Per non-null ``key``: event count and first and last event time, busiest first. ``totals``: the same rows in any
+    order, if the caller has them already."""
+    if totals is None:
+        totals = events.where(F.col(key).isNotNull()).groupBy(key).agg(
             F.count(F.lit(1)).alias("event_count"),
             F.min("log_time").alias("first_seen"),
             F.max("log_time").alias("last_seen"),
         )
-        .orderBy(F.col("event_count").desc(), F.col(key).asc())
-    )
+    return totals.orderBy(F.col("event_count").desc(), F.col(key).asc())
 
 
 def daily_level_counts(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import DataQualityError
-from quarry.plans import commerce, log_load, order_docs, retail_checks, sales, warehouse
+from quarry.plans import commerce, log_load, logs, order_docs, retail_checks, sales, warehouse
 from quarry.sinks.delimited import read_csv
 
 SALES_SCHEMA = (
@@ -340,3 +340,32 @@ def test_log_load_reads_and_parses_each_line_once(spark, scratch_dir):
     assert new.count() == 20
     assert spark.read.parquet(f"{scratch_dir}/rejected_lines").select("line_number", "raw_line").collect() == [(20, "no log line")]
     assert read.value == len(rows)
+
+
+def test_marts_of_a_log_run_are_right_and_read_its_events_once(spark, scratch_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(level):
+        read.add(1)
+        return level
+
+    def counted(*args):
+        rows = read_run(*args)
+        return rows.withColumn("log_level", F.udf(note, "string")("log_level")) if "log_level" in rows.columns else rows
+
+    read_run = log_load.read_run
+    monkeypatch.setattr(log_load, "read_run", counted)
+    at = dt.datetime(2025, 1, 1, 11)
+    texts = ["INFO a user_id=2", "INFO a user_id=2", "WARN b user_id=10 product_id=7", "INFO no ids", "ERROR c user_id=99999999999999999999", "?! no level", None]
+    rows = [("a/x.log", n, text and f"2025-01-01 10:00:0{n} {text}", at) for n, text in enumerate(texts)]
+    log_load.load_increment(spark, _log_lines(spark, rows + rows[:1]), scratch_dir, 0)
+    assert read.value == 6
+    events = log_load.appended_events(spark, scratch_dir)
+    marts = {"level_counts": logs.level_counts(events), "user_activity": logs.activity_by(events, "user_id"), "product_events": logs.activity_by(events, "product_id")}
+    for name, expected in marts.items():
+        stored = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert stored.dtypes == expected.dtypes and sorted(stored.collect()) == sorted(expected.collect())
+    assert [tuple(r)[:2] for r in marts["user_activity"].collect()] == [(2, 3), (10, 1)]
+
+    log_load.load_increment(spark, _log_lines(spark, rows[-1:]), scratch_dir, 1)
+    assert [spark.read.parquet(f"{scratch_dir}/{name}").count() for name in marts] == [0, 0, 0]
