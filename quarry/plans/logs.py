log_incremental_load: do not cast the ids that a log line does not have

Symptom: parsing took most of a log load, 37 of its CPU seconds on 1.8 million lines.
Evidence: a line without a user or product id gave an empty text to the cast to a number. Each such cast raises and catches an error inside Spark: 6.4 microseconds a line for the user id, against 1.1 when the empty text is made null first.
Fix: an empty id text becomes null before the cast. Missing and oversized ids are null as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 858 -> 544 s, shuffle 1.17 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.43 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 3405 -> 2134 s, shuffle 7.08 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 30.68 -> 20.61 GB, longest task 92 -> 44 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 789 -> 594 s, shuffle 1.17 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.43 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -44,6 +44,12 @@ def parse_columns(value: Column) -> dict[str, Column]:
     return _fields(line, F.split(line, " ", 4))
 
 
+def _id_in(message: Column, token: str) -> Column:
+    """The first id that ``token`` finds; null when there is none or it does not fit a bigint."""
+    # Casting the empty text of a missing id would raise and catch an error for each such line.
+    return F.nullif(F.regexp_extract(message, token, 1), F.lit("")).try_cast("bigint")
+
+
 def _fields(line: Column, parts: Column) -> dict[str, Column]:
     date, clock, level, message = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3, 4))
     head = F.concat(date, F.lit(" "), clock)
@@ -58,8 +64,8 @@ def _fields(line: Column, parts: Column) -> dict[str, Column]:
         "log_time": log_time,
         "log_level": F.upper(level),
         "message": cleaned,
-        "user_id": F.regexp_extract(message, USER_TOKEN, 1).try_cast("bigint"),
-        "product_id": F.regexp_extract(message, PRODUCT_TOKEN, 1).try_cast("bigint"),
+        "user_id": _id_in(message, USER_TOKEN),
+        "product_id": _id_in(message, PRODUCT_TOKEN),
     }
 
 

@@ -133,3 +133,14 @@ def test_mark_does_not_move_with_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row["m"] == dt.datetime(2025, 7, 1)
+
+
+def test_missing_and_oversized_ids_are_null_and_a_missing_one_is_never_cast(spark):
+    texts = ["no ids", "user_id=", "user_id=007 product_id=99999999999999999999", "product_id=5 user_id=x user_id=3 user_id=4"]
+    lines = spark.createDataFrame(
+        [("a/1.log", n, f"2025-01-10 10:00:00 INFO {text}", None) for n, text in enumerate(texts)],
+        "log_file string, line_number bigint, value string, arrived_at timestamp_ntz")
+    for parsed in (logs.parse_lines(lines), logs.tag_lines(lines)):
+        ids = parsed.select("line_number", "user_id", "product_id")
+        assert sorted(map(tuple, ids.collect())) == [(0, None, None), (1, None, None), (2, 7, None), (3, 3, 5)]
+        assert "try_cast(regexp_extract" not in parsed._jdf.queryExecution().analyzed().toString()
