log_stream_load: save the marks of a log run without reading its lines again

Symptom: after writing its tables, each run of the log load went through all its parsed lines twice more to find the newest time of each arrival, which it had worked out before.
Evidence: in log_stream_load on 1.8 million lines, saving the marks of one micro-batch took 6 stages, 50 MB read from the cache, 3.7 MB of shuffle and up to 120 MB of execution memory in a task, to write 8 rows.
Fix: the newest time of each arrival is kept with the small table of marks per arrival, and the new marks come from there in one pass over it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 980 -> 753 s, shuffle 0.42 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 5.32 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 4176 -> 2613 s, shuffle 7.72 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 39.22 -> 31.90 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 1046 -> 748 s, shuffle 0.42 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 5.32 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 101 -> 72 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_host
@@ -92,15 +92,16 @@ def replace_marts(new_rows: DataFrame, totals: DataFrame, root: str) -> None:
         totals.unpersist()
 
 
-def next_marks(events: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """The marks after ``events``, in the columns of :func:`saved_marks`."""
-    arrivals = events.groupBy(split_host("log_file").alias("host"), "arrived_at").agg(F.max("log_time").alias("newest"))
+def next_marks(arrivals: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """The marks after ``arrivals`` (see :func:`quarry.plans.logs.marks_before_each_arrival`), in the columns of
+    :func:`saved_marks`."""
+    times = arrivals.select("host", "arrived_at", F.col("arrival_max").alias("newest"))
     if marks is not None:
-        arrivals = arrivals.union(marks.select("host", "last_arrival", "last_log_time")).union(
+        times = times.union(marks.select("host", "last_arrival", "last_log_time")).union(
             marks.where("mark_before is not null").select("host", F.lit(None).cast("timestamp_ntz"), "mark_before"))
-    last = arrivals.groupBy("host").agg(F.max("arrived_at").alias("last_arrival"))
+    last_arrival = F.max("arrived_at").over(Window.partitionBy("host"))
     earlier = F.col("arrived_at").isNull() | (F.col("arrived_at") < F.col("last_arrival"))
-    return arrivals.join(last, "host").groupBy("host").agg(
+    return times.where("host is not null").withColumn("last_arrival", last_arrival).groupBy("host").agg(
         F.max("newest").alias("last_log_time"), F.max("last_arrival").alias("last_arrival"),
         F.max(F.when(earlier, F.col("newest"))).alias("mark_before"))
 
@@ -145,7 +146,7 @@ def load_increment(
         if after_append is not None:
             after_append(run_id)
         if use_state:
-            write_run(next_marks(events, marks), f"{root}/{MARKS}", run_id)
+            write_run(next_marks(arrival_marks, marks), f"{root}/{MARKS}", run_id)
     finally:
         arrival_marks.unpersist()
         parsed.unpersist()

@@ -194,13 +194,14 @@ def next_mark(events: DataFrame, mark: dt.datetime | None) -> DataFrame:
 
 
 def marks_before_each_arrival(events: DataFrame, host: Column) -> DataFrame:
-    """``(host, arrived_at, prior_mark)``: the host's high-water mark before each of its arrivals.
+    """``(host, arrived_at, arrival_max, prior_mark)``: the newest time of each arrival of a host, and the host's high-water
+    mark before it.
 
     One row per (host, arrival) is aggregated first; the running maximum then runs over those small rows only.
     """
     per_arrival = events.groupBy(host.alias("host"), "arrived_at").agg(F.max("log_time").alias("arrival_max"))
     earlier = Window.partitionBy("host").orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-    return per_arrival.select("host", "arrived_at", F.max("arrival_max").over(earlier).alias("prior_mark"))
+    return per_arrival.select("host", "arrived_at", "arrival_max", F.max("arrival_max").over(earlier).alias("prior_mark"))
 
 
 def incremental_appends(events: DataFrame, start_marks: DataFrame | None = None, arrival_marks: DataFrame | None = None) -> DataFrame:

@@ -369,3 +369,19 @@ def test_marts_of_a_log_run_are_right_and_read_its_events_once(spark, scratch_di
 
     log_load.load_increment(spark, _log_lines(spark, rows[-1:]), scratch_dir, 1)
     assert [spark.read.parquet(f"{scratch_dir}/{name}").count() for name in marts] == [0, 0, 0]
+
+
+def test_next_marks_follow_from_the_newest_time_of_each_arrival(spark):
+    def at(hour):
+        return dt.datetime(2025, 1, 1, hour)
+
+    arrivals = spark.createDataFrame(
+        [("a", at(12), at(11)), ("a", at(13), at(10)), ("b", None, at(9)), ("b", at(12), at(8)), ("d", None, at(7)), (None, at(12), at(11))],
+        "host string, arrived_at timestamp_ntz, arrival_max timestamp_ntz")
+    saved = spark.createDataFrame(
+        [("a", at(9), at(13), at(12)), ("b", at(10), at(11), None), ("c", at(5), at(6), at(4))],
+        "host string, last_log_time timestamp_ntz, last_arrival timestamp_ntz, mark_before timestamp_ntz")
+    first = {("a", at(11), at(13), at(11)), ("b", at(9), at(12), at(9)), ("d", at(7), None, at(7))}
+    assert set(map(tuple, log_load.next_marks(arrivals, None).collect())) == first
+    later = {("a", at(12), at(13), at(12)), ("b", at(10), at(12), at(10)), ("c", at(5), at(6), at(4)), ("d", at(7), None, at(7))}
+    assert set(map(tuple, log_load.next_marks(arrivals, saved).collect())) == later
